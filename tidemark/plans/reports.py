@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.plans import sqltext
 from tidemark.plans.pipeline import peak_report
@@ -94,3 +95,83 @@ def report_trailing(
     spec = ReportSpec.build(TRAILING, widths, pairs, as_of=as_of)
     report = run_report(spark, tables_dir, spec, allowlist_path)
     return write_report(spark, report, output, "report_trailing", single_file)
+
+
+# ---------------------------------------------------------------- report variants
+
+LISTED_THROUGHPUT_REPORT_SQL = f"""WITH sel AS ({sqltext.selection("2026-10-05", "2026-10-20", "2026-10-23", False)}),
+b AS ({sqltext.bucket_totals("sel", DEFAULT_WIDTHS, extra_measures=''',
+         CAST(SUM(CASE WHEN account_sid IN (SELECT id FROM account_allowlist) THEN num_segments ELSE 0 END)
+              AS BIGINT) AS throughput_segments''')}),
+lv AS ({sqltext.levels("b", measures=["segments", "messages", "messaging_service_segments",
+                                        "messaging_service_messages", "throughput_segments"])})
+SELECT channel_name, phone_number_type, provider, ingress_egress, date, m_window, in_out,
+       CAST(MAX(segments) AS DOUBLE) / m_window AS peak_tps,
+       CAST(MAX(messages) AS DOUBLE) / m_window AS peak_mps,
+       CAST(MAX(messaging_service_segments) AS DOUBLE) / m_window AS messaging_service_peak_tps,
+       CAST(MAX(messaging_service_messages) AS DOUBLE) / m_window AS messaging_service_peak_mps,
+       CAST(MAX(throughput_segments) AS DOUBLE) / m_window AS peak_listed_tps
+FROM lv GROUP BY channel_name, phone_number_type, provider, ingress_egress, date, m_window, in_out"""
+
+
+def listed_throughput_report(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: Sequence = DEFAULT_DATE_RANGES,
+    widths: Sequence[int] = DEFAULT_WIDTHS,
+    allowlist_path: str | None = None,
+) -> DataFrame:
+    """The date-range report over all accounts plus ``peak_listed_tps``.
+
+    The twelfth measure is the day's largest subtotal of segments sent by
+    allow-listed accounts, divided by the width.  Listed ids are made distinct
+    and joined (broadcast when small), so a repeated id never multiplies rows.
+    """
+    from tidemark.operators.peaks import PEAK_OF
+    from tidemark.plans.pipeline import level_totals, peaks_from_levels, range_bucket_totals
+    from tidemark.schema import TOTAL_COLUMNS
+
+    spec = ReportSpec.build(DATERANGE, widths, ranges)
+    messages, ids = load_inputs(spark, tables_dir, allowlist_path)
+    totals = range_bucket_totals(messages, spec.ranges, spec.widths, listed_ids=ids)
+    levels = level_totals(totals, measures=TOTAL_COLUMNS + ["throughput_segments"])
+    return peaks_from_levels(levels, peak_of={**PEAK_OF, "peak_listed_tps": "throughput_segments"})
+
+
+PEAK_BUCKET_LOCATE_SQL = f"""WITH sel AS ({sqltext.selection("2026-10-05", "2026-10-20", "2026-10-23", True)}),
+b AS ({sqltext.bucket_totals("sel", DEFAULT_WIDTHS)}),
+lv AS ({sqltext.levels("b")}),
+mx AS (SELECT *, MAX(messages) OVER (PARTITION BY channel_name, phone_number_type, provider, ingress_egress,
+                                                 date, m_window, in_out) AS top FROM lv)
+SELECT channel_name, phone_number_type, provider, ingress_egress, date, m_window, in_out,
+       CAST(MAX(messages) AS DOUBLE) / m_window AS peak_mps,
+       MIN(w_minute) FILTER (WHERE messages = top) AS peak_mps_at
+FROM mx GROUP BY channel_name, phone_number_type, provider, ingress_egress, date, m_window, in_out"""
+
+
+def peak_bucket_locate(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: Sequence = DEFAULT_DATE_RANGES,
+    widths: Sequence[int] = DEFAULT_WIDTHS,
+    allowlist_path: str | None = None,
+) -> DataFrame:
+    """For each report row, the peak message rate and the earliest bucket reaching it.
+
+    One aggregation does both: the maximum, and ``min_by`` of the bucket start
+    ordered by (messages descending, then time), so ties go to the earliest
+    bucket without a second pass or a join back.
+    """
+    from tidemark.operators.peaks import earliest_peak_bucket
+    from tidemark.plans.pipeline import RANGE_ID, level_totals, range_bucket_totals
+    from tidemark.schema import REPORT_KEYS
+
+    spec = ReportSpec.build(DATERANGE, widths, ranges)
+    messages, allowlist = load_inputs(spark, tables_dir, allowlist_path)
+    levels = level_totals(range_bucket_totals(messages, spec.ranges, spec.widths, allowlist))
+    located = earliest_peak_bucket(levels, [RANGE_ID] + REPORT_KEYS)
+    return located.select(
+        *REPORT_KEYS,
+        (F.col("_max_messages") / F.col("m_window")).alias("peak_mps"),
+        F.col("w_minute_at_peak").alias("peak_mps_at"),
+    )

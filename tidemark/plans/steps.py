@@ -233,6 +233,15 @@ def join_ranges(spark: SparkSession, tables_dir: str, ranges: Sequence = DEFAULT
 # ---------------------------------------------------------------- totals, rates, levels
 
 
+def default_selection(spark: SparkSession, tables_dir: str, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Rows of the report's default range (events 10-05..10-20, loads to 10-23), no allow-list."""
+    from tidemark.operators.selection import keep_range
+
+    rows = keep_range(messages(spark, tables_dir), date_range(DEFAULT_FIRST, DEFAULT_LAST))
+    return keep_countries(rows, countries) if countries is not None else rows
+
+
+
 def default_bucket_totals(
     spark: SparkSession, tables_dir: str, widths=DEFAULT_WIDTHS, listed: bool = False
 ) -> DataFrame:
