@@ -46,8 +46,10 @@ def enforce_schema(stored: T.StructType, declared: T.StructType, what: str) -> N
 
 
 def read_parquet_enforced(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    enforce_schema(spark.read.parquet(path).schema, schema, what)
-    return spark.read.schema(schema).parquet(path)
+    """Read Parquet whose stored columns must match ``schema``; extra columns are dropped."""
+    df = spark.read.parquet(path)
+    enforce_schema(df.schema, schema, what)
+    return df.select(*[df[f.name] for f in schema.fields])
 
 
 def read_message_log(spark: SparkSession, path: str) -> DataFrame:
