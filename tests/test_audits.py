@@ -43,3 +43,9 @@ def test_dedupe_prefers_earliest_load_and_null_last(spark):
     )
     got = {r.message_sid: r.num_segments for r in first_loaded_copies(df).collect()}
     assert got == {"SM1": 3, "SM2": 4, "sm2": 5}
+
+
+def test_unmatched_ids_long_list_path(spark):
+    sf = tables("odd")
+    got = audits.allowlist_unmatched_ids(spark, sf, broadcast_limit=0)
+    assert_same(got, audits.ALLOWLIST_UNMATCHED_IDS_SQL, sf)

@@ -176,3 +176,15 @@ def test_bad_widths_are_rejected(widths):
 
 def test_repeated_widths_count_once():
     assert normalize_widths([3, 3, 7]) == (3, 7)
+
+
+def test_listed_flag_matches_with_and_without_broadcast(spark):
+    from tidemark.operators.selection import flag_listed_accounts
+
+    ids = spark.createDataFrame([("b",), ("b",), ("zz",)], "id string")
+    msgs = _golden(spark)
+    small = sorted((r.message_sid, r.listed) for r in flag_listed_accounts(msgs, ids).collect())
+    salted = sorted((r.message_sid, r.listed) for r in flag_listed_accounts(msgs, ids, broadcast_limit=1).collect())
+    assert small == salted
+    assert [m for m, hit in small if hit] == ["SM3", "SM4"]
+    assert len(small) == 9

@@ -82,12 +82,13 @@ def flag_listed_accounts(
     account_col: str = "account_sid",
     id_col: str = "id",
     broadcast_limit: int = BROADCAST_ID_LIMIT,
+    salt_buckets: int = ID_SALT_BUCKETS,
 ) -> DataFrame:
     """Add a boolean: does the row's account equal a listed id exactly?
 
     Ids are made distinct first, so a repeated id never repeats a row.  Small
-    lists are broadcast (size measured first); longer lists take a shuffle join,
-    where adaptive execution splits a hot account's partition.
+    lists are broadcast (size measured first); longer lists take a shuffle join
+    on (account, salt) so that one hot account spreads over many tasks.
     """
     listed = (
         ids.select(F.col(id_col).alias("_listed_id"))
@@ -98,8 +99,13 @@ def flag_listed_accounts(
     probe = listed.limit(broadcast_limit + 1).count()
     if probe == 0:
         return df.withColumn(out_col, F.lit(False))
-    side = F.broadcast(listed) if probe <= broadcast_limit else listed
-    joined = df.join(side, F.col(account_col) == F.col("_listed_id"), "left")
+    if probe <= broadcast_limit:
+        joined = df.join(F.broadcast(listed), F.col(account_col) == F.col("_listed_id"), "left")
+    else:
+        salted = df.withColumn("_salt", _salt(df, salt_buckets))
+        listed = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = (F.col(account_col) == F.col("_listed_id")) & (salted["_salt"] == listed["_salt"])
+        joined = salted.join(listed, cond, "left").drop(listed["_salt"]).drop("_salt")
     return joined.withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_listed_id", "_hit")
 
 

@@ -227,14 +227,17 @@ def allowlist_unmatched_ids(
 ) -> DataFrame:
     """Listed ids equal to no account of the log, with how often each is listed.
 
-    The log is semi-joined to the (size-checked, broadcast) id list, so only
-    matching accounts survive the scan; their distinct values then anti-join
-    the counted list.
+    A short list (size measured first) is broadcast and semi-joined to the log,
+    so only matching accounts survive the scan.  A long list is joined to the
+    log's distinct accounts instead; the distinct step aggregates map-side, so
+    a hot account reaches the shuffle once per task, not once per row.
     """
     ids = read_allowlist(spark, allowlist_path or table_path(tables_dir, "account_allowlist"))
     counted = ids.groupBy("id").agg(F.count(F.lit(1)).alias("times_listed"))
     small = counted.limit(broadcast_limit + 1).count() <= broadcast_limit
-    side = F.broadcast(counted) if small else counted
     accounts = _messages(spark, tables_dir).select(F.col("account_sid"))
-    matched = accounts.join(side, accounts["account_sid"] == side["id"], "left_semi").distinct()
+    if small:
+        matched = accounts.join(F.broadcast(counted), accounts["account_sid"] == counted["id"], "left_semi").distinct()
+    else:
+        matched = accounts.distinct()
     return counted.join(matched, counted["id"] == matched["account_sid"], "left_anti")
