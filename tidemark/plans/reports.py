@@ -175,3 +175,39 @@ def peak_bucket_locate(
         (F.col("_max_messages") / F.col("m_window")).alias("peak_mps"),
         F.col("w_minute_at_peak").alias("peak_mps_at"),
     )
+
+
+# ---------------------------------------------------------------- the report in memory
+
+PROJECT_REPORT_SQL = PEAK_REPORT_DATE_RANGE_SQL
+
+
+def project_report(spark: SparkSession, tables_dir: str, widths: Sequence[int] = DEFAULT_WIDTHS) -> DataFrame:
+    """The default date-range report as a DataFrame in its final eleven-column form.
+
+    Labels already carry the report's names (``provider``, ``date``, the
+    constant ``ingress_egress``), so the projection is one ``select`` that
+    fixes the column order; nothing is written.
+    """
+    spec = ReportSpec.build(DATERANGE, widths, DEFAULT_DATE_RANGES)
+    return run_report(spark, tables_dir, spec)
+
+
+UNION_RANGES_PAIRS = (("2026-10-05", "2026-10-20"), ("2026-10-15", "2026-10-25"))
+UNION_RANGES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({sqltext.report_for_range(a, b, c, DEFAULT_WIDTHS)}) AS r{i}"
+    for i, (a, b, c) in enumerate(
+        [("2026-10-05", "2026-10-20", "2026-10-23"), ("2026-10-15", "2026-10-25", "2026-10-28")]
+    )
+)
+
+
+def union_ranges(spark: SparkSession, tables_dir: str, ranges: Sequence = UNION_RANGES_PAIRS) -> DataFrame:
+    """Reports of several ranges appended, repeats kept, computed in one plan over one scan.
+
+    Each range keeps its own rows under a ``range_id`` through every
+    aggregation, which is dropped at the end; overlapping days appear once per
+    range that holds them.
+    """
+    spec = ReportSpec.build(DATERANGE, DEFAULT_WIDTHS, ranges)
+    return run_report(spark, tables_dir, spec)
