@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
 from tidemark.sinks import files
-from tidemark.streaming.reports import message_stream
+from tidemark.streaming.reports import log_stream
 from tidemark.workspace import fresh_name, fresh_path
 
 _REST = [c for c in MESSAGE_COLUMNS if c != "message_sid"]
@@ -69,7 +69,7 @@ def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
 def stream_ingest_dedupe(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The stored log streamed through the deduplicating ingest; returns the written table."""
     output = output or fresh_path(spark, "deduplicated_log")
-    stream = message_stream(spark, tables_dir, "message_log.parquet")
+    stream = log_stream(spark, tables_dir)
     ingest_deduplicated(stream, output, fresh_path(spark, "deduplicated_log_ckpt"))
     return read_deduplicated(spark, output)
 

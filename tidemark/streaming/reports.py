@@ -52,6 +52,17 @@ def message_stream(
     return reader.parquet(folder)
 
 
+def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stored message log as a stream, whether it is one file or a folder of files."""
+    from tidemark.sinks import files
+    from tidemark.sources.tables import table_path
+
+    path = table_path(tables_dir, "message_log")
+    if files.is_dir(spark, path):
+        return message_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return message_stream(spark, tables_dir, "message_log.parquet", max_files_per_trigger)
+
+
 def _run(query_writer, checkpoint: str, until_done: bool = True):
     q = query_writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if until_done else q
@@ -89,7 +100,7 @@ def maintain_bucket_totals(
 def stream_bucket_totals(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """One-minute bucket totals of the whole log, maintained by a stream."""
     table = table or fresh_path(spark, "stream_bucket_totals")
-    stream = message_stream(spark, tables_dir, "message_log.parquet")
+    stream = log_stream(spark, tables_dir)
     maintain_bucket_totals(stream, table, fresh_path(spark, "stream_bucket_totals_ckpt"))
     return read_days(spark, table, BUCKET_TOTALS_SCHEMA)
 
@@ -165,7 +176,7 @@ def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame
 def stream_daily_peak(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The all-subtotal daily peak report of the whole log, maintained by a stream."""
     table = table or fresh_path(spark, "stream_daily_peak")
-    stream = selected_stream(message_stream(spark, tables_dir, "message_log.parquet"))
+    stream = selected_stream(log_stream(spark, tables_dir))
     maintain_daily_peaks(stream, table, fresh_path(spark, "stream_daily_peak_ckpt"))
     return read_days(spark, table, REPORT_SCHEMA)
 
@@ -231,7 +242,7 @@ def maintain_peaks_with_grace(
 def stream_peak_with_grace(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Streaming daily peaks where a message counts only if loaded within three days."""
     table = table or fresh_path(spark, "stream_peak_with_grace")
-    stream = within_grace(selected_stream(message_stream(spark, tables_dir, "message_log.parquet")))
+    stream = within_grace(selected_stream(log_stream(spark, tables_dir)))
     maintain_peaks_with_grace(stream, table, fresh_path(spark, "stream_peak_with_grace_ckpt"))
     return read_days(spark, table, REPORT_SCHEMA)
 
