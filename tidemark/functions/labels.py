@@ -29,6 +29,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def has_bit(flags, bit: int) -> Column:
     """True/false when ``flags`` has ``bit`` set; NULL when ``flags`` is NULL."""
     return _col(flags).bitwiseAND(F.lit(bit).cast("bigint")) != 0
@@ -38,36 +42,40 @@ def is_channel_address(called) -> Column:
     return _col(called).contains(":")
 
 
-def channel_name(called="called", flags="flags") -> Column:
+# Each rule is one SQL expression: a single call builds the whole CASE chain.
+
+
+def channel_name(called: str = "called", flags: str = "flags") -> Column:
     """Text before the first ':' of a channel address, else MMS or SMS."""
-    called, flags = _col(called), _col(flags)
-    return (
-        F.when(is_channel_address(called), F.substring_index(called, ":", 1))
-        .when(has_bit(flags, MMS_BIT), F.lit("MMS"))
-        .otherwise(F.lit("SMS"))
+    c, f = _q(called), _q(flags)
+    return F.expr(
+        f"CASE WHEN contains({c}, ':') THEN substring_index({c}, ':', 1) "
+        f"WHEN ({f} & {MMS_BIT}L) != 0 THEN 'MMS' ELSE 'SMS' END"
     )
 
 
-def sender_type(called="called", flags="flags", from_type="from_type", from_category="from_category") -> Column:
+def sender_type(
+    called: str = "called", flags: str = "flags", from_type: str = "from_type", from_category: str = "from_category"
+) -> Column:
     """Channel Number, Alpha Sender, Short Code, Toll Free or Long Code."""
-    called, flags = _col(called), _col(flags)
-    return (
-        F.when(is_channel_address(called), F.lit("Channel Number"))
-        .when(has_bit(flags, ALPHA_SENDER_BIT), F.lit("Alpha Sender"))
-        .when(has_bit(flags, SHORT_CODE_BIT), F.lit("Short Code"))
-        .when((_col(from_type) == "LC") & (_col(from_category) == "TF"), F.lit("Toll Free"))
-        .otherwise(F.lit("Long Code"))
+    c, f = _q(called), _q(flags)
+    return F.expr(
+        f"CASE WHEN contains({c}, ':') THEN 'Channel Number' "
+        f"WHEN ({f} & {ALPHA_SENDER_BIT}L) != 0 THEN 'Alpha Sender' "
+        f"WHEN ({f} & {SHORT_CODE_BIT}L) != 0 THEN 'Short Code' "
+        f"WHEN {_q(from_type)} = 'LC' AND {_q(from_category)} = 'TF' THEN 'Toll Free' "
+        "ELSE 'Long Code' END"
     )
 
 
-def direction(flags="flags") -> Column:
+def direction(flags: str = "flags") -> Column:
     """``outbound`` when the inbound bit is clear, anything else ``inbound``."""
-    return F.when(has_bit(flags, INBOUND_BIT) == F.lit(False), F.lit("outbound")).otherwise(F.lit("inbound"))
+    return F.expr(f"CASE WHEN ({_q(flags)} & {INBOUND_BIT}L) = 0 THEN 'outbound' ELSE 'inbound' END")
 
 
-def is_outbound(flags="flags") -> Column:
+def is_outbound(flags: str = "flags") -> Column:
     """Null-safe predicate matching ``direction(...) == 'outbound'``."""
-    return F.coalesce(has_bit(flags, INBOUND_BIT) == F.lit(False), F.lit(False))
+    return F.expr(f"coalesce(({_q(flags)} & {INBOUND_BIT}L) = 0, false)")
 
 
 def with_labels(df, provider_source: str = "provider_id"):

@@ -31,15 +31,15 @@ def second_of_day(ts="date_created") -> Column:
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
-def bucket_start(ts="date_created", width="m_window") -> Column:
+def bucket_start(ts: str = "date_created", width="m_window") -> Column:
     """Start of the ``width``-second bucket holding ``ts``, counted from midnight.
 
     A day's last bucket may be shorter; a width over a day puts the whole day in
-    the midnight bucket.
+    the midnight bucket.  ``width`` is a column name or a whole number.
     """
-    t = second_of_day(ts)
-    w = _col(width)
-    return F.timestamp_add("SECOND", t - t % w, event_day(ts).cast("timestamp_ntz"))
+    t = f"(hour(`{ts}`) * 3600 + minute(`{ts}`) * 60 + second(`{ts}`))"
+    w = str(int(width)) if isinstance(width, int) else f"`{width}`"
+    return F.expr(f"timestampadd(SECOND, {t} - {t} % {w}, CAST(CAST(`{ts}` AS DATE) AS TIMESTAMP_NTZ))")
 
 
 def midnight(day: dt.date) -> Column:
@@ -47,13 +47,15 @@ def midnight(day: dt.date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
-def on_days(ts, first_day: dt.date, last_day: dt.date) -> Column:
+def on_days(ts: str, first_day: dt.date, last_day: dt.date) -> Column:
     """Event time falls on a day in ``[first_day, last_day]``.
 
     Written against the bare column so the bounds reach the Parquet scan.
     """
-    ts = _col(ts)
-    return (ts >= midnight(first_day)) & (ts < midnight(last_day + dt.timedelta(days=1)))
+    after = (last_day + dt.timedelta(days=1)).isoformat()
+    return F.expr(
+        f"`{ts}` >= TIMESTAMP_NTZ '{first_day.isoformat()} 00:00:00' AND `{ts}` < TIMESTAMP_NTZ '{after} 00:00:00'"
+    )
 
 
 def day_lit(day: dt.date) -> Column:

@@ -47,19 +47,15 @@ def total_columns(segments: str = "num_segments", service: str = "messaging_app_
     segments count non-service rows as 0, so they are NULL only when every row
     of the group is a service row with NULL segments.
     """
-    seg = F.col(segments)
+    seg, svc = f"`{segments}`", f"`{service}`"
     aggs = [
-        F.coalesce(F.sum(seg), F.lit(0).cast("bigint")).alias("segments"),
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.when(F.col(service).isNull(), F.lit(0).cast("bigint")).otherwise(seg)).alias(
-            "messaging_service_segments"
-        ),
-        F.count(F.col(service)).alias("messaging_service_messages"),
+        F.expr(f"coalesce(sum({seg}), 0L)").alias("segments"),
+        F.expr("count(1)").alias("messages"),
+        F.expr(f"sum(CASE WHEN {svc} IS NULL THEN 0L ELSE {seg} END)").alias("messaging_service_segments"),
+        F.expr(f"count({svc})").alias("messaging_service_messages"),
     ]
     if listed is not None:
-        aggs.append(
-            F.sum(F.when(F.col(listed), seg).otherwise(F.lit(0).cast("bigint"))).alias("throughput_segments")
-        )
+        aggs.append(F.expr(f"sum(CASE WHEN `{listed}` THEN {seg} ELSE 0L END)").alias("throughput_segments"))
     return aggs
 
 

@@ -110,7 +110,8 @@ def flag_listed_accounts(
 
 
 def range_predicate(r: DayRange, ts: str = "date_created", load: str = "data_load_date") -> F.Column:
-    return on_days(ts, r.first_day, r.last_day) & F.col(load).between(day_lit(r.first_day), day_lit(r.last_load_day))
+    loads = F.expr(f"`{load}` BETWEEN DATE '{r.first_day.isoformat()}' AND DATE '{r.last_load_day.isoformat()}'")
+    return on_days(ts, r.first_day, r.last_day) & loads
 
 
 def outer_bounds(ranges: Sequence[DayRange]) -> DayRange | None:

@@ -45,28 +45,25 @@ def subtotal_levels(
     -99 stays a separate row, told apart by ``level``.
     """
     wanted = sorted(set(range(8) if levels is None else levels))
+    col = {k: F.col(k) for k in list(fixed_keys) + DIMENSIONS}
+    fixed = [col[k] for k in fixed_keys]
     sets = []
     for level in wanted:
         rolled = [(level >> (2 - i)) & 1 for i in range(3)]
-        sets.append([F.col(k) for k in fixed_keys] + [F.col(d) for d, r in zip(DIMENSIONS, rolled) if not r])
-    cols = [F.col(k) for k in list(fixed_keys) + DIMENSIONS]
-    agg = totals.groupingSets(sets, *cols).agg(
-        F.grouping_id().cast("int").alias("level"),
-        *[F.sum(m).alias(m) for m in measures],
-    )
-    lvl = F.col("level")
-    return agg.withColumns(
-        {
-            "channel_name": F.when(lvl.bitwiseAND(CHANNEL_BIT) != 0, F.lit(SUBTOTAL_LABEL)).otherwise(
-                F.col("channel_name")
-            ),
-            "phone_number_type": F.when(lvl.bitwiseAND(SENDER_BIT) != 0, F.lit(SUBTOTAL_LABEL)).otherwise(
-                F.col("phone_number_type")
-            ),
-            "provider": F.when(lvl.bitwiseAND(PROVIDER_BIT) != 0, F.lit(SUBTOTAL_PROVIDER).cast("bigint")).otherwise(
-                F.col("provider")
-            ),
-            **{m: F.when(lvl == 0, F.col(m)).otherwise(F.coalesce(F.col(m), F.lit(0).cast("bigint"))) for m in measures},
-        }
+        sets.append(fixed + [col[d] for d, r in zip(DIMENSIONS, rolled) if not r])
+    agg = totals.groupingSets(sets, *col.values()).agg(
+        F.expr("CAST(grouping_id() AS INT)").alias("level"),
+        *[F.expr(f"sum(`{m}`)").alias(m) for m in measures],
     )
+    labels = {
+        "channel_name": F.expr(
+            f"CASE WHEN (level & {CHANNEL_BIT}) != 0 THEN '{SUBTOTAL_LABEL}' ELSE channel_name END"
+        ),
+        "phone_number_type": F.expr(
+            f"CASE WHEN (level & {SENDER_BIT}) != 0 THEN '{SUBTOTAL_LABEL}' ELSE phone_number_type END"
+        ),
+        "provider": F.expr(f"CASE WHEN (level & {PROVIDER_BIT}) != 0 THEN {SUBTOTAL_PROVIDER}L ELSE provider END"),
+    }
+    zeros = {m: F.expr(f"CASE WHEN level = 0 THEN `{m}` ELSE coalesce(`{m}`, 0L) END") for m in measures}
+    return agg.withColumns({**labels, **zeros})
 

@@ -39,7 +39,7 @@ FROM b GROUP BY account_sid, date"""
 def peak_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's daily message count and peak one-minute rate."""
     rows = default_selection(spark, tables_dir).select(
-        "account_sid", event_day().alias("date"), bucket_start("date_created", F.lit(MINUTE)).alias("w")
+        "account_sid", event_day().alias("date"), bucket_start("date_created", MINUTE).alias("w")
     )
     per_minute = rows.groupBy("account_sid", "date", "w").agg(F.count(F.lit(1)).alias("n"))
     return per_minute.groupBy("account_sid", "date").agg(
@@ -70,7 +70,7 @@ def top_accounts_at_peak(spark: SparkSession, tables_dir: str, top: int = TOP_AC
     """
     rows = default_selection(spark, tables_dir).where(is_outbound())
     rows = rows.select(
-        event_day().alias("date"), bucket_start("date_created", F.lit(MINUTE)).alias("w_minute"), "account_sid"
+        event_day().alias("date"), bucket_start("date_created", MINUTE).alias("w_minute"), "account_sid"
     )
     per_account = rows.groupBy("date", "w_minute", "account_sid").agg(F.count(F.lit(1)).alias("messages"))
     per_minute = per_account.groupBy("date", "w_minute").agg(F.sum("messages").alias("total"))

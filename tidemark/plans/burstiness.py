@@ -66,7 +66,7 @@ FROM b GROUP BY date, channel_name, in_out"""
 def peak_to_average_ratio(spark: SparkSession, tables_dir: str, width: int = MINUTE) -> DataFrame:
     """Per day, channel and direction: peak rate at ``width`` over the day's average rate."""
     rows = default_selection(spark, tables_dir).withColumns({"channel_name": channel_name(), "in_out": direction()})
-    rows = rows.withColumns({"date": event_day(), "w_minute": bucket_start("date_created", F.lit(width))})
+    rows = rows.withColumns({"date": event_day(), "w_minute": bucket_start("date_created", width)})
     buckets = rows.groupBy("date", "channel_name", "in_out", "w_minute").agg(F.count(F.lit(1)).alias("n"))
     daily = buckets.groupBy("date", "channel_name", "in_out").agg(
         F.sum("n").alias("messages"), (F.max("n") / F.lit(float(width))).alias("peak_mps")
@@ -126,7 +126,7 @@ def approx_bucket_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     1/``PERCENTILE_ACCURACY`` of the requested one.
     """
     rows = default_selection(spark, tables_dir).select(
-        event_day().alias("date"), direction().alias("in_out"), bucket_start("date_created", F.lit(MINUTE)).alias("w")
+        event_day().alias("date"), direction().alias("in_out"), bucket_start("date_created", MINUTE).alias("w")
     )
     buckets = rows.groupBy("date", "in_out", "w").agg(F.count(F.lit(1)).alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)

@@ -29,7 +29,7 @@ def daily_peak_history(rows: DataFrame, width: int = MINUTE) -> DataFrame:
         channel_name().alias("channel_name"),
         direction().alias("in_out"),
         event_day().alias("date"),
-        bucket_start("date_created", F.lit(width)).alias("w"),
+        bucket_start("date_created", width).alias("w"),
     )
     per_bucket = labelled.groupBy("channel_name", "in_out", "date", "w").agg(F.count(F.lit(1)).alias("n"))
     return per_bucket.groupBy("channel_name", "in_out", "date").agg((F.max("n") / F.lit(float(width))).alias("peak_mps"))
@@ -119,7 +119,7 @@ def minute_anomalies(
         "account_sid",
         channel_name().alias("channel_name"),
         event_day().alias("date"),
-        bucket_start("date_created", F.lit(MINUTE)).alias("w_minute"),
+        bucket_start("date_created", MINUTE).alias("w_minute"),
     )
     per_minute = buckets.groupBy("account_sid", "channel_name", "date", "w_minute").agg(
         F.count(F.lit(1)).alias("messages")
