@@ -38,10 +38,6 @@ def has_bit(flags, bit: int) -> Column:
     return _col(flags).bitwiseAND(F.lit(bit).cast("bigint")) != 0
 
 
-def is_channel_address(called) -> Column:
-    return _col(called).contains(":")
-
-
 # Each rule is one SQL expression: a single call builds the whole CASE chain.
 
 

@@ -42,11 +42,6 @@ def bucket_start(ts: str = "date_created", width="m_window") -> Column:
     return F.expr(f"timestampadd(SECOND, {t} - {t} % {w}, CAST(CAST(`{ts}` AS DATE) AS TIMESTAMP_NTZ))")
 
 
-def midnight(day: dt.date) -> Column:
-    """A ``timestamp_ntz`` literal for the start of ``day`` (folded by Catalyst)."""
-    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-
-
 def on_days(ts: str, first_day: dt.date, last_day: dt.date) -> Column:
     """Event time falls on a day in ``[first_day, last_day]``.
 
