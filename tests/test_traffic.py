@@ -7,6 +7,7 @@ from tidemark.plans import accounts, burstiness, reports
 CASES = [
     (reports.listed_throughput_report, reports.LISTED_THROUGHPUT_REPORT_SQL),
     (reports.peak_bucket_locate, reports.PEAK_BUCKET_LOCATE_SQL),
+    (reports.listed_vs_other_peaks, reports.LISTED_VS_OTHER_PEAKS_SQL),
     (burstiness.peak_rate_curve, burstiness.PEAK_RATE_CURVE_SQL),
     (burstiness.peak_to_average_ratio, burstiness.PEAK_TO_AVERAGE_RATIO_SQL),
     (burstiness.sliding_window_peak, burstiness.SLIDING_WINDOW_PEAK_SQL),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import sqltext
 from tidemark.plans.pipeline import peak_report
+from tidemark.schema import REPORT_COLUMNS
 from tidemark.sinks.writers import read_csv, write_csv
 from tidemark.sources.tables import read_allowlist, read_message_log, table_path
 from tidemark.spec import DATERANGE, TRAILING, ReportSpec
@@ -211,3 +212,42 @@ def union_ranges(spark: SparkSession, tables_dir: str, ranges: Sequence = UNION_
     """
     spec = ReportSpec.build(DATERANGE, DEFAULT_WIDTHS, ranges)
     return run_report(spark, tables_dir, spec)
+
+
+LISTED_VS_OTHER_PEAKS_SQL = f"""WITH s AS ({sqltext.selection("2026-10-05", "2026-10-20", "2026-10-23", False)}),
+sel AS (SELECT *, CASE WHEN account_sid IN (SELECT id FROM account_allowlist) THEN 'listed' ELSE 'other' END
+                  AS account_group FROM s),
+b AS ({sqltext.bucket_totals("sel", DEFAULT_WIDTHS, extra_keys="account_group, ")}),
+lv AS ({sqltext.levels("b", extra_keys="account_group, ")})
+{sqltext.peaks("lv", extra_keys="account_group, ")}"""
+
+
+def listed_vs_other_peaks(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: Sequence = DEFAULT_DATE_RANGES,
+    widths: Sequence[int] = DEFAULT_WIDTHS,
+    allowlist_path: str | None = None,
+) -> DataFrame:
+    """The peak report split into allow-listed and other accounts, in one pass.
+
+    ``account_group`` is ``listed`` when the account equals a listed id
+    exactly, else ``other`` (an empty list lists nobody).  It is one more fixed
+    key through totals, subtotal levels and peaks, so both groups come from one
+    scan and one set of shuffles.
+    """
+    from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals
+    from tidemark.operators.peaks import daily_peaks
+    from tidemark.operators.selection import flag_listed_accounts
+    from tidemark.operators.subtotals import subtotal_levels
+    from tidemark.plans.pipeline import RANGE_ID, labelled_buckets, selected_rows
+    from tidemark.schema import REPORT_KEYS
+
+    spec = ReportSpec.build(DATERANGE, widths, ranges)
+    messages, ids = load_inputs(spark, tables_dir, allowlist_path)
+    rows = flag_listed_accounts(selected_rows(messages, spec.ranges), ids)
+    rows = rows.withColumn("account_group", F.when(F.col("listed"), F.lit("listed")).otherwise(F.lit("other")))
+    keys = [RANGE_ID, "account_group"]
+    totals = bucket_totals(labelled_buckets(rows, spec.widths), keys + BUCKET_KEYS)
+    levels = subtotal_levels(totals, keys + ["ingress_egress", "m_window", "date", "w_minute", "in_out"])
+    return daily_peaks(levels, keys + REPORT_KEYS).select("account_group", *REPORT_COLUMNS)
