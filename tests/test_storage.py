@@ -100,3 +100,12 @@ def test_incremental_equals_full_recompute(spark, scratch):
     assert_same(full, storage.INCREMENTAL_REPORT_BY_LOAD_DATE_SQL, tables(SF))
     again = storage.incremental_report_by_load_date(spark, tables(SF), output=out)
     assert_same(again, storage.INCREMENTAL_REPORT_BY_LOAD_DATE_SQL, tables(SF))
+
+
+def test_replace_table_with_no_rows_keeps_the_schema(spark):
+    from tidemark.sinks.writers import replace_table
+
+    empty = spark.createDataFrame([], "spec_id bigint, reason string")
+    replace_table(empty, "no_rejections")
+    got = spark.table("no_rejections")
+    assert got.count() == 0 and [f.name for f in got.schema.fields] == ["spec_id", "reason"]

@@ -64,9 +64,10 @@ FROM r WHERE rk <= 5"""
 def top_accounts_at_peak(spark: SparkSession, tables_dir: str, top: int = TOP_ACCOUNTS) -> DataFrame:
     """Per day, the busiest outbound minute and the accounts sending most in it.
 
-    Peak minutes are one row per day, so they are broadcast to the per-account
-    minute counts.  The per-day ranking keeps only ``top`` rows, which Spark
-    pre-limits in each task before the shuffle.
+    Peak minutes are one row per day; adaptive execution measures them after
+    their aggregation and broadcasts them to the per-account minute counts
+    (a sort-merge join otherwise).  The per-day ranking keeps only ``top`` rows,
+    which Spark pre-limits in each task before the shuffle.
     """
     rows = default_selection(spark, tables_dir).where(is_outbound())
     rows = rows.select(
@@ -78,7 +79,7 @@ def top_accounts_at_peak(spark: SparkSession, tables_dir: str, top: int = TOP_AC
         F.min_by("w_minute", F.struct(-F.col("total"), F.col("w_minute"))).alias("w_minute"),
         F.max("total").alias("bucket_messages"),
     )
-    at_peak = per_account.join(F.broadcast(peaks), ["date", "w_minute"])
+    at_peak = per_account.join(peaks, ["date", "w_minute"])
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.col("messages").desc(), F.col("account_sid")))
     ranked = at_peak.withColumn("rank", rank.cast("int")).where(F.col("rank") <= top)
     return ranked.select("date", "rank", "w_minute", "bucket_messages", "account_sid", "messages")

@@ -69,8 +69,9 @@ FROM c JOIN p ON c.channel_name = p.channel_name AND c.day = p.day"""
 def provider_peak_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and channel, the busiest minute (earliest on ties) and each provider's share of it.
 
-    Peak minutes are one row per day and channel, so they are broadcast to the
-    per-provider minute counts; no message row is joined.
+    Peak minutes are one row per day and channel; adaptive execution
+    broadcasts them once their measured size proves small (a sort-merge join
+    otherwise).  Only per-provider minute counts are joined, never message rows.
     """
     per_provider = _minutes(spark, tables_dir).groupBy("channel_name", "date", "w_minute", "provider_id").agg(
         F.count(F.lit(1)).alias("messages")
@@ -80,7 +81,7 @@ def provider_peak_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by("w_minute", F.struct(-F.col("total"), F.col("w_minute"))).alias("w_minute"),
         F.max("total").alias("minute_messages"),
     )
-    at_peak = per_provider.join(F.broadcast(peaks), ["channel_name", "date", "w_minute"])
+    at_peak = per_provider.join(peaks, ["channel_name", "date", "w_minute"])
     return at_peak.select(
         "date",
         "channel_name",

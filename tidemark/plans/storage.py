@@ -140,7 +140,8 @@ def merge_report(spark: SparkSession, newer: DataFrame, path: str) -> None:
     """
     newer = newer.select(*REPORT_COLUMNS)
     days = newer.select("date").distinct()
-    old = read_report_table(spark, path).join(F.broadcast(days), "date", "left_semi")
+    # Touched days: one row per calendar day; adaptive execution broadcasts them.
+    old = read_report_table(spark, path).join(days, "date", "left_semi")
     cond = _same_key(old, newer)
     kept = old.join(newer, cond[0] if len(cond) == 1 else _and(cond), "left_anti")
     overwrite_report_days(spark, kept.unionByName(newer), path)
