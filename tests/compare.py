@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of the reference SQL."""
+"""Compare a Spark result with a DuckDB result of the equivalent SQL."""
 
 import datetime as dt
 import math

@@ -26,10 +26,10 @@ DEFAULT_DATE_RANGES = (("2026-10-05", "2026-10-20"),)
 DEFAULT_AS_OF = dt.date(2026, 11, 28)
 DEFAULT_PAIRS = ((34, 4), (34, 23), (23, 34))
 
-# Reference SQL (DuckDB): the default date-range report, 2026-10-05..2026-10-20.
+# Equivalent SQL (DuckDB): the default date-range report, 2026-10-05..2026-10-20.
 PEAK_REPORT_DATE_RANGE_SQL = sqltext.report_for_range("2026-10-05", "2026-10-20", "2026-10-23", DEFAULT_WIDTHS)
 
-# Reference SQL (DuckDB): the default trailing report as of 2026-11-28.  Pair
+# Equivalent SQL (DuckDB): the default trailing report as of 2026-11-28.  Pair
 # (34, 4) covers 10-25..11-23 (loads to 11-27); (34, 23) covers 10-25..11-04
 # (loads to 11-08); (23, 34) is inverted and adds nothing.
 PEAK_REPORT_TRAILING_SQL = "\nUNION ALL\n".join(

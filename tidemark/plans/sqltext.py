@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL that tests run in DuckDB.
+"""Shared fragments of the equivalent SQL that tests run in DuckDB.
 
 Each query module states, beside its Spark code, a standalone SQL text that
 computes the same result over views named ``message_log``,

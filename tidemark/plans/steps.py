@@ -5,7 +5,7 @@ scan, labels, flag bits, buckets, selections, joins, bucket totals, rates,
 subtotal levels and per-level rollups.  Where a stage needs a selection, it
 uses the report's default one: events 2026-10-05..2026-10-20, loads up to
 three days later, destinations US and CA, widths 3, 7 and 3000 seconds.
-Beside each job stands the reference SQL (DuckDB) that tests compare it with.
+Beside each job stands the equivalent SQL (DuckDB) that tests compare it with.
 """
 
 from __future__ import annotations

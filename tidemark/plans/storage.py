@@ -275,7 +275,7 @@ def incremental_report_by_load_date(
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 def _report_sql(first, last, load_last, widths=DEFAULT_WIDTHS) -> str:
     from tidemark.plans import sqltext

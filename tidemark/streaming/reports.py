@@ -247,7 +247,7 @@ def stream_peak_with_grace(spark: SparkSession, tables_dir: str, table: str | No
     return read_days(spark, table, REPORT_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 def _stream_sql():
     from tidemark.plans import sqltext
