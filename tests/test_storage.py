@@ -109,3 +109,18 @@ def test_replace_table_with_no_rows_keeps_the_schema(spark):
     replace_table(empty, "no_rejections")
     got = spark.table("no_rejections")
     assert got.count() == 0 and [f.name for f in got.schema.fields] == ["spec_id", "reason"]
+
+
+def test_report_over_ingested_log_prunes_load_days(spark, scratch):
+    from tidemark.plans.pipeline import peak_report
+    from tidemark.sources.tables import read_allowlist, read_message_log
+    from tidemark.spec import date_range
+
+    table = scratch + "/by_load_day"
+    storage.ingest_message_log(spark, tables(SF), table=table, quarantine=scratch + "/q").count()
+    log = read_message_log(spark, table)
+    ids = read_allowlist(spark, os.path.join(tables(SF), "account_allowlist.parquet"))
+    df = peak_report(log, [date_range("2026-10-05", "2026-10-20")], DEFAULT_WIDTHS, ids)
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "PartitionFilters: [isnotnull(data_load_date" in plan and "2026-10-23" in plan
+    assert_same(df, storage.SINK_CSV_SQL, tables(SF))
