@@ -10,6 +10,7 @@ so a failed run leaves the previous table as it was.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +69,20 @@ def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) ->
     The declared schema is enforced on read.  Accepted rows (event time and
     load day present) are written partitioned by ``data_load_date``; a rerun
     replaces exactly the load days it carries.  Rows without either go to the
-    quarantine folder with a reason.  Values are copied unchanged.
+    quarantine folder with a reason, partitioned by a stable id of their source,
+    so a rerun of the same source replaces its quarantined rows too.  Values
+    are copied unchanged.
     """
     rows = read_message_log(spark, source)
     good, bad = split_invalid(rows)
-    bad.write.mode("append").parquet(quarantine)
+    source_id = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    (
+        bad.withColumn("source_id", F.lit(source_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_id")
+        .parquet(quarantine)
+    )
     (
         good.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
