@@ -129,3 +129,34 @@ def test_report_over_ingested_log_prunes_load_days(spark, scratch):
     # Spark shortens long scan descriptions, so only the start of the bounds is checked.
     assert ">= 2026-10-05" in pruned and "<=" in pruned
     assert_same(df, storage.SINK_CSV_SQL, tables(SF))
+
+
+def _report(spark, first, last):
+    from tidemark.plans.reports import run_report
+    from tidemark.spec import ReportSpec
+
+    return run_report(spark, tables("sf0.001"), ReportSpec.build("DATERANGE", DEFAULT_WIDTHS, [(first, last)]))
+
+
+def _rows(df):
+    from tests.compare import as_bag
+
+    return as_bag([tuple(r) for r in df.collect()])
+
+
+def test_merge_and_backfill_are_idempotent(spark, scratch):
+    path = scratch + "/by_day"
+    storage.overwrite_report_days(spark, _report(spark, "2026-10-05", "2026-10-20"), path)
+    storage.merge_report(spark, _report(spark, "2026-10-15", "2026-10-25"), path)
+    once = _rows(storage.read_report_table(spark, path))
+    storage.merge_report(spark, _report(spark, "2026-10-15", "2026-10-25"), path)
+    assert _rows(storage.read_report_table(spark, path)) == once
+
+    other = scratch + "/backfill"
+    storage.overwrite_report_days(spark, _report(spark, "2026-10-05", "2026-10-20"), other)
+    storage.overwrite_report_days(spark, _report(spark, "2026-10-15", "2026-10-25"), other)
+    first = _rows(storage.read_report_table(spark, other))
+    storage.overwrite_report_days(spark, _report(spark, "2026-10-15", "2026-10-25"), other)
+    assert _rows(storage.read_report_table(spark, other)) == first
+    days = {k[4] for k in first}
+    assert min(days).isoformat() >= "2026-10-05" and max(days).isoformat() <= "2026-10-25"
