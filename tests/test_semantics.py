@@ -168,7 +168,7 @@ def test_width_over_a_day_puts_the_day_in_one_bucket(spark):
     assert rows == [(12 / 100000, 4 / 100000, 2 / 100000, 1 / 100000)]
 
 
-@pytest.mark.parametrize("widths", [[0], [-5], [3.9], [], ["3"]])
+@pytest.mark.parametrize("widths", [[0], [-5], [3.9], [], ["3"], [2**31]])
 def test_bad_widths_are_rejected(widths):
     with pytest.raises(SpecError):
         normalize_widths(widths)

@@ -18,6 +18,9 @@ TRAILING = "TRAILING"
 DATERANGE = "DATERANGE"
 MODES = (TRAILING, DATERANGE)
 
+# Widths are stored in an int column.
+MAX_WIDTH = 2**31 - 1
+
 # Rows may load up to this many days after a range's last (offset) day.
 DEFAULT_GRACE_DAYS = 3
 
@@ -95,7 +98,7 @@ def normalize_widths(widths: Iterable) -> tuple[int, ...]:
     """Distinct positive whole widths in first-seen order; anything else is an error."""
     out: list[int] = []
     for w in widths:
-        if isinstance(w, bool) or not isinstance(w, numbers.Integral) or w < 1:
+        if isinstance(w, bool) or not isinstance(w, numbers.Integral) or not 1 <= w <= MAX_WIDTH:
             raise SpecError(f"bucket width must be a positive whole number of seconds: {w!r}")
         if int(w) not in out:
             out.append(int(w))
