@@ -11,6 +11,7 @@ from tidemark.sources.tables import read_report_specs
 from tidemark.spec import trailing_ranges
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 def _plan(df) -> str:
@@ -34,7 +35,7 @@ def test_trailing_report_plan(spark):
     assert "GreaterThanOrEqual(data_load_date,2026-10-25)" in scans[0]
     assert "LessThanOrEqual(data_load_date,2026-11-27)" in scans[0]
     assert "message_sid" not in scans[0].split("ReadSchema")[1]
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in PYTHON_NODES + PAIR_JOINS)
     shuffles = [b for b in plan.split("\n\n") if b.lstrip().startswith("(") and "Exchange" in b.split("\n")[0]]
     shuffles = [b for b in shuffles if "BroadcastExchange" not in b.split("\n")[0]]
     assert len(shuffles) == 3
@@ -45,4 +46,4 @@ def test_all_specs_plan_scans_the_log_once(spark):
     specs = read_report_specs(spark, os.path.join(tables("sf0.01"), "report_specs.parquet"))
     plan = _plan(all_spec_reports(messages, specs, allowlist))
     assert len(_log_scans(plan)) == 1
-    assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in PYTHON_NODES + PAIR_JOINS)
