@@ -161,8 +161,10 @@ def approx_top_accounts(spark: SparkSession, tables_dir: str, min_share: float =
     counts are exact, which is within any error the estimate may have.
     """
     rows = messages(spark, tables_dir).where(is_outbound()).select("account_sid")
-    per_account = rows.groupBy("account_sid").agg(F.count(F.lit(1)).alias("messages"))
-    total = rows.count()
+    # One scan of the log: the total comes from the (far smaller) per-account
+    # counts, kept for the second pass over them.
+    per_account = rows.groupBy("account_sid").agg(F.count(F.lit(1)).alias("messages")).persist()
+    total = per_account.agg(F.sum("messages")).first()[0] or 0
     if total == 0:
         return per_account.withColumn("share", F.lit(None).cast("double")).where(F.lit(False))
     return per_account.where(F.col("messages") >= F.lit(min_share * total)).withColumn(
