@@ -124,7 +124,8 @@ def minute_anomalies(
     per_minute = buckets.groupBy("account_sid", "channel_name", "date", "w_minute").agg(
         F.count(F.lit(1)).alias("messages")
     ).withColumn("hour", F.hour("w_minute"))
-    span = per_minute.agg(F.min("date"), F.max("date")).first()
+    # The day span comes from a one-column scan, not from the minute buckets.
+    span = rows.agg(F.min(event_day()), F.max(event_day())).first()
     if span[0] is None:
         return per_minute.select("account_sid", "channel_name", "date", "w_minute", "messages").where(F.lit(False))
     slots = float(((span[1] - span[0]).days + 1) * MINUTE)
