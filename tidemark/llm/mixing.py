@@ -8,15 +8,15 @@ of passes over it: whole passes take every document, the last, partial one takes
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import settle
 
 WEIGHTS = (3, 1, 2)
 _SEED = 917
-_BINS = 4096
+_DRAW_BITS = 48
+_BIN_BITS = 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,7 +37,15 @@ def water_fill(sizes: np.ndarray, weights: np.ndarray, total: float, most: float
     return targets
 
 
-def mixture(
+def _words(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
+
+
+def _draw(id_column: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(_SEED), id_column), F.lit(1 << _DRAW_BITS))
+
+
+def with_copies(
     documents: DataFrame,
     *,
     total_share: float = 1.5,
@@ -48,19 +56,18 @@ def mixture(
     source_column: str = "source",
     text_column: str = "text",
 ) -> DataFrame:
-    """How often the mix takes each document.
+    """All rows and columns of `documents`, with a struct `mix`: how often the mix takes each document, and why.
 
     Sources in code point order, null last, weigh `weights` in turn and share `total_share` of all words; none
-    gets more than `max_epochs` times its own. `whole_epochs` passes over everything come on top. Returns the id,
-    `source`, `size` in words, `source_size`, `target` in words and `copies`; a row for every input row. Empty
-    texts have size 0 and are taken like their neighbours. Copies depend on id and seed alone, so reruns agree.
+    gets more than `max_epochs` times its own. `whole_epochs` passes over everything come on top. `mix` holds
+    `copies`, `source_size` and `target` (both in words). Texts without words are taken like their neighbours.
+    Copies depend on ids, sizes and the seed alone, so reruns agree. Rows that share an id are taken alike.
     """
+    source = F.col(source_column)
     sized = settle(
         documents.select(
-            F.col(id_column).alias("id"),
-            F.col(source_column).alias("source"),
-            F.coalesce(F.regexp_count(F.col(text_column), F.lit(_WORD)), F.lit(0)).cast("long").alias("size"),
-        ).withColumn("draw", F.pmod(F.xxhash64(F.lit(_SEED), "id"), F.lit(1 << 48)))
+            source.alias("source"), _words(F.col(text_column)).alias("size"), _draw(F.col(id_column)).alias("draw")
+        )
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"]))
@@ -68,52 +75,58 @@ def mixture(
     weighed = np.array([weights[place % len(weights)] for place in range(len(totals))], np.float64)
     targets = water_fill(sizes, weighed, total_share * sizes.sum(), max_epochs)
     passes = np.floor(np.divide(targets, sizes, out=np.zeros(len(sizes)), where=sizes > 0) + 1e-12)
-    plan = pd.DataFrame(
-        {
-            "place": np.arange(len(totals)),
-            "source_size": sizes.astype(np.int64),
-            "target": targets + whole_epochs * sizes,
-            "passes": passes.astype(np.int64) + whole_epochs,
-            "partial": np.maximum(targets - passes * sizes, 0.0),
-        }
+    plan = [
+        (row["source"], row["size"], float(target + whole_epochs * row["size"]), int(whole + whole_epochs), float(rest))
+        for row, target, whole, rest in zip(
+            totals, targets, passes, np.maximum(targets - passes * sizes, 0), strict=True
+        )
+    ]
+    columns = "mixed_source string, source_size bigint, target double, passes bigint, rest double"
+    sources = documents.sparkSession.createDataFrame(plan, columns)
+    cuts = _cuts(sized, sources)
+    settled = F.broadcast(settle(sources.join(cuts, F.col("mixed_source").eqNullSafe(F.col("cut_source")), "left")))
+    copies = F.col("passes") + (_draw(F.col(id_column)) < F.coalesce("cut", F.lit(0))).cast("long")
+    mix = F.struct(copies.alias("copies"), "source_size", "target")
+    return documents.join(settled, source.eqNullSafe(F.col("mixed_source"))).select(
+        *(documents[name] for name in documents.columns), mix.alias("mix")
     )
-    names = [row["source"] for row in totals]
-    columns = "mixed_source string, source_size bigint, target double, passes bigint, partial double"
-    records = [(name, *row[1:]) for name, row in zip(names, plan.itertuples(index=False), strict=True)]
-    sources = F.broadcast(documents.sparkSession.createDataFrame(records, columns))
-    planned = sized.join(sources, F.col("source").eqNullSafe(F.col("mixed_source"))).withColumn(
-        "bin", F.shiftright("draw", 36)
+
+
+def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each source, the draw below which documents together have the words of its partial pass.
+
+    Sums per bin of draws show the bin in which the words are reached. Only this bin is gone through one by one.
+    """
+    placed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("mixed_source"))).withColumn(
+        "bin", F.shiftright("draw", _DRAW_BITS - _BIN_BITS)
     )
-    # The partial pass takes documents in the order of their draw until it has its words. Sums per bin of draws
-    # show the bin where that happens; only this bin is gone through document by document.
-    bins = planned.groupBy("source", "partial", "bin").agg(F.sum("size").alias("words"))
+    bins = placed.groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
     last = (
-        bins.withColumn("upto", upto)
-        .where(F.col("upto") >= F.col("partial"))
+        bins.withColumn("before", upto - F.col("words"))
+        .where(F.col("before") + F.col("words") >= F.col("rest"))
         .groupBy("source")
-        .agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("words"))).alias("last"))
-        .select(F.col("source").alias("last_source"), "last.*")
-        .withColumnRenamed("bin", "last_bin")
+        .agg(F.min(F.struct("bin", "before")).alias("last"))
+        .select(F.col("source").alias("cut_source"), "last.before", F.col("last.bin").alias("last_bin"))
     )
-    placed = planned.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("last_source")), "left")
-    in_last = F.col("bin") == F.col("last_bin")
-    within = F.sum("size").over(Window.partitionBy("source").orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0))
-    narrow = placed.where(in_last).withColumn("middle", F.col("words") + within - F.col("size") / 2)
-    outside = placed.where(~F.coalesce(in_last, F.lit(False)))
-    extra = {
-        "narrow": (F.col("middle") < F.col("partial")).cast("long"),
-        "outside": F.coalesce(F.col("bin") < F.col("last_bin"), F.lit(False)).cast("long"),
-    }
-    kept = ("id", "source", "size", "source_size", "target")
-    copies = outside.select(*kept, (F.col("passes") + extra["outside"]).alias("copies")).unionByName(
-        narrow.select(*kept, (F.col("passes") + extra["narrow"]).alias("copies"))
+    same_source = F.col("source").eqNullSafe(F.col("cut_source"))
+    inside = placed.join(F.broadcast(last), same_source & (F.col("bin") == F.col("last_bin")))
+    within = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
+    middle = F.col("before") + within - F.col("size") / 2
+    taken = F.when(middle < F.col("rest"), F.col("draw") + 1)
+    start = F.shiftleft(F.col("last_bin"), _DRAW_BITS - _BIN_BITS)
+    return (
+        inside.withColumn("taken", taken)
+        .groupBy("cut_source", "last_bin")
+        .agg(F.max("taken").alias("taken"))
+        .select("cut_source", F.coalesce("taken", start).alias("cut"))
     )
-    return copies.withColumnRenamed("id", id_column)
 
 
 def weighted_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a weighted mix of all sources takes from each document."""
-    return mixture(spark.read.parquet(f"{tables}/documents.parquet")).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    mixed = with_copies(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text"))
+    sized = mixed.select("doc_id", _words(F.col("text")).alias("size"), "mix")
+    return sized.select(
+        "doc_id", "size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("size")).alias("taken")
     )

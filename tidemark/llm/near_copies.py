@@ -12,10 +12,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tidemark.llm.words import LOWER_CASE, distinct, fold, mix, window_hashes, w
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 CHUNK_SETS = 256
+BUCKETS_PER_PARTITION = 8
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -107,55 +110,88 @@ def _chunk_links(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
             yield from compare(visitor, hosts[component[hosts] != component[visitor]])
 
 
+def _first_two(segments: np.ndarray, sets: np.ndarray) -> np.ndarray:
+    """Places of at most two different sets for each segment; both arrays sorted by segment, then set."""
+    new_segment = np.ones(len(segments), bool)
+    new_segment[1:] = segments[1:] != segments[:-1]
+    new_set = new_segment.copy()
+    new_set[1:] |= sets[1:] != sets[:-1]
+    kept = np.flatnonzero(new_set)
+    heads = new_segment[kept]
+    heads[1:] |= heads[:-1]
+    return kept[heads]
+
+
+def _shared_segments(texts: DataFrame, segments_of: Callable[[str | None], tuple[int, np.ndarray]]) -> DataFrame:
+    """The upper halves, as `code`, of all segment names that several different sets may have.
+
+    Names travel in packed arrays and only by their upper halves, next to those of their sets. Each batch sends at
+    most two sets for a segment, so that no large group of copies meets in one bucket.
+    """
+    buckets = np.uint64(BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    half = np.uint64(32)
+
+    def packed(texts: list) -> Iterator[dict]:
+        found = [segments_of(text) for text in texts]
+        found = [(name, segments) for name, segments in found if len(segments)]
+        if found:
+            names = np.array([name for name, _ in found], np.int64).view(np.uint64)
+            sets = np.repeat(names, [len(segments) for _, segments in found]) >> half
+            codes = np.concatenate([segments for _, segments in found]) >> half
+            order = np.lexsort((sets, codes, codes % buckets))
+            order = order[_first_two(codes[order], sets[order])]
+            pairs, bucket = codes[order] << half | sets[order], (codes[order] % buckets).astype(np.int64)
+            borders = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+            yield {
+                "bucket": bucket[borders[:-1]],
+                "pairs": [pairs[low:high].tobytes() for low, high in zip(borders[:-1], borders[1:], strict=True)],
+            }
+
+    def several(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in stream for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+        for _, bucket in groupby(rows, key=lambda row: row[0]):
+            pairs = distinct(np.frombuffer(b"".join(pairs for _, pairs in bucket), np.uint64))
+            codes = pairs >> half
+            shared = distinct(codes[1:][codes[1:] == codes[:-1]])
+            yield pa.RecordBatch.from_arrays([pa.array(shared.view(np.int64))], names=["code"])
+
+    rows = map_columns(texts.select("text"), packed, "bucket int, pairs binary")
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(several, "code bigint")
+
+
 def similar_sets(
     documents: DataFrame, *, id_column: str, text_column: str, shingle_words: int, similar_percent: int
 ) -> tuple[DataFrame, DataFrame]:
     """Every document's set (`id`, `n_shingles`, `set`), and links between sets that connect all similar ones."""
     classes = _size_classes(similar_percent)
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+
+    def segments_of(text: str | None) -> tuple[int, np.ndarray]:
+        tokens = shingles(text, shingle_words)
+        return (set_name(tokens), segment_names(tokens, similar_percent, classes)) if len(tokens) else (0, tokens)
+
+    slots = broadcast_slots(_shared_segments(texts, segments_of), F.col("code"))
 
     def profile(ids: list, texts: list) -> Iterator[dict]:
-        sets = [shingles(text, shingle_words) for text in texts]
-        yield {
-            "id": ids,
-            "n_shingles": [len(tokens) for tokens in sets],
-            "set": [set_name(tokens) if len(tokens) else None for tokens in sets],
-            "segments": [
-                segment_names(tokens, similar_percent, classes).view(np.int64) if len(tokens) else None for tokens in sets
-            ],
-        }
+        counts, names, kept = [], [], []
+        for text in texts:
+            tokens = shingles(text, shingle_words)
+            counts.append(len(tokens))
+            names.append(set_name(tokens) if len(tokens) else None)
+            segments = segment_names(tokens, similar_percent, classes) if len(tokens) else tokens
+            kept.append(segments[may_hold(slots.value, segments >> np.uint64(32))].view(np.int64))
+        yield {"id": ids, "n_shingles": counts, "set": names, "segments": kept}
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     profiles = settle(
         map_columns(texts, profile, f"id {id_type}, n_shingles bigint, set bigint, segments array<bigint>")
     )
-    segments = profiles.select("set", F.explode("segments").alias("segment"))
-    shared = settle(
-        segments.groupBy("segment")
-        .agg(F.min("set").alias("least"), F.max("set").alias("most"), F.count("*").alias("uses"))
-        .where("least <> most")
-        .select("segment", "uses")
-    )
-    slots = broadcast_slots(shared, F.col("segment"))
-
-    def shared_segments(sets: list, segments: list) -> Iterator[dict]:
-        found = [(name, own) for name, own in zip(sets, segments, strict=True) if own]
-        if found:
-            lengths = [len(own) for _, own in found]
-            every = np.concatenate([np.array(own, np.int64) for _, own in found])
-            kept = may_hold(slots.value, every)
-            yield {"set": np.repeat([name for name, _ in found], lengths)[kept], "segment": every[kept]}
-
-    uses = settle(
-        map_columns(profiles.select("set", "segments"), shared_segments, "set bigint, segment bigint")
-        .distinct()
-        .join(shared, "segment")
-    )
-    standing = uses.groupBy("set").agg(F.sum("uses").alias("standing"))
+    uses = profiles.select("set", F.explode("segments").alias("segment")).distinct()
+    shared = uses.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1")
+    uses = settle(uses.join(shared, "segment"))
+    standing = uses.groupBy("set").agg(F.sum("sets").alias("standing"))
     leaders = (
-        uses.join(standing, "set")
-        .groupBy("segment")
-        .agg(F.max(F.struct("standing", "set"))["set"].alias("leader"))
+        uses.join(standing, "set").groupBy("segment").agg(F.max(F.struct("standing", "set"))["set"].alias("leader"))
     )
     members = settle(uses.join(leaders, "segment").select("leader", "set").distinct())
     return profiles.select("id", "n_shingles", "set"), _group_links(
