@@ -5,7 +5,7 @@ share theirs, so they travel together, as one packed string of words, to the buc
 Equal windows have equal minimisers and meet in one bucket, where sorting brings them together.
 
 Some word runs stand in a large share of all documents and would overfill their bucket. A sample shows which.
-Windows whose minimiser is such a run go to a bucket of their own hash instead. Windows that are that frequent
+They are minimisers only of windows made of nothing else, and those go to the bucket of their own hash. Windows that are that frequent
 themselves are few; their first documents are found by aggregation and broadcast. The sample only decides the
 way a window takes: every window is counted either way.
 """
@@ -26,13 +26,15 @@ from tidemark.llm.texts import map_columns, settle
 from tidemark.llm.words import AS_WRITTEN, covered, fold, mix, sliding_minimum, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
-GRAM_WORDS = 4
+GRAM_WORDS = 3
 BUCKETS_PER_PARTITION = 8
 SAMPLED_ONE_IN = 64
 FREQUENT_SHARE = 1 / 200
 MOST_FREQUENT = 1 << 16
 _FLUSH_BYTES = 8 << 20
 _NO_DOCUMENT = np.iinfo(np.int64).max
+_LAST = np.uint64(1 << 63)
+_CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _hashes(text: str | None) -> np.ndarray:
@@ -85,12 +87,12 @@ def _first_documents(documents: DataFrame, windows: np.ndarray, length: int) ->
 def _pack(ids: np.ndarray, firsts: np.ndarray, pasts: np.ndarray, words: bytes) -> bytes:
     header = np.concatenate((np.array([len(ids)]), ids, firsts, pasts)).astype(np.int64).tobytes()
     size = np.array([len(header) + len(words)], np.int64).tobytes()
-    return size + pa.compress(header + words, codec="zstd", asbytes=True)
+    return size + _CODEC.compress(header + words, asbytes=True)
 
 
 def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
     size = int(np.frombuffer(packed[:8], np.int64)[0])
-    content = pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True)
+    content = _CODEC.decompress(packed[8:], decompressed_size=size, asbytes=True)
     count = int(np.frombuffer(content[:8], np.int64)[0])
     ids, firsts, pasts = np.frombuffer(content, np.int64, 3 * count, 8).reshape(3, count)
     return ids, firsts, pasts, content[8 + 24 * count :]
@@ -182,7 +184,7 @@ def repeated_spans(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )
     gram_words = min(GRAM_WORDS, window_words)
-    frequent_grams = _frequent_runs(texts, gram_words)
+    frequent_grams = np.unique(_frequent_runs(texts, gram_words) >> np.uint64(1))
     frequent_windows = _frequent_runs(texts, window_words)
     first_documents = _first_documents(texts, frequent_windows, window_words)
     buckets = BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -194,11 +196,15 @@ def repeated_spans(
             hashes, starts, ends = word_hashes(folded)
             if len(hashes) < window_words:
                 continue
-            keys = sliding_minimum(window_hashes(hashes, gram_words), window_words - gram_words + 1)
+            grams = window_hashes(hashes, gram_words) >> np.uint64(1)
+            if len(frequent_grams):
+                # Frequent runs come last in the order: only a window made of nothing else has one for a minimiser.
+                grams[_places(frequent_grams, grams) >= 0] |= _LAST
+            keys = sliding_minimum(grams, window_words - gram_words + 1)
             travels = np.ones(len(keys), bool)
             if len(frequent_grams):
                 windows = window_hashes(hashes, window_words)
-                keys = np.where(_places(frequent_grams, keys) >= 0, windows, keys)
+                keys = np.where(keys >= _LAST, windows, keys)
                 known = _places(frequent_windows, windows)
                 travels = known < 0
                 later = np.flatnonzero(~travels & (first_documents[known] < document)) if len(frequent_windows) else []

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from tidemark.workspace import shared_dir
 
 
+ROWS_AT_ONCE = 2000
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder, so that no lost executor takes it along."""
     shared_dir(frame.sparkSession)
@@ -17,14 +20,15 @@ def settle(frame: DataFrame) -> DataFrame:
 
 
 def map_columns(frame: DataFrame, function: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
-    """Pass each Arrow batch's columns, as Python lists, to `function`, which yields dicts of result columns."""
+    """Pass the columns of some rows at a time, as Python lists, to `function`, which yields dicts of result columns."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     arrow_schema = to_arrow_schema(_parse_datatype_string(schema))
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
+        parts = (batch.slice(first, ROWS_AT_ONCE) for batch in stream for first in range(0, len(batch), ROWS_AT_ONCE))
+        for batch in parts:
             for columns in function(*(column.to_pylist() for column in batch.columns)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[field.name], field.type) for field in arrow_schema], schema=arrow_schema
