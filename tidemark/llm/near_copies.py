@@ -68,6 +68,17 @@ def segment_names(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.n
     return np.concatenate(names)
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to tell the tokens of two sets apart."""
+    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    tokens = np.zeros((len(packed) // 6, 8), np.uint8)
+    tokens[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return tokens.view(">u8").ravel().astype(np.uint64)
+
+
 def _similar(shared: np.ndarray, size: int, sizes: np.ndarray, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (size + sizes - shared)
 
@@ -78,7 +89,7 @@ def _chunk_links(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
     Each pair that is already connected within the chunk is left out.
     """
     names, own = rows["set"].to_numpy(), ~rows["visits"].to_numpy()
-    sets = [np.frombuffer(tokens, np.uint64) for tokens in rows["tokens"]]
+    sets = [_unpacked(tokens) for tokens in rows["tokens"]]
     sizes = np.array([len(tokens) for tokens in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     values, tokens, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -214,14 +225,15 @@ def _token_sets(texts: DataFrame, profiles: DataFrame, members: DataFrame, shing
         yield {
             "id": [document for document, _ in kept],
             "set": [set_name(own) for _, own in kept],
-            "tokens": [own.tobytes() for _, own in kept],
+            "tokens": [_packed(own) for _, own in kept],
         }
 
     id_type = texts.schema["id"].dataType.simpleString()
     read = map_columns(
         texts.select(F.xxhash64("id").alias("hashed"), "id", "text"), tokens, f"id {id_type}, set bigint, tokens binary"
     )
-    return settle(read.join(holders, ["id", "set"], "left_semi").select("set", "tokens").dropDuplicates(["set"]))
+    # Rows may repeat an id, so the same set may have been read twice.
+    return settle(read.join(holders, ["id", "set"], "left_semi").dropDuplicates(["id", "set"]).select("set", "tokens"))
 
 
 def _chunk(name: Column, count: Column) -> Column:

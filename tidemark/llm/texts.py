@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.workspace import shared_dir
 
 
-ROWS_AT_ONCE = 2000
+#: Texts can be long: batches of so many rows keep the memory of tasks small.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most `ROWS_AT_ONCE` rows at a time to Python."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) not in range(1, ROWS_AT_ONCE + 1):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -20,15 +27,15 @@ def settle(frame: DataFrame) -> DataFrame:
 
 
 def map_columns(frame: DataFrame, function: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
-    """Pass the columns of some rows at a time, as Python lists, to `function`, which yields dicts of result columns."""
+    """Pass each batch's columns, as Python lists, to `function`, which yields dicts of result columns."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
+    small_batches(frame.sparkSession)
     arrow_schema = to_arrow_schema(_parse_datatype_string(schema))
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(first, ROWS_AT_ONCE) for batch in stream for first in range(0, len(batch), ROWS_AT_ONCE))
-        for batch in parts:
+        for batch in stream:
             for columns in function(*(column.to_pylist() for column in batch.columns)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[field.name], field.type) for field in arrow_schema], schema=arrow_schema

@@ -11,7 +11,7 @@ import numpy as np
 
 BLANK = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 
 def _fold_table(separators: bytes, lower: bool) -> bytes:
