@@ -36,6 +36,11 @@ def _chunk(us: str, chunk_seconds: int) -> Column:
     return F.floor(F.col(us) / F.lit(chunk_seconds * MICROS)).cast("long")
 
 
+def with_chunk(rows: DataFrame, us: str = "us", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``_chunk``, the time chunk that a row lies in."""
+    return rows.withColumn("_chunk", _chunk(us, chunk_seconds))
+
+
 def sessions(
     rows: DataFrame,
     keys: Sequence[str],
@@ -78,7 +83,6 @@ def queue_delays(
     cap: str = "cap",
     us: str = "us",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    broadcast_limit: int = 1_000_000,
 ) -> DataFrame:
     """Add ``delay_scaled``: queueing delay in microseconds times the cap.
 
@@ -88,7 +92,7 @@ def queue_delays(
     """
     keys = list(keys)
     step = F.lit(MICROS).cast("long")
-    r = rows.withColumn("_chunk", _chunk(us, chunk_seconds))
+    r = rows if "_chunk" in rows.columns else with_chunk(rows, us, chunk_seconds)
     w = Window.partitionBy(*keys, "_chunk").orderBy(us)
     r = r.withColumn("_li", (F.row_number().over(w) - 1).cast("long"))
     r = r.withColumn("_t", F.col(us) * F.col(cap).cast("long"))
@@ -100,8 +104,7 @@ def queue_delays(
     summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
     summary = summary.withColumn("_pb", F.max(F.col("_cm") - F.col("_off") * step).over(before))
     summary = summary.select(*keys, "_chunk", "_off", "_pb")
-    small = summary.limit(broadcast_limit + 1).count() <= broadcast_limit
-    joined = r.join(F.broadcast(summary) if small else summary, keys + ["_chunk"])
+    joined = r.join(summary, keys + ["_chunk"])
     prefix = F.greatest(F.col("_pb"), F.col("_lp") - F.col("_off") * step)
     leave = prefix + (F.col("_off") + F.col("_li")) * step
     return joined.withColumn("delay_scaled", leave - F.col("_t")).drop("_chunk", "_li", "_t", "_v", "_lp", "_off", "_pb")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.labels import is_outbound
 from tidemark.functions.timeparts import bucket_start, event_day
-from tidemark.operators.queueing import MICROS, micros, queue_delays, sessions
+from tidemark.operators.queueing import MICROS, micros, queue_delays, sessions, with_chunk
 from tidemark.plans import sqltext
 from tidemark.plans.steps import default_selection, messages
 
@@ -150,7 +150,10 @@ def queue_backlog_under_cap(spark: SparkSession, tables_dir: str, cap: int = DEF
 
 def _max_delay_ok(rows: DataFrame, candidates: DataFrame, limit_seconds: int) -> DataFrame:
     """Per (account, cap): does every delay stay within ``limit_seconds``?"""
-    tried = rows.join(candidates, "account_sid")
+    # Caps meet messages by account and time chunk, so one account's messages spread over many tasks.
+    chunked = with_chunk(rows)
+    per_chunk = chunked.select("account_sid", "_chunk").distinct().join(candidates, "account_sid")
+    tried = chunked.join(per_chunk, ["account_sid", "_chunk"])
     delays = queue_delays(tried, ["account_sid", "cap"])
     worst = delays.groupBy("account_sid", "cap").agg(F.max("delay_scaled").alias("worst"))
     return worst.withColumn("ok", F.col("worst") <= F.col("cap").cast("long") * (limit_seconds * MICROS))

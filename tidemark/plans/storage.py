@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +75,13 @@ def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) ->
     """
     rows = read_message_log(spark, source)
     good, bad = split_invalid(rows)
+    # Written to the source's own partition, so that a corrected source without bad rows leaves it empty.
     source_id = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    bad.write.mode("overwrite").parquet(f"{quarantine}/source_id={source_id}")
     (
-        bad.withColumn("source_id", F.lit(source_id))
+        good.hint("rebalance", "data_load_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_id")
-        .parquet(quarantine)
-    )
-    (
-        good.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("data_load_date")
         .parquet(table)
     )
@@ -120,10 +116,12 @@ def read_report_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
 
 
-def overwrite_report_days(spark: SparkSession, report: DataFrame, path: str) -> None:
+def overwrite_report_days(
+    spark: SparkSession, report: DataFrame, path: str, covered: Iterable[dt.date] = ()
+) -> None:
     """Replace whole ``date`` partitions of a report folder with ``report``'s rows.
 
-    Days absent from ``report`` are untouched.  The rows are staged first, so
+    ``covered`` days without rows in ``report`` end up empty; other absent days are untouched.  The rows are staged first, so
     the overwrite never reads the folder it writes; partitions are swapped at
     the job's commit.
     """
@@ -136,6 +134,12 @@ def overwrite_report_days(spark: SparkSession, report: DataFrame, path: str) ->
         .partitionBy("date")
         .parquet(path)
     )
+    if covered := set(covered):
+        filled = {row[0] for row in spark.read.schema(REPORT_SCHEMA).parquet(staged).select("date").distinct().collect()}
+        stored = {dt.date.fromisoformat(name[5:]) for name in files.list_names(spark, path) if name.startswith("date=2")}
+        nothing = spark.createDataFrame([], T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "date"]))
+        for day in sorted((covered - filled) & stored):
+            nothing.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
 
 
 def _same_key(a: DataFrame, b: DataFrame):
@@ -185,6 +189,11 @@ def run_ranges_resumable(
     visible; the ``_done`` ledger records finished ranges.  ``after_range`` is
     called after each commit (a hook for progress reporting).
     """
+    parameters = repr((tables_dir, allowlist_path, list(ranges), list(widths)))
+    digest = hashlib.sha1(parameters.encode("utf-8")).hexdigest()
+    if set(files.list_names(spark, f"{output}/_parameters")) - {digest}:
+        raise ValueError(f"{output} holds a run with other tables, ranges or widths")
+    files.touch(spark, f"{output}/_parameters/{digest}")
     messages, allowlist = load_inputs(spark, tables_dir, allowlist_path)
     done = set(files.list_names(spark, f"{output}/_done"))
     for i, r in enumerate(ranges, start=1):
@@ -264,10 +273,10 @@ def incremental_report(
             .distinct()
         )
         days = sorted(x[0] for x in touched.collect())
-        processed_through = max(pending)
+        processed_through = max(done.union(pending))
         selected = DayRange(r.first_day, r.last_day, min(cap, processed_through))
         report = peak_report(messages.where(F.col("date_created").cast("date").isin(days)), [selected], widths, allowlist)
-        overwrite_report_days(spark, report, output)
+        overwrite_report_days(spark, report, output, covered=days)
         for d in pending:
             files.touch(spark, f"{ledger}/{d.isoformat()}")
     return read_report_table(spark, output)

@@ -24,8 +24,8 @@ MAX_WIDTH = 2**31 - 1
 # Rows may load up to this many days after a range's last (offset) day.
 DEFAULT_GRACE_DAYS = 3
 
-_ISO_DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-_WHOLE = re.compile(r"^[0-9]+$")
+_ISO_DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+_WHOLE = re.compile(r"^[0-9]+\Z")
 
 
 class SpecError(ValueError):
