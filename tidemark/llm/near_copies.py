@@ -1,8 +1,8 @@
 """Join near-copies of documents on the Jaccard similarity of their word n-grams, exactly.
 
 1. Equal n-gram sets become one set.
-2. A set's hash range is cut into segments, one more than the n-grams in which two similar sets can differ.
-   Similar sets thus have an equal segment. Sets that share one form a group around a leader: the member whose
+2. A set's hash range is cut into segments, a few more than the n-grams in which two similar sets can differ.
+   Similar sets thus have equal segments. Sets that share one form a group around a leader: the member whose
    segments are shared most.
 3. A group, cut into chunks of bounded size, is the unit of the token-group matrix. Members are compared with
    the leader first. For those that it does not settle, the tokens that other members hold bound the overlap
@@ -60,11 +60,16 @@ def segment_names(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.n
     for size_class in (own, own + 1):
         largest = int(classes[size_class + 1]) - 1
         # Sets of sizes a and b that reach the similarity differ in at most (a + b)(100 - p)/(100 + p) tokens.
-        count = 2 * largest * (100 - percent) // (100 + percent) + 1
+        most_apart = 2 * largest * (100 - percent) // (100 + percent)
+        spare = 2 + most_apart // 8
+        count = most_apart + spare
         borders = np.arange(1, count, dtype=np.uint64) * np.uint64((2**64 - 1) // count)
         cuts = np.concatenate(([0], np.searchsorted(tokens, borders), [len(tokens)]))
         place = np.arange(count, dtype=np.uint64) + np.uint64(size_class << 40)
-        names.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(place)))
+        own_names = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(place))
+        # At least `spare` segments of similar sets are equal. Empty ones matter only if both sets have so many.
+        filled = cuts[1:] > cuts[:-1]
+        names.append(own_names if count - filled.sum() >= spare else own_names[filled])
     return np.concatenate(names)
 
 

@@ -112,7 +112,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     heads = scores(asked.withColumn("cutoff", F.lit(None).cast("double")))
     known = heads.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == count)
-    known = known.select(F.col("query").alias("id"), F.col("score").cast("double").alias("cutoff"))
+    # A large score may round up as a double; the cutoff must not.
+    below = F.col("score").cast("double") - F.abs(F.col("score").cast("double")) * 1e-15
+    known = known.select(F.col("query").alias("id"), below.alias("cutoff"))
     lowest = F.coalesce("cutoff", F.lit(float("-inf")))
     resolved = scores(settle(asked.join(known, "id", "left").withColumn("cutoff", lowest)))
     ranked = resolved.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
