@@ -51,8 +51,11 @@ def _size_classes(percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def segment_names(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
-    """Hashes of a set's segments, for its own size class and the next one."""
+def segment_names(tokens: np.ndarray, percent: int, classes: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Hashes of a set's segments, for its own size class and the next one.
+
+    Beside them stands how many of them, at least, any similar set of that class has too.
+    """
     own = int(np.searchsorted(classes, len(tokens), side="right")) - 1
     sums = np.zeros(len(tokens) + 1, np.uint64)
     np.cumsum(mix(tokens), out=sums[1:])
@@ -69,8 +72,9 @@ def segment_names(tokens: np.ndarray, percent: int, classes: np.ndarray) -> np.n
         own_names = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ mix(place))
         # At least `spare` segments of similar sets are equal. Empty ones matter only if both sets have so many.
         filled = cuts[1:] > cuts[:-1]
-        names.append(own_names if count - filled.sum() >= spare else own_names[filled])
-    return np.concatenate(names)
+        empty = int(count - filled.sum())
+        names.append((own_names, 1) if empty >= spare else (own_names[filled], spare - empty))
+    return names
 
 
 def _packed(tokens: np.ndarray) -> bytes:
@@ -182,9 +186,12 @@ def similar_sets(
     classes = _size_classes(similar_percent)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
+    def named(tokens: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        return segment_names(tokens, similar_percent, classes) if len(tokens) else []
+
     def segments_of(text: str | None) -> tuple[int, np.ndarray]:
         tokens = shingles(text, shingle_words)
-        return (set_name(tokens), segment_names(tokens, similar_percent, classes)) if len(tokens) else (0, tokens)
+        return (set_name(tokens), np.concatenate([names for names, _ in named(tokens)])) if len(tokens) else (0, tokens)
 
     slots = broadcast_slots(_shared_segments(texts, segments_of), F.col("code"))
 
@@ -194,8 +201,12 @@ def similar_sets(
             tokens = shingles(text, shingle_words)
             counts.append(len(tokens))
             names.append(set_name(tokens) if len(tokens) else None)
-            segments = segment_names(tokens, similar_percent, classes) if len(tokens) else tokens
-            kept.append(segments[may_hold(slots.value, segments >> np.uint64(32))].view(np.int64))
+            shared = []
+            for segments, least in named(tokens):
+                found = segments[may_hold(slots.value, segments >> np.uint64(32))]
+                # A set with fewer shared segments has no similar one in this class.
+                shared += found.view(np.int64).tolist() if len(found) >= least else []
+            kept.append(shared)
         yield {"id": ids, "n_shingles": counts, "set": names, "segments": kept}
 
     id_type = documents.schema[id_column].dataType.simpleString()
