@@ -15,15 +15,15 @@ SLOTS = 1 << 25
 _BUCKET_BITS = 1 << 15
 
 
-def broadcast_slots(values: DataFrame, hashed: Column) -> Broadcast[np.ndarray]:
-    """Broadcast the slots (4 MB of bits) taken by a column of 64-bit hashes."""
-    place = hashed.bitwiseAND(F.lit(SLOTS - 1)) + 1
+def broadcast_slots(values: DataFrame, hashed: Column, slots_in_all: int = SLOTS) -> Broadcast[np.ndarray]:
+    """Broadcast the slots taken by a column of 64-bit hashes, as bits (4 MB; `slots_in_all` is a power of two)."""
+    place = hashed.bitwiseAND(F.lit(slots_in_all - 1)) + 1
     filled = (
         values.where(hashed.isNotNull())
         .groupBy(F.bitmap_bucket_number(place).alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     )
-    slots = np.zeros((SLOTS // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
+    slots = np.zeros((slots_in_all // _BUCKET_BITS, _BUCKET_BITS // 8), np.uint8)
     for bucket, bits in filled.collect():
         slots[bucket - 1] = np.frombuffer(bits, np.uint8)
     return values.sparkSession.sparkContext.broadcast(slots.ravel())
@@ -31,5 +31,5 @@ def broadcast_slots(values: DataFrame, hashed: Column) -> Broadcast[np.ndarray]:
 
 def may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which 64-bit hashes may be among the sketched ones."""
-    place = hashes.astype(np.int64) & (SLOTS - 1)
+    place = hashes.astype(np.int64) & (8 * len(slots) - 1)
     return (slots[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1

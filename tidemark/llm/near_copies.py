@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 CHUNK_SETS = 256
 BUCKETS_PER_PARTITION = 8
+#: Most sets have no similar one; a sparse sketch (32 MB) lets their chance hits stay below the number that counts.
+SEGMENT_SLOTS = 1 << 28
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -193,7 +195,7 @@ def similar_sets(
         tokens = shingles(text, shingle_words)
         return (set_name(tokens), np.concatenate([names for names, _ in named(tokens)])) if len(tokens) else (0, tokens)
 
-    slots = broadcast_slots(_shared_segments(texts, segments_of), F.col("code"))
+    slots = broadcast_slots(_shared_segments(texts, segments_of), F.col("code"), SEGMENT_SLOTS)
 
     def profile(ids: list, texts: list) -> Iterator[dict]:
         counts, names, kept = [], [], []
