@@ -207,27 +207,47 @@ def similar_sets(
             for segments, least in named(tokens):
                 found = segments[may_hold(slots.value, segments >> np.uint64(32))]
                 # A set with fewer shared segments has no similar one in this class.
-                shared += found.view(np.int64).tolist() if len(found) >= least else []
+                if len(found) >= least:
+                    shared.append({"least": least, "names": found.view(np.int64).tolist()})
             kept.append(shared)
         yield {"id": ids, "n_shingles": counts, "set": names, "segments": kept}
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    profiles = settle(
-        map_columns(texts, profile, f"id {id_type}, n_shingles bigint, set bigint, segments array<bigint>")
-    )
-    uses = profiles.select("set", F.explode("segments").alias("segment")).distinct()
-    shared = uses.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1")
-    uses = settle(uses.join(shared, "segment"))
-    standing = uses.groupBy("set").agg(F.sum("sets").alias("standing"))
-    leaders = (
-        uses.join(standing, "set").groupBy("segment").agg(F.max(F.struct("standing", "set"))["set"].alias("leader"))
-    )
-    members = settle(uses.join(leaders, "segment").select("leader", "set").distinct())
+    columns = f"id {id_type}, n_shingles bigint, set bigint, segments array<struct<least: bigint, names: array<bigint>>>"
+    profiles = settle(map_columns(texts, profile, columns))
+    members = settle(_group_members(profiles))
     return profiles.select("id", "n_shingles", "set"), _group_links(
         members, _token_sets(texts, profiles, members, shingle_words), similar_percent
     )
 
 
+def _group_members(profiles: DataFrame) -> DataFrame:
+    """Which sets (`set`) are compared in which group (`leader`).
+
+    Similar sets have at least `least` segments in common. So each set can leave out the `least - 1` that most sets
+    share, and still meets every similar one in a rarer segment: chance hits on common segments make no groups.
+    """
+    sets = profiles.where("size(segments) > 0").select("set", "segments").dropDuplicates(["set"])
+    uses = sets.select("set", F.explode("segments").alias("own")).select(
+        "set", "own.least", F.explode("own.names").alias("segment")
+    )
+    counts = uses.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1")
+    ranked = (
+        uses.join(counts, "segment")
+        .groupBy("set", "least")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "segment"))).alias("own"), F.sum("sets").alias("standing"))
+    )
+    rare = settle(
+        ranked.where("size(own) >= least").select(
+            "set", "standing", F.explode(F.expr("slice(own, 1, int(size(own) - least + 1))")["segment"]).alias("segment")
+        )
+    )
+    leaders = rare.groupBy("segment").agg(
+        F.max(F.struct("standing", "set"))["set"].alias("leader"), F.count("*").alias("sets")
+    )
+    return rare.join(leaders.where("sets > 1"), "segment").select("leader", "set").distinct()
+
+
 def _token_sets(texts: DataFrame, profiles: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """The n-gram hashes of each set that is in a group, read again from one of its documents."""
     wanted = members.select("set").distinct()
