@@ -6,6 +6,8 @@ import shutil
 import tempfile
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import tables
@@ -47,8 +49,8 @@ def _two_phase(spark, files, start):
 def test_bucket_totals_stream_survives_restart(spark, scratch):
     files = _split(spark, ["message_sid"])
     table, ckpt = scratch + "/totals", scratch + "/ckpt"
-    _two_phase(spark, files, lambda s: reports.maintain_bucket_totals(s, table, ckpt))
-    got = read_days(spark, table, reports.BUCKET_TOTALS_SCHEMA)
+    _two_phase(spark, files, lambda s: reports.maintain_bucket_totals(reports.selected_stream(s), table, ckpt))
+    got = reports.read_bucket_totals(spark, table)
     assert_same(got, reports.STREAM_BUCKET_TOTALS_SQL, tables(SF))
 
 
@@ -66,11 +68,54 @@ def test_peak_with_grace_stream(spark, scratch):
     _two_phase(
         spark,
         files,
-        lambda s: reports.maintain_peaks_with_grace(reports.within_grace(reports.selected_stream(s)), table, ckpt),
+        lambda s: reports.maintain_daily_peaks(reports.within_grace(reports.selected_stream(s)), table, ckpt),
     )
     assert_same(read_days(spark, table, REPORT_SCHEMA), reports.STREAM_PEAK_WITH_GRACE_SQL, tables(SF))
 
 
+def test_an_event_far_ahead_hides_no_later_rows(spark, scratch):
+    # Made-up dates: one message of the first file claims to be five months ahead of all others.
+    log = spark.read.parquet(os.path.join(tables(SF), "message_log.parquet"))
+    log = log.where("date_created is not null and to_cc = 'US'").withColumn("data_load_date", F.to_date("date_created"))
+    days = [r[0] for r in log.select("data_load_date").distinct().orderBy("data_load_date").limit(4).collect()]
+    source = []
+    for day in days:
+        rows = log.where(F.col("data_load_date") == day).limit(5)
+        if day == days[0]:
+            ahead = F.col("date_created") + F.expr("interval 150 days")
+            rows = rows.unionByName(rows.limit(1).withColumn("date_created", ahead))
+        rows.coalesce(1).write.parquet(f"{scratch}/{day}")
+        source += glob.glob(f"{scratch}/{day}/part-*.parquet")
+    table, ckpt = scratch + "/peaks", scratch + "/ckpt"
+    _two_phase(
+        spark,
+        source,
+        lambda s: reports.maintain_daily_peaks(reports.within_grace(reports.selected_stream(s)), table, ckpt),
+    )
+    got = {r[0] for r in read_days(spark, table, REPORT_SCHEMA).select("date").distinct().collect()}
+    assert set(days) < got and len(got) == 5
+
+
+def test_a_batch_stopped_before_its_report_is_completed_once(spark, scratch, monkeypatch):
+    files = _split(spark, ["message_sid"], parts=2)
+    incoming, table, ckpt = tempfile.mkdtemp(prefix="tidemark-in-"), scratch + "/peaks", scratch + "/ckpt"
+    _feed(files, incoming, 0, len(files))
+
+    def run():
+        stream = reports.message_stream(spark, incoming, max_files_per_trigger=1)
+        reports.maintain_daily_peaks(reports.selected_stream(stream), table, ckpt)
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(reports, "replace_days", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    assert_same(read_days(spark, table, REPORT_SCHEMA), reports.STREAM_DAILY_PEAK_SQL, tables(SF))
+
+
 def test_ingest_dedupe_stream_writes_each_id_once(spark, scratch):
     files = _split(spark, ["data_load_date"], parts=6)
     out, ckpt = scratch + "/dedup", scratch + "/ckpt"

@@ -1,80 +1,50 @@
-"""Keyed merges into day-partitioned Parquet folders.
+"""Tables that a stream keeps up to date, batch by batch.
 
-Only the day partitions that the incoming rows touch are read and rewritten.
-The merged rows are staged first (so the overwrite never reads the folder it
-writes) and swapped in by Spark's dynamic partition-overwrite commit; a failed
-merge leaves the folder as it was.  Both merges are idempotent, so replaying a
-micro-batch after a restart changes nothing.
+Each micro-batch adds its own rows under ``batch_id=<n>``: they are staged and
+renamed into place, so a batch replayed after a restart finds its folder and
+adds nothing twice.  Results are derived from those rows for whole days, so
+writing a day again always gives the day in full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sinks import files
-from tidemark.workspace import fresh_path
+from tidemark.workspace import fresh_name
 
 DAY = "date"
 
 
-def read_days(spark: SparkSession, path: str, schema: T.StructType, days=None) -> DataFrame:
-    """Rows of a day-partitioned folder (optionally only some days), in ``schema`` order."""
-    if not files.list_names(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = T.StructType([f for f in schema.fields if f.name != DAY] + [schema[DAY]])
-    df = spark.read.schema(stored).parquet(path)
-    if days is not None:
-        df = df.where(F.col(DAY).isin(days))
-    return df.select(*schema.names)
-
-
-def write_days(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
-    staged = fresh_path(spark, "staged_days")
-    rows.select(*schema.names).write.parquet(staged)
-    (
-        spark.read.schema(schema).parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+def add_batch(rows: DataFrame, folder: str, batch_id: int) -> str:
+    """Write a micro-batch's rows once, however often the batch is run; returns their path."""
+    spark = rows.sparkSession
+    final = f"{folder}/batch_id={batch_id}"
+    if not files.exists(spark, final):
+        staging = f"{folder}/_staging/{batch_id}-{fresh_name('b')}"
+        rows.write.parquet(staging)
+        files.rename(spark, staging, final)
+    return final
 
 
-def _touched_days(updates: DataFrame) -> list:
-    # One row per calendar day: bounded by the time span, not by the data size.
-    return [r[0] for r in updates.select(DAY).distinct().collect()]
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches so far, in ``schema`` order."""
+    if not files.list_names(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def upsert_days(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], schema: T.StructType) -> None:
-    """Rows of ``updates`` replace rows with equal keys (NULL equals NULL); others stay."""
-    days = _touched_days(updates)
-    if not days:
-        return
-    old = read_days(spark, path, schema, days)
-    cond = None
-    for k in keys:
-        c = old[k].eqNullSafe(updates[k])
-        cond = c if cond is None else cond & c
-    kept = old.join(updates, cond, "left_anti")
-    write_days(spark, kept.unionByName(updates.select(*schema.names)), path, schema)
+def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a day-partitioned folder, in ``schema`` order."""
+    if not files.list_names(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = T.StructType([f for f in schema.fields if f.name != DAY] + [schema[DAY]])
+    return spark.read.schema(stored).parquet(path).select(*schema.names)
 
 
-def max_merge_days(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    schema: T.StructType,
-) -> None:
-    """Each measure becomes the larger of its stored and incoming value (NULLs ignored)."""
-    days = _touched_days(updates)
-    if not days:
-        return
-    both = read_days(spark, path, schema, days).unionByName(updates.select(*schema.names))
-    merged = both.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures])
-    write_days(spark, merged, path, schema)
+def replace_days(rows: DataFrame, path: str) -> None:
+    """Replace each day that ``rows`` holds; they must not be read from ``path`` itself."""
+    by_day = rows.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY)
+    by_day.option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
-from tidemark.sinks import files
+from tidemark.sinks.merge import add_batch, read_batches
 from tidemark.streaming.reports import log_stream
-from tidemark.workspace import fresh_name, fresh_path
+from tidemark.workspace import fresh_path
 
 _REST = [c for c in MESSAGE_COLUMNS if c != "message_sid"]
 
@@ -41,15 +41,10 @@ def ingest_deduplicated(stream: DataFrame, output: str, checkpoint: str, until_d
     spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        final = f"{output}/batch_id={batch_id}"
-        if files.exists(spark, final):
-            return
         new = batch.where(F.col("_first._seen") == F.col("_last")).select(
             "message_sid", *[F.col(f"_first.{c}").alias(c) for c in _REST]
         )
-        staging = f"{output}/_staging/{batch_id}-{fresh_name('b')}"
-        new.write.parquet(staging)
-        files.rename(spark, staging, final)
+        add_batch(new, output, batch_id)
 
     writer = first_copies_stream(stream).writeStream.outputMode("update").foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -61,9 +56,7 @@ def ingest_deduplicated(stream: DataFrame, output: str, checkpoint: str, until_d
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
-    if not files.list_names(spark, output):
-        return spark.createDataFrame([], MESSAGE_LOG_SCHEMA)
-    return spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(output).select(*MESSAGE_COLUMNS)
+    return read_batches(spark, output, MESSAGE_LOG_SCHEMA)
 
 
 def stream_ingest_dedupe(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Continuously maintained throughput tables over a message-log stream.
 
-Each job is a ``readStream`` of log files, a stateful aggregation in update
-mode, and a ``foreachBatch`` sink that merges the updated groups into a
-day-partitioned table.  The checkpoint folder makes restarts exactly-once:
-a replayed batch recomputes the same updates, and both merges are idempotent.
+Each job is a ``readStream`` of log files whose micro-batches add their own
+bucket totals to a folder.  Totals are summed on reading, so the stream keeps
+no state, needs no watermark and loses no row, whatever order rows arrive in.
 """
 
 from __future__ import annotations
@@ -14,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.labels import DEFAULT_COUNTRIES, SUBTOTAL_LABEL, SUBTOTAL_PROVIDER, with_labels
+from tidemark.functions.labels import DEFAULT_COUNTRIES
 from tidemark.functions.timeparts import event_day
-from tidemark.operators.buckets import BUCKET_KEYS, explode_widths, total_columns, with_buckets
-from tidemark.operators.peaks import PEAK_OF
+from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals
+from tidemark.operators.peaks import daily_peaks
 from tidemark.operators.selection import keep_countries
+from tidemark.operators.subtotals import subtotal_levels
+from tidemark.plans.pipeline import labelled_buckets
 from tidemark.plans.reports import DEFAULT_WIDTHS
-from tidemark.schema import MESSAGE_LOG_SCHEMA, PEAK_COLUMNS, REPORT_KEYS, REPORT_SCHEMA, TOTAL_COLUMNS
-from tidemark.sinks.merge import max_merge_days, read_days, upsert_days
-from tidemark.spec import DEFAULT_GRACE_DAYS, normalize_widths
+from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, REPORT_SCHEMA, TOTAL_COLUMNS
+from tidemark.sinks.merge import add_batch, read_batches, read_days, replace_days
+from tidemark.spec import DEFAULT_GRACE_DAYS
 from tidemark.workspace import fresh_path
 
 BUCKET_TOTALS_SCHEMA = T.StructType(
@@ -75,78 +76,49 @@ def _run(query_writer, checkpoint: str, until_done: bool = True):
 # ---------------------------------------------------------------- bucket totals
 
 
-def bucket_totals_stream(stream: DataFrame, widths: Sequence[int] = (60,), countries=DEFAULT_COUNTRIES) -> DataFrame:
-    """Running totals per bucket group of a stream (no date, load or allow-list filter)."""
-    rows = keep_countries(stream, countries).where(F.col("date_created").isNotNull())
-    rows = with_buckets(explode_widths(with_labels(rows), normalize_widths(widths)))
-    return rows.groupBy(*BUCKET_KEYS).agg(*total_columns())
+def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Messages that count: of the chosen countries and with an event time."""
+    return keep_countries(stream, countries).where(F.col("date_created").isNotNull())
+
+
+def _batch_totals(batch: DataFrame, widths: Sequence[int]) -> DataFrame:
+    return bucket_totals(labelled_buckets(batch, widths)).select(*BUCKET_TOTALS_SCHEMA.names)
 
 
 def maintain_bucket_totals(
-    stream: DataFrame, table: str, checkpoint: str, widths: Sequence[int] = (60,), until_done: bool = True
+    rows: DataFrame, table: str, checkpoint: str, widths: Sequence[int] = (60,), until_done: bool = True
 ):
-    """Keep ``table`` (partitioned by day) equal to the totals of everything streamed so far."""
-    spark = stream.sparkSession
+    """Add each batch's bucket totals to ``table``; ``read_bucket_totals`` sums them."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_batch(_batch_totals(batch, widths), table, batch_id)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert_days(spark, batch, table, BUCKET_KEYS, BUCKET_TOTALS_SCHEMA)
-        batch.unpersist()
+    return _run(rows.writeStream.foreachBatch(add), checkpoint, until_done)
 
-    writer = bucket_totals_stream(stream, widths).writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, until_done)
+
+def read_bucket_totals(spark: SparkSession, table: str, days: Sequence | None = None) -> DataFrame:
+    """Totals of everything streamed so far, one row per bucket group (optionally of some days only)."""
+    parts = read_batches(spark, table, BUCKET_TOTALS_SCHEMA)
+    if days is not None:
+        parts = parts.where(F.col("date").isin(list(days)))
+    # A total is NULL only if it is NULL in every batch, as in one pass over all rows.
+    return parts.groupBy(*BUCKET_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
 
 def stream_bucket_totals(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """One-minute bucket totals of the whole log, maintained by a stream."""
     table = table or fresh_path(spark, "stream_bucket_totals")
-    stream = log_stream(spark, tables_dir)
+    stream = selected_stream(log_stream(spark, tables_dir))
     maintain_bucket_totals(stream, table, fresh_path(spark, "stream_bucket_totals_ckpt"))
-    return read_days(spark, table, BUCKET_TOTALS_SCHEMA)
+    return read_bucket_totals(spark, table)
 
 
 # ---------------------------------------------------------------- daily peaks
 
-LEVEL_LABELS = [
-    (level, level & 4 != 0, level & 2 != 0, level & 1 != 0) for level in range(8)
-]
-
 
-def level_rows(rows: DataFrame) -> DataFrame:
-    """Each labelled row once per subtotal level, with rolled-up labels replaced.
-
-    A streaming aggregation cannot be chained after another, so the eight
-    levels are expanded on rows (an in-plan ``Generate``) and summed in one
-    stateful aggregation.
-    """
-    variants = F.array(
-        *[
-            F.struct(
-                F.lit(level).alias("level"),
-                (F.lit(SUBTOTAL_LABEL) if ch else F.col("channel_name")).alias("channel_name"),
-                (F.lit(SUBTOTAL_LABEL) if snd else F.col("phone_number_type")).alias("phone_number_type"),
-                (F.lit(SUBTOTAL_PROVIDER).cast("bigint") if prov else F.col("provider")).alias("provider"),
-            )
-            for level, ch, snd, prov in LEVEL_LABELS
-        ]
-    )
-    exploded = rows.withColumn("_v", F.explode(variants)).drop("channel_name", "phone_number_type", "provider")
-    return exploded.select("*", "_v.*").drop("_v")
-
-
-def level_totals_stream(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    labelled = with_buckets(explode_widths(with_labels(rows), normalize_widths(widths)))
-    sums = level_rows(labelled).groupBy("level", *BUCKET_KEYS).agg(*total_columns())
-    lvl = F.col("level")
-    return sums.withColumns(
-        {m: F.when(lvl == 0, F.col(m)).otherwise(F.coalesce(F.col(m), F.lit(0).cast("bigint"))) for m in TOTAL_COLUMNS}
-    )
-
-
-def batch_peaks(updated: DataFrame) -> DataFrame:
-    """Daily maxima of updated buckets as rates, labels of all levels merged."""
-    agg = updated.groupBy(*REPORT_KEYS).agg(*[F.max(src).alias(name) for name, src in PEAK_OF.items()])
-    return agg.withColumns({name: F.col(name) / F.col("m_window") for name in PEAK_OF})
+def totals_folder(table: str) -> str:
+    """Where the bucket totals behind a table of daily peaks are kept."""
+    return f"{table.rstrip('/')}_bucket_totals"
 
 
 def maintain_daily_peaks(
@@ -154,23 +126,22 @@ def maintain_daily_peaks(
 ):
     """Keep the day-partitioned peak table current as rows arrive.
 
-    Bucket totals only grow, so a day's peak is the larger of its stored peak
-    and the updated buckets' values: late rows raise peaks exactly as if
-    they had arrived on time.
+    Each batch adds its bucket totals. The days that it touches are then
+    reported again from all totals, so late rows count exactly as if they had
+    arrived on time, and a batch replayed after a stop completes its days.
     """
-    spark = rows.sparkSession
+    spark, totals = rows.sparkSession, totals_folder(table)
+    bucket = [c for c in BUCKET_KEYS if c not in DIMENSIONS]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        max_merge_days(spark, batch_peaks(batch), table, REPORT_KEYS, PEAK_COLUMNS, REPORT_SCHEMA)
-        batch.unpersist()
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        added = spark.read.schema(BUCKET_TOTALS_SCHEMA).parquet(add_batch(_batch_totals(batch, widths), totals, batch_id))
+        # One row per calendar day: bounded by the time span, not by the data size.
+        days = [day for (day,) in added.select("date").distinct().collect()]
+        if days:
+            levels = subtotal_levels(read_bucket_totals(spark, totals, days), bucket)
+            replace_days(daily_peaks(levels, REPORT_KEYS).select(*REPORT_SCHEMA.names), table)
 
-    writer = level_totals_stream(rows, widths).writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, until_done)
-
-
-def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame:
-    return keep_countries(stream, countries).where(F.col("date_created").isNotNull())
+    return _run(rows.writeStream.foreachBatch(refresh), checkpoint, until_done)
 
 
 def stream_daily_peak(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -187,63 +158,17 @@ def stream_daily_peak(spark: SparkSession, tables_dir: str, table: str | None =
 def within_grace(stream: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS) -> DataFrame:
     """Rows loaded no later than ``grace_days`` after their event day (early loads count).
 
-    A watermark on each row's deadline (event day + grace + 1) lets Spark drop
-    a finished day's aggregation state once newer days have arrived.
+    Only a row's own two dates decide, so a day stays as it is once all rows
+    loaded by its deadline have arrived.
     """
-    deadline = F.date_add(event_day(), grace_days)
-    rows = stream.where(F.col("data_load_date").isNotNull() & (F.col("data_load_date") <= deadline))
-    rows = rows.withColumn("_deadline", F.date_add(deadline, 1).cast("timestamp"))
-    return rows.withWatermark("_deadline", f"{grace_days + 2} days")
-
-
-def maintain_peaks_with_grace(
-    rows: DataFrame,
-    table: str,
-    checkpoint: str,
-    widths: Sequence[int] = DEFAULT_WIDTHS,
-    grace_days: int = DEFAULT_GRACE_DAYS,
-    until_done: bool = True,
-):
-    """Daily peaks counting only rows within their load deadline.
-
-    A day is final once the stream has delivered a load day past its
-    deadline; the ``_final`` ledger records it and the sink never rewrites a
-    final day again, even if stray rows for it arrive later.
-    """
-    spark = rows.sparkSession
-    from tidemark.sinks import files
-
-    ledger = f"{table}/_final"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        final = {n for n in files.list_names(spark, ledger)}
-        open_days = batch.where(~F.col("date").cast("string").isin(list(final))) if final else batch
-        max_merge_days(spark, batch_peaks(open_days.drop("_deadline")), table, REPORT_KEYS, PEAK_COLUMNS, REPORT_SCHEMA)
-        seen = batch.agg(F.max("_last_load")).first()[0]
-        if seen is not None:
-            for d in read_days(spark, table, REPORT_SCHEMA).select("date").distinct().collect():
-                if d[0] is not None and (seen - d[0]).days > grace_days and d[0].isoformat() not in final:
-                    files.touch(spark, f"{ledger}/{d[0].isoformat()}")
-        batch.unpersist()
-
-    labelled = with_buckets(explode_widths(with_labels(rows), normalize_widths(widths)))
-    sums = level_rows(labelled).groupBy("level", "_deadline", *BUCKET_KEYS).agg(
-        *total_columns(), F.max("data_load_date").alias("_last_load")
-    )
-    lvl = F.col("level")
-    sums = sums.withColumns(
-        {m: F.when(lvl == 0, F.col(m)).otherwise(F.coalesce(F.col(m), F.lit(0).cast("bigint"))) for m in TOTAL_COLUMNS}
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(merge)
-    return _run(writer, checkpoint, until_done)
+    return stream.where(F.col("data_load_date") <= F.date_add(event_day(), grace_days))
 
 
 def stream_peak_with_grace(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Streaming daily peaks where a message counts only if loaded within three days."""
     table = table or fresh_path(spark, "stream_peak_with_grace")
     stream = within_grace(selected_stream(log_stream(spark, tables_dir)))
-    maintain_peaks_with_grace(stream, table, fresh_path(spark, "stream_peak_with_grace_ckpt"))
+    maintain_daily_peaks(stream, table, fresh_path(spark, "stream_peak_with_grace_ckpt"))
     return read_days(spark, table, REPORT_SCHEMA)
 
 
