@@ -58,7 +58,9 @@ def read_message_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
-    """An allow-list table with one text column ``id``."""
+    """An allow-list with one text column ``id``: a CSV file if so named, else a table."""
+    if path.lower().endswith(".csv"):
+        return read_allowlist_csv(spark, path)
     return read_parquet_enforced(spark, path, ALLOWLIST_SCHEMA, "allow-list")
 
 
