@@ -10,13 +10,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state (bucket totals, first copies per id) lives in RocksDB,
+    # Streaming state (first copies per id) lives in RocksDB,
     # so it can exceed executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Event times are wall-clock values; pin the session zone so that derived
-    # timestamps (stream watermarks) do not depend on the machine.
+    # timestamps do not depend on the machine.
     "spark.sql.session.timeZone": "UTC",
     # Report plans are built from many Column objects; capturing a Python call
     # site for each is a debugging aid that costs milliseconds apiece.
