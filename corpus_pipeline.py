@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.mixing import with_copies
 from tidemark.llm.near_copies import near_copy_components
-from tidemark.llm.quality import fit_quality, labelled_texts, quality_score
+from tidemark.llm.quality import fit_quality, quality_score
 from tidemark.llm.sharding import with_shards
 from tidemark.llm.texts import settle
 from tidemark.workspace import fresh_path
@@ -31,7 +31,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality ranking, learned from the labelled ones, places below the border."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = fit_quality(labelled_texts(docs.select("doc_id", "text"), labels))
+    model = fit_quality(docs, labels)
     return docs.where(quality_score(model, F.col("text")) >= 0.5)
 
 
