@@ -7,12 +7,15 @@ first, and ordered scans run per time chunk (see ``operators.queueing``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.labels import is_outbound
 from tidemark.functions.timeparts import bucket_start, event_day
-from tidemark.operators.queueing import MICROS, micros, queue_delays, sessions, with_chunk
+from tidemark.operators.buckets import explode_widths
+from tidemark.operators.queueing import EPOCH, MICROS, micros, queue_delays, sessions, with_chunk
 from tidemark.plans import sqltext
 from tidemark.plans.steps import default_selection, messages
 
@@ -148,6 +151,59 @@ def queue_backlog_under_cap(spark: SparkSession, tables_dir: str, cap: int = DEF
     )
 
 
+CAPPED_WIDTHS = (3, 4, 5)
+
+PEAKS_UNDER_ACCOUNT_CAP_SQL = f"""WITH t AS (
+  SELECT account_sid, (epoch_us(date_created) - epoch_us(TIMESTAMP '2000-01-01 00:00:00')) * 10 AS tt,
+         row_number() OVER (PARTITION BY account_sid ORDER BY date_created) - 1 AS i
+  FROM message_log WHERE date_created IS NOT NULL AND (flags & 1) = 0),
+d AS (SELECT tt // 10000000 AS created, (i * 1000000 + MAX(tt - i * 1000000) OVER (
+        PARTITION BY account_sid ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) // 10000000 AS sent FROM t),
+e AS (SELECT created AS s, 1 AS a, 0 AS b FROM d UNION ALL SELECT sent, 0, 1 FROM d),
+g AS (SELECT DATE '2000-01-01' + CAST(s // 86400 AS INTEGER) AS date, m_window, (s % 86400) // m_window AS bucket,
+             SUM(a) AS a, SUM(b) AS b FROM e CROSS JOIN {sqltext.widths_table(CAPPED_WIDTHS)} GROUP BY ALL)
+SELECT date, CAST(m_window AS INTEGER) AS m_window, CAST(MAX(a) AS DOUBLE) / m_window AS peak_mps,
+       CAST(MAX(b) AS DOUBLE) / m_window AS capped_peak_mps
+FROM g GROUP BY date, m_window"""
+
+
+def peaks_under_account_cap(
+    spark: SparkSession, tables_dir: str, cap: int = DEFAULT_CAP, widths: Sequence[int] = CAPPED_WIDTHS
+) -> DataFrame:
+    """The platform's daily outbound peaks as they were, and if every account were queued at ``cap``/s.
+
+    Messages are counted per pair of seconds (created, sent) before they are copied for each width.
+    """
+    delays = queue_delays(outbound_times(spark, tables_dir).withColumn("cap", F.lit(cap)), ["account_sid"])
+
+    def second(us: str) -> F.Column:
+        return F.expr(f"({us} - pmod({us}, {MICROS})) div {MICROS}")
+
+    sent = delays.withColumn("sent_us", F.expr("us + delay_scaled div cap"))
+    counted = sent.groupBy(second("us").alias("created"), second("sent_us").alias("sent")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    nothing = F.lit(0).cast("long")
+    times = F.array(
+        F.struct(F.col("created").alias("s"), F.col("n").alias("made"), nothing.alias("left")),
+        F.struct(F.col("sent").alias("s"), nothing.alias("made"), F.col("n").alias("left")),
+    )
+    seconds = counted.select(F.inline(times)).groupBy("s").agg(F.sum("made").alias("made"), F.sum("left").alias("left"))
+    day = F.expr("(s - pmod(s, 86400)) div 86400").cast("int")
+    buckets = (
+        explode_widths(seconds, widths)
+        .groupBy(
+            F.date_add(F.lit(EPOCH[:10]).cast("date"), day).alias("date"),
+            "m_window",
+            F.expr("pmod(s, 86400) div m_window").alias("bucket"),
+        )
+        .agg(F.sum("made").alias("made"), F.sum("left").alias("left"))
+    )
+    return buckets.groupBy("date", "m_window").agg(
+        (F.max("made") / F.col("m_window")).alias("peak_mps"), (F.max("left") / F.col("m_window")).alias("capped_peak_mps")
+    )
+
+
 def _max_delay_ok(rows: DataFrame, candidates: DataFrame, limit_seconds: int) -> DataFrame:
     """Per (account, cap): does every delay stay within ``limit_seconds``?"""
     # Caps meet messages by account and time chunk, so one account's messages spread over many tasks.
