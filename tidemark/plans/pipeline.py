@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.functions.labels import DEFAULT_COUNTRIES, with_labels
 from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals, explode_widths, with_buckets
@@ -110,7 +109,3 @@ def peak_report(
     """The eleven-column daily peak report; ranges are independent and appended."""
     totals = range_bucket_totals(messages, ranges, widths, allowlist, countries)
     return peaks_from_levels(level_totals(totals), keep_range_id=keep_range_id)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
