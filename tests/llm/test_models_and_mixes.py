@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from tidemark.llm.language import document_languages, predict_languages
 from tidemark.llm.mixing import water_fill, with_copies
-from tidemark.llm.quality import document_quality, quality_score
+from tidemark.llm.quality import document_quality, fit_quality, quality_score
 from tidemark.llm.sharding import shard_slots, with_shards
 from tidemark.llm.top_matches import top_matches
 
@@ -36,6 +36,17 @@ def test_quality_of_held_out_documents(spark):
     assert [row[0] for row in unknown.collect()] == [0.5, 0.5]
 
 
+def test_quality_learns_only_from_labels_of_given_documents(spark):
+    rows = [(key, "Good words in a row." if key % 2 else None, "x") for key in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, quality string")
+    labels = spark.createDataFrame([(key, key % 2) for key in range(30)] + [(31, None), (99, 1)], "doc_id bigint, quality int")
+    model = fit_quality(texts, labels)
+    scores = {row[0] for row in texts.select(quality_score(model, F.col("text")) > 0.5, "doc_id").where("doc_id % 2 = 1").collect()}
+    assert scores == {True}
+    assert fit_quality(texts, labels.where("doc_id > 30")) is None
+    assert fit_quality(texts.limit(0), labels) is None
+
+
 @pytest.mark.parametrize("scale", [1.0, 2.0**26])
 def test_top_matches_equal_brute_force_with_ties(spark, scale):
     draw = np.random.default_rng(2)
