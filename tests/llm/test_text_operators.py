@@ -126,6 +126,21 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert {row["page_id"]: row["text"] for row in found} == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single has-sidebar'><nav>Menu</nav><article><p>The story</article>",
+        "<body class='sidebar'><p>The story</p><footer>End</footer>",
+        "<body><div id='page' class='header-fixed'><article><p>The story</article></div>",
+        "<body><form action='/'><div class='header'>Site</div><div><p>The story</p></div></form>",
+        "<body><nav><a href='/'>Menu</a></nav><article>The story</article><footer>A footer that is longer</footer>",
+        "<body><main><form><nav><a href='/'>A long menu of links</a></nav><article>The story</article></form></main>",
+    ],
+)
+def test_containers_of_the_whole_page_are_not_around_its_text(page):
+    assert main_text(page, frozenset()) == "The story"
+
+
 def test_digest_of_nothing_is_that_of_the_empty_text(spark):
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()

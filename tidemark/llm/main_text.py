@@ -1,10 +1,10 @@
 """Extract the main text of web pages by deducing each host's page template.
 
-Every tag path and every piece of text is a token. Over the pages of one host, tokens that occur equally often
-on each page (the same occurrence vector) form an equivalence class. Classes that most pages hold are the
-template: its tags nest into the page's skeleton, its texts are the ones that the host prints everywhere. What
-remains are the slots that each page fills. The main text is what fills the article's slots, or, where a page
-marks no article, all slots outside menus, headers, footers and other parts around it.
+Every tag path and every piece of text is a token. Over the different pages of one host, tokens that occur equally
+often on each page (the same occurrence vector) form an equivalence class. The texts of classes that at least half
+of the pages hold are the template, except in articles: the host prints them everywhere. What remains are the
+slots that each page fills. The main text is what fills the article's slots, or, where a page marks no article, all
+slots outside menus, headers, footers and other parts around it.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import map_columns, settle
-from tidemark.llm.words import AS_WRITTEN, fold, window_hashes, word_hashes
 
 #: A template part stands on at least this share of a host's pages, and on this many.
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 4
+#: With less than this share of text of its own, a page is a version of other pages.
+OWN_SHARE = 0.1
 #: Templates of so many hosts are sent to all tasks; more are joined by a shuffle.
 BROADCAST_HOSTS = 20_000
 
@@ -45,130 +46,221 @@ _CONTAINERS = frozenset(
     "section table ul".split()
 )
 _ARTICLES = frozenset("article main".split())
+_WHOLE_PAGE = frozenset("body html".split())
 _AROUND = frozenset("aside dialog fieldset footer form head header menu nav".split())
+#: Tags and names of parts that can be longer than a short article, and still are around it.
+_EDGES = frozenset("aside footer menu nav navigation page-footer site-footer".split())
 _AROUND_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer form header login menu modal nav navbar navigation newsletter notice notices popup promo related search "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads ad-box ad-container ad-slot ad-wrapper advert advertisement adverts banner breadcrumb breadcrumbs consent "
+    "cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice footer form header login main-menu "
+    "main-navigation main-nav menu modal nav navbar nav-bar nav-menu navigation newsletter newsletter-signup notice "
+    "notices page-footer page-header popup post-navigation promo related related-articles related-posts search "
+    "search-form share share-buttons sharing sidebar side-bar signup site-footer site-header site-navigation social "
+    "social-links social-share sponsor sponsored subscribe toolbar widget widget-area".split()
 )
+_COMMENT_NAMES = frozenset(
+    "comment comments comment-body comment-content comment-form comment-list comment-respond comment-section "
+    "comment-thread comments-area comments-list comments-section commentlist disqus disqus_thread user-comments".split()
+)
+
+
+@dataclass(slots=True)
+class Container:
+    """An element that holds blocks; `around`, `edge` and `comments` tell what its tag or its names claim it to be."""
+
+    name: str
+    parent: int
+    around: bool
+    edge: bool
+    comments: bool
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Block:
-    """A run of text between block borders, with the path of containers around it."""
+    """A run of text between block borders, with the path of containers around it.
+
+    `inside` is the place of the innermost container, -1 for none; `prose` the number of characters outside links.
+    """
 
     text: str
     path: str
-    in_article: bool
-    around: bool
+    inside: int
+    prose: int
 
 
-def _is_around(name: str, attributes: str) -> bool:
-    if name in _AROUND:
-        return True
-    values = (next(filter(None, found), "") for found in _NAMED.findall(attributes)) if "=" in attributes else ()
-    return any(not _AROUND_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in values)
+def _names(attributes: str) -> set[str]:
+    """Whole class names, ids and roles in lower case, without the numbers that end them."""
+    if "=" not in attributes:
+        return set()
+    values = (next(filter(None, found), "") for found in _NAMED.findall(attributes))
+    return {re.sub(r"[-_]*[0-9]+$", "", name) for value in values for name in value.lower().split()}
 
 
-def blocks(html: str | None) -> list[Block]:
-    """A page's blocks in order, with white space collapsed and character references decoded.
+def parse(html: str | None) -> tuple[list[Container], list[Block]]:
+    """A page's containers and blocks in order, with white space collapsed and character references decoded.
 
     Unclosed and misplaced tags are tolerated; scripts, styles, comments and titles are no text.
     """
-    found, pieces, stack, at = [], [], [], 0
+    containers, found, pieces, stack, at = [], [], [], [], 0
+    in_link, linked = False, 0
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            names = [name for name, _ in stack]
-            found.append(
-                Block(text, ">".join(names), not _ARTICLES.isdisjoint(names), any(around for _, around in stack))
-            )
+            path = ">".join(containers[place].name for place in stack)
+            found.append(Block(text, path, stack[-1] if stack else -1, max(len(text) - linked, 0)))
+        linked = 0
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        pieces.append(piece)
+        if in_link:
+            linked += len(" ".join(piece.split()))
 
     html = html or ""
     for markup in _MARKUP.finditer(html):
-        pieces.append(html[at : markup.start()])
+        add(html[at : markup.start()])
         at = markup.end()
         name = (markup["name"] or "").lower()
         if name in _INLINE:
-            if name in ("br", "img"):
+            if name == "a":
+                in_link = not markup["close"]
+            elif name in ("br", "img"):
                 pieces.append(" ")
         elif name:
             end_block()
             if name not in _CONTAINERS:
                 continue
+            in_link = False
             if name == "body":
                 stack.clear()
             if not markup["close"]:
-                stack.append((name, _is_around(name, markup["rest"])))
-            elif any(name == opened for opened, _ in stack):
-                while stack.pop()[0] != name:
+                names = set() if name in _WHOLE_PAGE else _names(markup["rest"])
+                comments = not _COMMENT_NAMES.isdisjoint(names)
+                around = comments or name in _AROUND or not _AROUND_NAMES.isdisjoint(names)
+                edge = name in _EDGES or not _EDGES.isdisjoint(names)
+                containers.append(Container(name, stack[-1] if stack else -1, around, edge, comments))
+                stack.append(len(containers) - 1)
+            elif any(name == containers[place].name for place in stack):
+                while containers[stack.pop()].name != name:
                     pass
-    pieces.append(html[at:])
+    add(html[at:])
     end_block()
-    return found
+    return containers, found
+
+
+def _inherited(containers: list[Container], own: list[bool]) -> list[bool]:
+    """Which containers have a mark or lie in one that has it. The last entry stands for the page outside of all."""
+    marks = [*own, False]
+    for place, container in enumerate(containers):
+        marks[place] = marks[place] or marks[container.parent]
+    return marks
+
+
+def main_blocks(containers: list[Container], found: list[Block], *, trust_names: bool = True) -> list[Block]:
+    """Those of the blocks that lie in the page's article or, where none is marked, outside the parts around it.
+
+    A container that holds the article, or most of the text, is not around it, whatever its names say. Only menus,
+    footers, asides and reader comments stay apart at any length; if the page has nothing else, only tags tell them.
+    """
+    slots = [0] * (len(containers) + 1)
+    for block in found:
+        slots[block.inside] += block.prose
+    sizes = slots.copy()
+    for place in range(len(containers) - 1, -1, -1):
+        if containers[place].parent >= 0:
+            sizes[containers[place].parent] += sizes[place]
+    total = sum(slots)
+    comments = _inherited(containers, [trust_names and container.comments for container in containers])
+    own = [
+        comments[place]
+        or container.name in _EDGES
+        or (container.around and (2 * sizes[place] <= total or (trust_names and container.edge)))
+        for place, container in enumerate(containers)
+    ]
+    around = _inherited(containers, own)
+    in_article = _inherited(containers, [container.name in _ARTICLES for container in containers])
+    articles = [place for place, container in enumerate(containers) if container.name in _ARTICLES and not own[place]]
+    open_slots = [(size, inside) for size, apart, inside in zip(slots, around, in_article, strict=True) if not apart]
+    largest_slot = max((size for size, inside in open_slots if not inside), default=0)
+    hidden = max((place for place in articles if around[place]), key=sizes.__getitem__, default=-1)
+    if hidden >= 0 and not comments[hidden]:
+        if sizes[hidden] > max(largest_slot, sum(size for size, inside in open_slots if inside)):
+            while hidden >= 0:
+                own[hidden] = False
+                hidden = containers[hidden].parent
+            around = _inherited(containers, own)
+    has_article = any(in_article[block.inside] for block in found)
+    kept = [block for block in found if not around[block.inside] and (in_article[block.inside] or not has_article)]
+    return kept if kept or not trust_names else main_blocks(containers, found, trust_names=False)
 
 
 def _token(text: str) -> int:
-    hashes = word_hashes(fold(text, AS_WRITTEN))[0]
-    return int(window_hashes(hashes, len(hashes)).view(np.int64)[0]) if len(hashes) else 0
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
-def _tokens(page: list[Block]) -> Counter[tuple[int, bool]]:
-    """How often each tag path and each text occurs; texts in articles are content, never template."""
-    uses = Counter((_token(block.path.replace(">", " ")), False) for block in page)
-    uses.update((_token(f"{block.path} {block.text}"), True) for block in page if not block.in_article)
-    return uses
+def _text_token(block: Block) -> int:
+    return _token(f"{block.path} {block.text}")
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """For each `host` of pages (`id`, `host`, `html`), the tokens of its template's `texts`."""
-
-    def occurrences(ids: list, hosts: list, pages: list) -> Iterator[dict]:
-        rows = [
-            (page, host, token, is_text, count)
-            for page, host, html in zip(ids, hosts, pages, strict=True)
-            for (token, is_text), count in _tokens(blocks(html)).items()
-        ]
-        yield dict(zip(("page", "host", "token", "is_text", "uses"), zip(*rows, strict=True), strict=True)) if rows else {
-            name: [] for name in ("page", "host", "token", "is_text", "uses")
-        }
-
-    id_type = pages.schema["id"].dataType.simpleString()
+    """For each `host` of pages (`host`, `html`), the tokens of its template's `texts`."""
+
+    def occurrences(hosts: list, pages: list) -> Iterator[dict]:
+        rows = []
+        for host, html in zip(hosts, pages, strict=True):
+            containers, found = parse(html)
+            content = _token(html or "")
+            uses = Counter((_token(block.path), False) for block in found)
+            uses.update((_text_token(block), True) for block in found if _ARTICLES.isdisjoint(block.path.split(">")))
+            # The page itself is a token that every page has once.
+            rows += [(host, content, 0, False, 1)]
+            rows += [(host, content, token, is_text, count) for (token, is_text), count in uses.items()]
+        names = ("host", "content", "token", "is_text", "uses")
+        yield dict(zip(names, zip(*rows, strict=True) if rows else [[]] * len(names), strict=True))
+
     uses = map_columns(
-        pages.where("host is not null").select("id", "host", "html"),
+        pages.where("host is not null").select("host", "html"),
         occurrences,
-        f"page {id_type}, host string, token bigint, is_text boolean, uses int",
+        "host string, content bigint, token bigint, is_text boolean, uses int",
     )
-    # The vector of a token's uses over all pages, as one order-free hash.
-    vectors = uses.groupBy("host", "token", "is_text").agg(
-        F.bit_xor(F.xxhash64("page", "uses")).alias("vector"), F.count("*").alias("pages")
+    once = uses.groupBy("host", "content", "token", "is_text").agg(F.max("uses").alias("uses"))
+    # The vector of a token's uses over all contents, as one order-free hash.
+    vectors = once.groupBy("host", "token", "is_text").agg(
+        F.bit_xor(F.xxhash64("content", "uses")).alias("vector"), F.count("*").alias("pages")
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    classes = vectors.groupBy("host", "vector", "pages").agg(
+    frequent = vectors.where(F.col("pages") >= TEMPLATE_PAGES)
+    classes = frequent.groupBy("host", "vector", "pages").agg(
         F.count("*").alias("tokens"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts")
     )
+    large = F.when(F.col("tokens") > 1, F.struct("pages", "texts"))
     return (
-        classes.where(F.col("pages") >= TEMPLATE_PAGES)
-        .join(sizes, "host")
-        .where((F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages")) & (F.col("tokens") > 1))
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("texts")).alias("texts"))
+        classes.groupBy("host")
+        .agg(F.max("pages").alias("host_pages"), F.collect_list(large).alias("classes"))
+        .select(
+            "host",
+            F.expr(
+                f"flatten(transform(filter(classes, one -> one.pages >= {TEMPLATE_SHARE} * host_pages), one -> one.texts))"
+            ).alias("texts"),
+        )
     )
 
 
 def main_text(html: str | None, template: frozenset[int]) -> str:
-    """The page's main text, one block a line."""
-    page = blocks(html)
-    has_article = any(block.in_article for block in page)
-    kept = [
-        block.text
-        for block in page
-        if not block.around
-        and (block.in_article or not (has_article or _token(f"{block.path} {block.text}") in template))
-    ]
-    return "\n".join(kept)
+    """The page's main text, one block a line.
+
+    The template's texts are taken out first; what is left are the slots, among which tags and names choose.
+    """
+    containers, found = parse(html)
+    slots = main_blocks(containers, [block for block in found if _text_token(block) not in template] if template else found)
+    if template:
+        # A page with next to nothing of its own is one of many versions of a text, which is no template then.
+        whole = main_blocks(containers, found)
+        if sum(len(block.text) for block in slots) < OWN_SHARE * sum(len(block.text) for block in whole):
+            slots = whole
+    return "\n".join(block.text for block in slots)
 
 
 def extract_main_text(
