@@ -141,6 +141,15 @@ def test_containers_of_the_whole_page_are_not_around_its_text(page):
     assert main_text(page, frozenset()) == "The story"
 
 
+def test_comments_and_teasers_do_not_stand_for_the_article():
+    story = "<div class='entry-content'><p>The story goes on and on</p></div>"
+    comments = "<article class='comment-body'><p>Nice, and so much longer than the story!</article>"
+    assert main_text(f"<body>{story}{comments}", frozenset()) == "The story goes on and on"
+    teaser = "<article><a href='/next'>Read next</a></article>"
+    assert "The story goes on and on" in main_text(f"<body>{story}{teaser}", frozenset())
+    assert main_text(f"<body>{story}<aside><article>Next</article></aside>", frozenset()) == "The story goes on and on"
+
+
 def test_digest_of_nothing_is_that_of_the_empty_text(spark):
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()

@@ -192,7 +192,8 @@ def main_blocks(containers: list[Container], found: list[Block], *, trust_names:
                 own[hidden] = False
                 hidden = containers[hidden].parent
             around = _inherited(containers, own)
-    has_article = any(in_article[block.inside] for block in found)
+    # Teasers can be articles too: they do not stand for the page if a larger text lies outside of them.
+    has_article = any(sizes[place] >= largest_slot for place in articles if not around[place])
     kept = [block for block in found if not around[block.inside] and (in_article[block.inside] or not has_article)]
     return kept if kept or not trust_names else main_blocks(containers, found, trust_names=False)
 
