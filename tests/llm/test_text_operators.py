@@ -150,6 +150,19 @@ def test_comments_and_teasers_do_not_stand_for_the_article():
     assert main_text(f"<body>{story}<aside><article>Next</article></aside>", frozenset()) == "The story goes on and on"
 
 
+def texts_of_pages(spark, pages):
+    rows = [(key, "https://a.example/x", page) for key, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [row["text"] for row in sorted(found)]
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    copy = "<body><div>Join us today</div><div><p>The same story</p><p>It ends</p></div><div class='ad'>Buy {}</div>"
+    others = [f"<body><div>Join us today</div><div><p>Story {key}</p><p>End {key}</p></div>" for key in range(5)]
+    found = texts_of_pages(spark, [copy.format(key) for key in range(6)] + others)
+    assert found == ["The same story\nIt ends"] * 6 + [f"Story {key}\nEnd {key}" for key in range(5)]
+
+
 def test_digest_of_nothing_is_that_of_the_empty_text(spark):
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()

@@ -206,14 +206,22 @@ def _text_token(block: Block) -> int:
     return _token(f"{block.path} {block.text}")
 
 
+def _content(containers: list[Container], found: list[Block]) -> int:
+    """One name for what a page has to say: pages that differ only around it are copies."""
+    return _token("\n".join(block.text for block in main_blocks(containers, found) or found))
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
-    """For each `host` of pages (`host`, `html`), the tokens of its template's `texts`."""
+    """For each `host` of pages (`host`, `html`), the tokens of its template's `texts`.
+
+    Copies of a page count once, so only what different pages share is template.
+    """
 
     def occurrences(hosts: list, pages: list) -> Iterator[dict]:
         rows = []
         for host, html in zip(hosts, pages, strict=True):
             containers, found = parse(html)
-            content = _token(html or "")
+            content = _content(containers, found)
             uses = Counter((_token(block.path), False) for block in found)
             uses.update((_text_token(block), True) for block in found if _ARTICLES.isdisjoint(block.path.split(">")))
             # The page itself is a token that every page has once.
