@@ -163,6 +163,17 @@ def test_copies_of_an_article_are_no_template(spark):
     assert found == ["The same story\nIt ends"] * 6 + [f"Story {key}\nEnd {key}" for key in range(5)]
 
 
+def test_notices_inside_articles_are_template(spark):
+    page = "<body><article><p>Story {0} goes on</p><div class='x1'>Write to our desk</div><p>End {0}</p></article>"
+    assert texts_of_pages(spark, map(page.format, range(6))) == [f"Story {key} goes on\nEnd {key}" for key in range(6)]
+
+
+def test_versions_of_one_article_keep_its_text(spark):
+    story = "".join(f"<p>Paragraph {number} of the story</p>" for number in range(9))
+    found = texts_of_pages(spark, [f"<body><article>{story}<p>Seen {key}</p></article>" for key in range(6)])
+    assert all(text.startswith("Paragraph 0 of the story\n") and text.endswith(f"Seen {key}") for key, text in enumerate(found))
+
+
 def test_digest_of_nothing_is_that_of_the_empty_text(spark):
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()

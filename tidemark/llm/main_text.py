@@ -2,7 +2,7 @@
 
 Every tag path and every piece of text is a token. Over the different pages of one host, tokens that occur equally
 often on each page (the same occurrence vector) form an equivalence class. The texts of classes that at least half
-of the pages hold are the template, except in articles: the host prints them everywhere. What remains are the
+of the pages hold are the template, inside articles too: the host prints them everywhere. What remains are the
 slots that each page fills. The main text is what fills the article's slots, or, where a page marks no article, all
 slots outside menus, headers, footers and other parts around it.
 """
@@ -223,7 +223,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             containers, found = parse(html)
             content = _content(containers, found)
             uses = Counter((_token(block.path), False) for block in found)
-            uses.update((_text_token(block), True) for block in found if _ARTICLES.isdisjoint(block.path.split(">")))
+            uses.update((_text_token(block), True) for block in found)
             # The page itself is a token that every page has once.
             rows += [(host, content, 0, False, 1)]
             rows += [(host, content, token, is_text, count) for (token, is_text), count in uses.items()]
