@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import contamination
+from tidemark.llm.license_rules import NAMES, NOTICES, TEXTS
 from tidemark.llm.licenses import detect
 from tidemark.llm.main_text import extract_main_text, main_text
 from tidemark.llm.near_copies import near_copy_components
@@ -109,6 +111,41 @@ def test_licences_keep_base_phrases_and_the_strongest_rule():
     assert {one["label"] for one in detect("SPDX-License-Identifier: GPL-3.0-or-later")[1]} == {"gpl-3.0"}
 
 
+def spellings(pattern):
+    """Every text that a pattern without open repeats can match."""
+    found = [""]
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                parts = [chr(value)]
+            case "IN":
+                parts = [
+                    chr(code)
+                    for sort, what in value
+                    for code in (range(what[0], what[1] + 1) if str(sort) == "RANGE" else [what])
+                ]
+            case "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                parts = ["", *spellings(value[2])]
+            case "SUBPATTERN":
+                parts = spellings(value[3])
+            case "BRANCH":
+                parts = [text for branch in value[1] for text in spellings(branch)]
+            case other:
+                raise ValueError(other)
+        found = [text + part for text in found for part in parts]
+    return found
+
+
+def test_every_spelling_of_a_licence_holds_its_keyword():
+    assert "bsd-3" in {one["label"] for one in detect("Under the Modified BSD License")[1]}
+    lines = [line.split("|", 2) for table in (NAMES, TEXTS) for line in table.strip().splitlines()]
+    rules = [(keyword.strip(), pattern.strip()) for _, keyword, pattern in lines]
+    rules += [(keyword, opening) for keyword, opening, _ in NOTICES]
+    parsed = [(keyword, re._parser.parse(pattern)) for keyword, pattern in rules]
+    assert [(keyword, text) for keyword, tree in parsed for text in spellings(tree) if keyword not in text] == []
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><ul><li>Menu</ul></nav><div class='ad box'>Buy</div><article>"

@@ -38,7 +38,7 @@ bsd-2           | simplified  | simplified bsd licen[cs]e
 bsd-2           | freebsd     | freebsd licen[cs]e
 bsd-3           | bsd         | (3|three) clause bsd( licen[cs]e)?
 bsd-3           | bsd         | bsd 3 clause( licen[cs]e)?
-bsd-3           | revised     | (new|modified|revised) bsd licen[cs]e
+bsd-3           | bsd         | (new|modified|revised) bsd licen[cs]e
 bsd-3           | new bsd     | new bsd licen[cs]e
 bsd-4           | bsd         | (4|four) clause bsd( licen[cs]e)?
 bsd-4           | bsd         | (original|old) bsd licen[cs]e
