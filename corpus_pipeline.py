@@ -47,8 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and half as many words again from a weighted second pass; repeats are further rows."""
-    mixed = with_copies(docs, total_share=0.5, max_epochs=1.0, whole_epochs=1)
+    """Every document once, and up to half as many words again as repeats that bring the sources near their weights.
+
+    Sources above their share of the finished corpus stay whole and get no repeats, which are further rows.
+    """
+    mixed = with_copies(docs, total_share=1.5, max_epochs=2.0, whole_epochs=1)
     repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies"))).alias("repeat")
     return mixed.select("*", repeats).select(*docs.columns)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tidemark.llm.language import document_languages, predict_languages
+from corpus_pipeline import mix_sources
 from tidemark.llm.mixing import water_fill, with_copies
 from tidemark.llm.quality import document_quality, fit_quality, quality_score
 from tidemark.llm.sharding import shard_slots, with_shards
@@ -69,6 +70,19 @@ def test_water_fill_stops_sources_at_their_limit():
     assert np.allclose(water_fill(np.array([10.0]), np.array([1.0]), 99.0, 2.0), [20.0])
 
 
+def test_water_fill_keeps_large_sources_whole_and_repeats_the_others():
+    sizes, weights = np.array([700.0, 100.0, 200.0, 0.0]), np.array([1.0, 1.0, 1.0, 1.0])
+    assert np.allclose(water_fill(sizes, weights, 1200.0, 2.0, 1.0), [700, 200, 300, 0])
+    assert np.allclose(water_fill(sizes, weights, 1500.0, 2.0, 1.0), [700, 200, 400, 0])
+
+
+def test_only_sources_below_their_share_are_repeated(spark):
+    rows = [(key, "a" if key < 150 else "b" if key < 850 else "c", "one two") for key in range(1000)]
+    docs = spark.createDataFrame([*rows, (1000, "d", "")], "doc_id bigint, source string, text string")
+    found = mix_sources(spark, docs, "").groupBy("source").count().collect()
+    assert {row[0]: row[1] for row in found} == {"a": 300, "b": 700, "c": 300, "d": 1}
+
+
 def documents(spark, count):
     draw = random.Random(8)
     rows = [(key, draw.choice(["a", "b", "c", None]), "word " * draw.randint(0, 60), 1) for key in range(count)]

@@ -1,7 +1,8 @@
 """Mix sources to target weights, with no source repeated beyond a limit.
 
 Water-filling: every source's share of the wanted words follows its weight. Sources that this would take beyond
-their limit stop there, and the rest is shared anew by weight until it fits. A source's target then is a number
+their limit stop there, sources that must be taken whole and are larger than their share keep their size, and the
+rest is shared anew by weight until it fits. A source's target then is a number
 of passes over it: whole passes take every document, the last, partial one takes a seeded selection.
 """
 
@@ -20,20 +21,29 @@ _BIN_BITS = 12
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
-def water_fill(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
-    """Share `total` by weight so that none gets more than `most` times its size."""
-    limits, targets = sizes * most, np.zeros(len(sizes))
+def water_fill(sizes: np.ndarray, weights: np.ndarray, total: float, most: float, least: float = 0.0) -> np.ndarray:
+    """Share `total` by weight so that each gets at least `least` and at most `most` times its size.
+
+    With a `least`, none is filled beyond its weighted share of `total`, even if others cannot use up theirs.
+    """
+    limits, floors, targets = sizes * most, sizes * least, np.zeros(len(sizes))
     open_ = sizes > 0
-    left = min(total, float(limits.sum()))
+    left = max(min(total, float(limits.sum())), float(floors.sum()))
     while open_.any():
         shares = left * weights / weights[open_].sum()
-        full = open_ & (shares >= limits)
-        if not full.any():
+        full, short = open_ & (shares >= limits), open_ & (shares < floors)
+        if not (full.any() or short.any()):
             targets[open_] = shares[open_]
             break
-        targets[full] = limits[full]
-        left -= limits[full].sum()
-        open_ &= ~full
+        # The side that is further off keeps its bound in the end, too; the other one may still come right.
+        fixed, bounds = full, limits
+        if (floors - shares)[short].sum() > (shares - limits)[full].sum():
+            fixed, bounds = short, floors
+        targets[fixed] = bounds[fixed]
+        left -= bounds[fixed].sum()
+        open_ &= ~fixed
+    if least and sizes.any():
+        targets = np.minimum(targets, np.maximum(total * weights / weights[sizes > 0].sum(), floors))
     return targets
 
 
@@ -59,8 +69,9 @@ def with_copies(
     """All rows and columns of `documents`, with a struct `mix`: how often the mix takes each document, and why.
 
     Sources in code point order, null last, weigh `weights` in turn and share `total_share` of all words; none
-    gets more than `max_epochs` times its own. `whole_epochs` passes over everything come on top. `mix` holds
-    `copies`, `source_size` and `target` (both in words). Texts without words are taken like their neighbours.
+    gets more than `max_epochs` times its own, nor less than `whole_epochs` times: a source that is
+    larger than its share stays whole, and only the others are repeated. `mix` holds `copies`, `source_size` and
+    `target` (both in words). Texts without words are taken like their neighbours.
     Copies depend on ids, sizes and the seed alone, so reruns agree. Rows that share an id are taken alike.
     """
     source = F.col(source_column)
@@ -73,10 +84,11 @@ def with_copies(
     totals.sort(key=lambda row: (row["source"] is None, row["source"]))
     sizes = np.array([row["size"] for row in totals], np.float64)
     weighed = np.array([weights[place % len(weights)] for place in range(len(totals))], np.float64)
-    targets = water_fill(sizes, weighed, total_share * sizes.sum(), max_epochs)
+    targets = water_fill(sizes, weighed, total_share * sizes.sum(), max_epochs, whole_epochs)
     passes = np.floor(np.divide(targets, sizes, out=np.zeros(len(sizes)), where=sizes > 0) + 1e-12)
+    passes = np.maximum(passes, whole_epochs)
     plan = [
-        (row["source"], row["size"], float(target + whole_epochs * row["size"]), int(whole + whole_epochs), float(rest))
+        (row["source"], row["size"], float(target), int(whole), float(rest))
         for row, target, whole, rest in zip(
             totals, targets, passes, np.maximum(targets - passes * sizes, 0), strict=True
         )
