@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.decontaminate import contamination
+from tidemark.llm.decontaminate import contaminated_spans, unnamed_text
 from tidemark.llm.mixing import with_copies
 from tidemark.llm.near_copies import near_copy_components
 from tidemark.llm.quality import fit_quality, quality_score
@@ -21,11 +21,9 @@ from tidemark.workspace import fresh_path
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    dropped = settle(dropped.select("doc_id"))
-    if dropped.count() <= BROADCAST_IDS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti")
+def _settled(dropped: DataFrame) -> DataFrame:
+    dropped = settle(dropped)
+    return F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +35,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the smallest id. Rows that share an id stay together."""
-    return _without(docs, near_copy_components(docs).where("component_id <> doc_id"))
+    dropped = near_copy_components(docs).where("component_id <> doc_id").select("doc_id")
+    return docs.join(_settled(dropped), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, also those without an id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, contamination(docs, benchmark).where("n_hit > 0"))
+    _, spans = contaminated_spans(docs, benchmark)
+    hits = spans.select(F.col("doc_id").alias("hit_id"), F.col("unnamed_text").alias("hit_text"))
+    dropped = _settled(hits.distinct())
+    same_text = unnamed_text("doc_id", "text").eqNullSafe(F.col("hit_text"))
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("hit_id")) & same_text, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_contaminated
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.license_rules import NAMES, NOTICES, TEXTS
 from tidemark.llm.licenses import detect
@@ -96,6 +97,21 @@ def test_contamination_equals_brute_force(spark, texts):
     assert clean.where("n_hit > 0").count() == 0
 
 
+def test_documents_without_an_id_are_checked_each_on_its_own(spark, scratch):
+    passage = " ".join(f"p{number}" for number in range(12))
+    rows = [(None, f"so {passage}"), (None, "clean text"), (None, None), (1, passage), (2, "clean text")]
+    spark.createDataFrame([("a", passage)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = contamination(frame(spark, rows), spark.read.parquet(f"{scratch}/benchmark.parquet")).collect()
+    key = str
+    assert sorted(((row["doc_id"], row["n_words"], row["n_hit"]) for row in found), key=key) == sorted(
+        [(None, 13, 12), (None, 2, 0), (None, 0, 0), (1, 12, 12), (2, 2, 0)], key=key
+    )
+    kept = drop_contaminated(spark, frame(spark, rows), scratch).collect()
+    assert sorted(((row["doc_id"], row["text"]) for row in kept), key=key) == sorted(
+        [(None, "clean text"), (None, None), (2, "clean text")], key=key
+    )
+
+
 @pytest.mark.parametrize("operator", [near_copy_components, without_repeated_passages])
 def test_empty_table_gives_empty_result(spark, operator):
     assert operator(frame(spark, [])).count() == 0

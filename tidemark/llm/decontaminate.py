@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.membership import broadcast_slots, may_hold
@@ -53,6 +53,11 @@ def _fingerprint_rows(hashes: np.ndarray, length: int, outside: int, slots: np.n
     return [{"hash": value, "place": place, "length": length, "windows": windows} for value, place, windows in rows]
 
 
+def unnamed_text(id_column: str, text_column: str) -> Column:
+    """What tells rows without an id apart: what is found in a row depends on its text alone."""
+    return F.when(F.col(id_column).isNull(), F.xxhash64(text_column))
+
+
 def contaminated_spans(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -67,8 +72,10 @@ def contaminated_spans(
 
     Words are runs of letters, digits and characters beyond ASCII; case of A-Z does not count. A window is
     `window_words` consecutive words of an item, or the whole of a shorter item. Texts that are null or have no
-    word hold no window. Rows that share an id count as one document. The first result has the id and `n_words`,
-    one row per input row; the second the id, the item, `first_word` and `past_word` of each window found.
+    word hold no window. Rows that share an id count as one document; rows without an id are told apart by
+    `unnamed_text`, a hash of their text that is null for all others. The first result has the id, `unnamed_text` and
+    `n_words`, one row per input row; the second the id, `unnamed_text`, the item, `first_word` and `past_word` of
+    each window found.
     """
 
     def item_fingerprints(items: list, texts: list) -> Iterator[dict]:
@@ -92,23 +99,23 @@ def contaminated_spans(
     lengths = sorted(row[0] for row in items.select("length").distinct().collect())
     slots = broadcast_slots(items, F.col("hash"))
 
-    def document_fingerprints(ids: list, texts: list) -> Iterator[dict]:
+    def document_fingerprints(ids: list, unnamed: list, texts: list) -> Iterator[dict]:
         counts, found = [], []
         for text in texts:
             hashes = word_hashes(fold(text, LETTERS_DIGITS))[0]
             counts.append(len(hashes))
             found.append([row for length in lengths for row in _fingerprint_rows(hashes, length, 0, slots.value)])
-        yield {"id": ids, "n_words": counts, "found": found}
+        yield {"id": ids, "unnamed_text": unnamed, "n_words": counts, "found": found}
 
     id_type = documents.schema[id_column].dataType.simpleString()
     scanned = settle(
         map_columns(
-            documents.select(id_column, text_column),
+            documents.select(id_column, unnamed_text(id_column, text_column).alias("unnamed_text"), text_column),
             document_fingerprints,
-            f"id {id_type}, n_words bigint, found {_FINGERPRINT}",
+            f"id {id_type}, unnamed_text bigint, n_words bigint, found {_FINGERPRINT}",
         )
     )
-    candidates = scanned.select("id", F.inline("found"))
+    candidates = scanned.select("id", "unnamed_text", F.inline("found"))
     shared_windows = F.expr(
         "transform(filter(sequence(0, size(d.windows) - 1), step -> d.windows[step] = i.windows[step]),"
         " step -> d.place - step)"
@@ -116,15 +123,16 @@ def contaminated_spans(
     spans = (
         candidates.alias("d")
         .join(items.alias("i"), ["hash", "length"])
-        .select("d.id", "i.item", "length", F.explode(shared_windows).alias("first_word"))
+        .select("d.id", "d.unnamed_text", "i.item", "length", F.explode(shared_windows).alias("first_word"))
         .select(
             F.col("id").alias(id_column),
+            "unnamed_text",
             F.col("item").alias(item_column),
             "first_word",
             (F.col("first_word") + F.col("length")).alias("past_word"),
         )
     )
-    return scanned.select(F.col("id").alias(id_column), "n_words"), spans
+    return scanned.select(F.col("id").alias(id_column), "unnamed_text", "n_words"), spans
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -141,14 +149,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> Data
     )
     long_span = F.struct(F.col("first_word").cast("long"), F.col("past_word").cast("long"))
     hits = (
-        spans.groupBy(id_column)
+        spans.groupBy(F.col(id_column).alias("hit_id"), F.col("unnamed_text").alias("hit_text"))
         .agg(
             F.collect_set(long_span.cast("struct<first_word: bigint, past_word: bigint>")).alias("spans"),
             F.array_sort(F.collect_set(F.col(item_column).cast("string"))).alias("items"),
         )
-        .select(id_column, merged.alias("n_hit"), "items")
+        .select("hit_id", "hit_text", merged.alias("n_hit"), "items")
     )
-    return counts.join(hits, id_column, "left").select(
+    same = F.col(id_column).eqNullSafe(F.col("hit_id")) & F.col("unnamed_text").eqNullSafe(F.col("hit_text"))
+    return counts.join(hits, same, "left").select(
         id_column,
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
