@@ -29,6 +29,8 @@ AS_WRITTEN = _fold_table(WHITE_SPACE, lower=False)
 LOWER_CASE = _fold_table(WHITE_SPACE, lower=True)
 #: Runs of letters, digits and all characters beyond ASCII, with A-Z in lower case.
 LETTERS_DIGITS = _fold_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
+#: The whole text, with A-Z in lower case.
+ONLY_LOWERED = _fold_table(b"", lower=True)
 
 _random = np.random.default_rng(20_240_229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
