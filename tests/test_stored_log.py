@@ -1,9 +1,12 @@
 """Jobs on a stored log, run again and after a stop. All messages are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 
 from tests.conftest import tables
 from tests.test_reruns import event, loaded, write_log
+from tidemark.operators.selection import keep_outer_bounds
 from tidemark.plans import specs, stored_log
 from tidemark.plans.pipeline import peak_report
 from tidemark.plans.storage import overwrite_report_days
@@ -18,10 +21,21 @@ def bag(frame):
     return sorted(map(repr, frame.collect()))
 
 
-def test_only_allowed_load_days_are_read(spark):
-    plan = stored_log.report_partitioned_log(spark, tables("sf0.001"))._jdf.queryExecution().toString()
-    filters = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
-    assert any("2026-10-05" in line and "2026-10-23" in line for line in filters)
+def test_only_allowed_load_days_are_read(spark, scratch):
+    everyone = spark.createDataFrame([], "id string")
+    found = stored_log.report_partitioned_log(
+        spark, tables("sf0.001"), [("2026-10-01", "2026-10-02"), ("2026-11-20", "2026-11-21")], log_path=scratch + "/log"
+    )
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters: [")]
+    assert any(all(day in line for day in ("2026-10-01", "2026-10-05", "2026-11-20", "2026-11-24")) for line in filters)
+    ranges = ReportSpec.build(DATERANGE, [3], [("2026-10-01", "2026-10-02"), ("2026-11-20", "2026-11-21")]).ranges
+    read = keep_outer_bounds(stored_log.read_stored_log(spark, scratch + "/log"), ranges)
+    days = {row[0] for row in read.select("data_load_date").distinct().collect()}
+    assert days and all(day <= dt.date(2026, 10, 5) or day >= dt.date(2026, 11, 20) for day in days)
+    assert peak_report(read, ranges, [3], everyone).count() == peak_report(
+        stored_log.read_stored_log(spark, scratch + "/log"), ranges, [3], everyone
+    ).count()
 
 
 def test_storing_again_replaces_the_log(spark, scratch):
@@ -51,7 +65,7 @@ def test_deletion_completes_after_a_stop(spark, scratch, monkeypatch):
 
     delete([])
     delete([("ac1",), ("AC1 ",)])
-    assert bag(stored_log.read_partitioned_log(spark, log)) == before
+    assert bag(stored_log.read_stored_log(spark, log)) == before
 
     with monkeypatch.context() as patched:
         patched.setattr(stored_log, "_replace_load_days", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
@@ -59,7 +73,7 @@ def test_deletion_completes_after_a_stop(spark, scratch, monkeypatch):
             delete([("AC1",), ("AC1",)])
     for _ in range(2):
         found = delete([("AC1",)])
-        left = stored_log.read_partitioned_log(spark, log)
+        left = stored_log.read_stored_log(spark, log)
         assert [row["message_sid"] for row in left.collect()] == ["SM7"]
         assert bag(found) == bag(peak_report(left, SPEC.ranges, SPEC.widths))
 

@@ -11,8 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import tables
-from tidemark.schema import REPORT_SCHEMA
-from tidemark.sinks.merge import read_days
+from tidemark.plans.storage import read_report_table
 from tidemark.streaming import ingest, reports
 
 SF = "odd"
@@ -59,7 +58,7 @@ def test_daily_peak_stream_counts_late_rows(spark, scratch):
     files = list(reversed(_split(spark, ["date_created"])))
     table, ckpt = scratch + "/peaks", scratch + "/ckpt"
     _two_phase(spark, files, lambda s: reports.maintain_daily_peaks(reports.selected_stream(s), table, ckpt))
-    assert_same(read_days(spark, table, REPORT_SCHEMA), reports.STREAM_DAILY_PEAK_SQL, tables(SF))
+    assert_same(read_report_table(spark, table), reports.STREAM_DAILY_PEAK_SQL, tables(SF))
 
 
 def test_peak_with_grace_stream(spark, scratch):
@@ -70,7 +69,7 @@ def test_peak_with_grace_stream(spark, scratch):
         files,
         lambda s: reports.maintain_daily_peaks(reports.within_grace(reports.selected_stream(s)), table, ckpt),
     )
-    assert_same(read_days(spark, table, REPORT_SCHEMA), reports.STREAM_PEAK_WITH_GRACE_SQL, tables(SF))
+    assert_same(read_report_table(spark, table), reports.STREAM_PEAK_WITH_GRACE_SQL, tables(SF))
 
 
 def test_an_event_far_ahead_hides_no_later_rows(spark, scratch):
@@ -92,7 +91,7 @@ def test_an_event_far_ahead_hides_no_later_rows(spark, scratch):
         source,
         lambda s: reports.maintain_daily_peaks(reports.within_grace(reports.selected_stream(s)), table, ckpt),
     )
-    got = {r[0] for r in read_days(spark, table, REPORT_SCHEMA).select("date").distinct().collect()}
+    got = {r[0] for r in read_report_table(spark, table).select("date").distinct().collect()}
     assert set(days) < got and len(got) == 5
 
 
@@ -109,11 +108,11 @@ def test_a_batch_stopped_before_its_report_is_completed_once(spark, scratch, mon
         raise OSError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(reports, "replace_days", stop)
+        patched.setattr(reports, "overwrite_report_days", stop)
         with pytest.raises(StreamingQueryException):
             run()
     run()
-    assert_same(read_days(spark, table, REPORT_SCHEMA), reports.STREAM_DAILY_PEAK_SQL, tables(SF))
+    assert_same(read_report_table(spark, table), reports.STREAM_DAILY_PEAK_SQL, tables(SF))
 
 
 def test_ingest_dedupe_stream_writes_each_id_once(spark, scratch):
@@ -124,6 +123,46 @@ def test_ingest_dedupe_stream_writes_each_id_once(spark, scratch):
     assert_same(got, ingest.STREAM_INGEST_DEDUPE_SQL, tables(SF))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (reports.stream_bucket_totals, reports.STREAM_BUCKET_TOTALS_SQL),
+        (reports.stream_daily_peak, reports.STREAM_DAILY_PEAK_SQL),
+        (reports.stream_peak_with_grace, reports.STREAM_PEAK_WITH_GRACE_SQL),
+        (ingest.stream_ingest_dedupe, ingest.STREAM_INGEST_DEDUPE_SQL),
+    ],
+)
+def test_a_second_run_takes_in_new_files_only(spark, scratch, job, sql):
+    files = _split(spark, ["data_load_date"], parts=3)
+    os.makedirs(scratch + "/message_log.parquet")
+    for upto in (1, 3, 3):
+        _feed(files, scratch + "/message_log.parquet", 0 if upto == 1 else 1, upto)
+        found = job(spark, scratch, scratch + "/table")
+    assert_same(found, sql, tables(SF))
+
+
+def test_ingest_recovers_from_a_stop_between_writing_and_committing(spark, scratch, monkeypatch):
+    files = _split(spark, ["data_load_date"], parts=2)
+    incoming = tempfile.mkdtemp(prefix="tidemark-in-")
+    _feed(files, incoming, 0, len(files))
+
+    def run():
+        stream = reports.message_stream(spark, incoming, max_files_per_trigger=1)
+        ingest.ingest_deduplicated(stream, scratch + "/out", scratch + "/ckpt")
+
+    def stop_after(*batch):
+        add_batch(*batch)
+        raise OSError("stopped")
+
+    add_batch = ingest.add_batch
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "add_batch", stop_after)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    assert_same(ingest.read_deduplicated(spark, scratch + "/out"), ingest.STREAM_INGEST_DEDUPE_SQL, tables(SF))
+
+
 def test_entry_functions_run(spark):
     assert reports.stream_bucket_totals(spark, tables("sf0.001")).count() > 0
     assert ingest.stream_ingest_dedupe(spark, tables("sf0.001")).count() > 0

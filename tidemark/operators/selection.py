@@ -114,23 +114,26 @@ def range_predicate(r: DayRange, ts: str = "date_created", load: str = "data_loa
     return on_days(ts, r.first_day, r.last_day) & loads
 
 
-def outer_bounds(ranges: Sequence[DayRange]) -> DayRange | None:
-    """Smallest single range holding every non-inverted range; None if there is none."""
-    live = [r for r in ranges if not r.is_empty]
-    if not live:
-        return None
-    return DayRange(
-        min(r.first_day for r in live),
-        max(r.last_day for r in live),
-        max(r.last_load_day for r in live),
-    )
+def load_windows(ranges: Sequence[DayRange]) -> list[tuple[dt.date, dt.date]]:
+    """First and last days of the fewest separate windows that hold every load day some range allows."""
+    windows: list[tuple[dt.date, dt.date]] = []
+    for first, last in sorted((r.first_day, r.last_load_day) for r in ranges if not r.is_empty):
+        if windows and first <= windows[-1][1] + dt.timedelta(days=1):
+            windows[-1] = (windows[-1][0], max(last, windows[-1][1]))
+        else:
+            windows.append((first, last))
+    return windows
 
 
 def keep_outer_bounds(
     df: DataFrame, ranges: Sequence[DayRange], ts: str = "date_created", load: str = "data_load_date"
 ) -> DataFrame:
-    outer = outer_bounds(ranges)
-    return df.where(F.lit(False)) if outer is None else df.where(range_predicate(outer, ts, load))
+    """Rows between the first and last event day of all ranges, loaded on a day that at least one range allows."""
+    live = [r for r in ranges if not r.is_empty]
+    if not live:
+        return df.where(F.lit(False))
+    loaded = [f"`{load}` BETWEEN DATE '{first}' AND DATE '{last}'" for first, last in load_windows(live)]
+    return df.where(on_days(ts, min(r.first_day for r in live), max(r.last_day for r in live))).where(" OR ".join(loaded))
 
 
 def tag_ranges(
@@ -148,14 +151,8 @@ def tag_ranges(
     an inverted range gets none.
     """
     live = [(i + 1, r) for i, r in enumerate(ranges) if not r.is_empty]
-    outer = outer_bounds(ranges)
-    if outer is None:
-        return df.where(F.lit(False)).withColumn(out_col, F.lit(None).cast("int"))
-    df = df.where(range_predicate(outer, ts, load))
-    if len(live) == 1:
-        i, r = live[0]
-        if r != outer:
-            df = df.where(range_predicate(r, ts, load))
-        return df.withColumn(out_col, F.lit(i).cast("int"))
+    df = keep_outer_bounds(df, ranges, ts, load)
+    if len(live) <= 1:
+        return df.withColumn(out_col, F.lit(live[0][0] if live else None).cast("int"))
     tags = F.array(*[F.when(range_predicate(r, ts, load), F.lit(i).cast("int")) for i, r in live])
     return df.withColumn(out_col, F.explode(F.array_compact(tags)))

@@ -1,10 +1,9 @@
 """Report and log storage jobs: sinks, ingest, backfill, upsert, restartable and
 incremental runs.
 
-Without a transactional table format, every replace follows one rule: new data
-is written completely to a fresh or hidden location first and only then put in
-place (a catalog swap, a folder rename, or Spark's partition-overwrite commit),
-so a failed run leaves the previous table as it was.
+Every replace follows one rule: new data is written completely to a fresh or
+hidden location first and only then put in place (a catalog swap, one rename, or
+Spark's partition-overwrite commit for ingested logs).
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ from tidemark.plans.reports import (
 )
 from tidemark.schema import MESSAGE_LOG_SCHEMA, REPORT_COLUMNS, REPORT_KEYS, REPORT_SCHEMA
 from tidemark.sinks import files
+from tidemark.sinks.day_store import change, latest
 from tidemark.sinks.writers import as_text, replace_table
 from tidemark.sources.tables import read_message_log, table_path
 from tidemark.spec import DATERANGE, TRAILING, DayRange, ReportSpec, date_range
@@ -106,40 +106,25 @@ def ingest_message_log(
 
 # ---------------------------------------------------------------- day-partitioned report tables
 
-REPORT_TABLE_SCHEMA = T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "date"] + [T.StructField("date", T.DateType())])
+REPORT = "report"
 
 
 def read_report_table(spark: SparkSession, path: str) -> DataFrame:
-    """A report folder partitioned by ``date``, with the report's column order."""
-    if not files.exists(spark, path):
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.read.schema(REPORT_TABLE_SCHEMA).parquet(path).select(*REPORT_COLUMNS)
+    """The stored report at ``path``, in the report's column order; empty if there is none yet."""
+    return latest(spark, path).read(REPORT, REPORT_SCHEMA, "date")
 
 
 def overwrite_report_days(
-    spark: SparkSession, report: DataFrame, path: str, covered: Iterable[dt.date] = ()
+    spark: SparkSession, report: DataFrame, path: str, covered: Iterable[dt.date] = (), marks: Iterable[str] = ()
 ) -> None:
-    """Replace whole ``date`` partitions of a report folder with ``report``'s rows.
+    """Replace whole days of a stored report with ``report``'s rows, which may be derived from the stored ones.
 
-    ``covered`` days without rows in ``report`` end up empty; other absent days are untouched.  The rows are staged first, so
-    the overwrite never reads the folder it writes; partitions are swapped at
-    the job's commit.
+    ``covered`` days without rows in ``report`` end up empty; other absent days are untouched.  All days and
+    ``marks`` appear together.
     """
-    staged = fresh_path(spark, "staged_report_days")
-    report.select(*REPORT_COLUMNS).write.parquet(staged)
-    (
-        spark.read.schema(REPORT_SCHEMA).parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(path)
-    )
-    if covered := set(covered):
-        filled = {row[0] for row in spark.read.schema(REPORT_SCHEMA).parquet(staged).select("date").distinct().collect()}
-        stored = {dt.date.fromisoformat(name[5:]) for name in files.list_names(spark, path) if name.startswith("date=2")}
-        nothing = spark.createDataFrame([], T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "date"]))
-        for day in sorted((covered - filled) & stored):
-            nothing.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    with change(spark, path) as pending:
+        pending.replace(REPORT, report.select(*REPORT_COLUMNS), "date", covered)
+        pending.marks.update(marks)
 
 
 def _same_key(a: DataFrame, b: DataFrame):
@@ -249,7 +234,7 @@ def incremental_report(
 ) -> DataFrame:
     """Bring a date-range report folder up to date with newly loaded days.
 
-    Load days not yet in the ``_load_days`` ledger (and not after
+    Load days not yet among the report's marks (and not after
     ``up_to_load_day``) are processed together: the event days they touch are
     recomputed from all rows loaded so far and their partitions replaced;
     every other day keeps its rows.  The result always equals a full
@@ -257,8 +242,7 @@ def incremental_report(
     """
     r = date_range(first_day, last_day)
     messages, allowlist = load_inputs(spark, tables_dir, allowlist_path)
-    ledger = f"{output}/_load_days"
-    done = {dt.date.fromisoformat(n) for n in files.list_names(spark, ledger)}
+    done = {dt.date.fromisoformat(mark) for mark in latest(spark, output).marks}
     cap = min(r.last_load_day, up_to_load_day) if up_to_load_day else r.last_load_day
     window = DayRange(r.first_day, r.last_day, cap)
     rows = keep_countries(keep_range(messages, window))
@@ -276,9 +260,7 @@ def incremental_report(
         processed_through = max(done.union(pending))
         selected = DayRange(r.first_day, r.last_day, min(cap, processed_through))
         report = peak_report(messages.where(F.col("date_created").cast("date").isin(days)), [selected], widths, allowlist)
-        overwrite_report_days(spark, report, output, covered=days)
-        for d in pending:
-            files.touch(spark, f"{ledger}/{d.isoformat()}")
+        overwrite_report_days(spark, report, output, covered=days, marks=[d.isoformat() for d in pending])
     return read_report_table(spark, output)
 
 

@@ -11,22 +11,27 @@ from tidemark.functions.timeparts import event_day
 from tidemark.operators.selection import flag_listed_accounts, keep_event_days
 from tidemark.plans.pipeline import peak_report
 from tidemark.plans.reports import DEFAULT_DATE_RANGES, DEFAULT_WIDTHS, PEAK_REPORT_DATE_RANGE_SQL, load_inputs
-from tidemark.plans.storage import overwrite_report_days, read_partitioned_log, read_report_table
-from tidemark.schema import MESSAGE_COLUMNS
+from tidemark.plans.storage import overwrite_report_days, read_report_table
+from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
+from tidemark.sinks.day_store import change, latest
 from tidemark.spec import DATERANGE, ReportSpec
 from tidemark.workspace import fresh_path
 
 LOAD_DAY = "data_load_date"
 
 
+def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
+    return latest(spark, path).read("log", MESSAGE_LOG_SCHEMA, LOAD_DAY)
+
+
 def store_log(messages: DataFrame, path: str) -> DataFrame:
     """Replace the stored log at ``path`` with all rows of ``messages``, one folder per load day.
 
     Rows without a load day get a folder of their own. Large days are split over several files.
     """
-    by_day = messages.hint("rebalance", LOAD_DAY).write.mode("overwrite").partitionBy(LOAD_DAY)
-    by_day.option("partitionOverwriteMode", "static").parquet(path)
-    return read_partitioned_log(messages.sparkSession, path)
+    with change(messages.sparkSession, path) as pending:
+        pending.replace("log", messages, LOAD_DAY, covered=pending.days("log"))
+    return read_stored_log(messages.sparkSession, path)
 
 
 REPORT_PARTITIONED_LOG_SQL = PEAK_REPORT_DATE_RANGE_SQL
@@ -61,7 +66,7 @@ def delete_accounts(
     for every day still to be corrected, and running it again completes the work. Returns the report.
     """
     covered = ReportSpec.build(DATERANGE, widths, [days]).ranges[0]
-    flagged = flag_listed_accounts(read_partitioned_log(spark, log_path), ids, out_col="_deleted")
+    flagged = flag_listed_accounts(read_stored_log(spark, log_path), ids, out_col="_deleted")
     deleted, kept = flagged.where("_deleted"), flagged.where("not _deleted").select(*MESSAGE_COLUMNS)
 
     lost = keep_event_days(deleted, covered.first_day, covered.last_day).select(event_day().alias("day")).distinct()
@@ -79,13 +84,5 @@ def delete_accounts(
 
 def _replace_load_days(rows: DataFrame, load_days: list, path: str) -> None:
     """Put ``rows`` in place of all rows of ``load_days``; days without rows end up empty."""
-    spark = rows.sparkSession
-    staged_path = fresh_path(spark, "staged_load_days")
-    rows.write.parquet(staged_path)
-    staged = spark.read.schema(rows.schema).parquet(staged_path)
-    by_day = staged.hint("rebalance", LOAD_DAY).write.mode("overwrite").partitionBy(LOAD_DAY)
-    by_day.option("partitionOverwriteMode", "dynamic").parquet(path)
-    filled = {row[LOAD_DAY] for row in staged.select(LOAD_DAY).distinct().collect()}
-    for day in set(load_days) - filled:
-        folder = day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__"
-        staged.where(F.lit(False)).drop(LOAD_DAY).write.mode("overwrite").parquet(f"{path}/{LOAD_DAY}={folder}")
+    with change(rows.sparkSession, path) as pending:
+        pending.replace("log", rows, LOAD_DAY, covered=load_days)

@@ -1,28 +1,29 @@
-"""Tables that a stream keeps up to date, batch by batch.
+"""Tables that a stream adds to, batch by batch.
 
 Each micro-batch adds its own rows under ``batch_id=<n>``: they are staged and
 renamed into place, so a batch replayed after a restart finds its folder and
-adds nothing twice.  Results are derived from those rows for whole days, so
-writing a day again always gives the day in full.
+adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sinks import files
 from tidemark.workspace import fresh_name
 
-DAY = "date"
-
 
 def add_batch(rows: DataFrame, folder: str, batch_id: int) -> str:
-    """Write a micro-batch's rows once, however often the batch is run; returns their path."""
+    """Write a micro-batch's rows once, however often the batch is run; returns their path.
+
+    The rows of a batch that is already there are still computed: a stream with state must see each batch consumed.
+    """
     spark = rows.sparkSession
     final = f"{folder}/batch_id={batch_id}"
-    if not files.exists(spark, final):
+    if files.exists(spark, final):
+        rows.write.format("noop").mode("overwrite").save()
+    else:
         staging = f"{folder}/_staging/{batch_id}-{fresh_name('b')}"
         rows.write.parquet(staging)
         files.rename(spark, staging, final)
@@ -34,17 +35,3 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     if not files.list_names(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
-
-
-def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a day-partitioned folder, in ``schema`` order."""
-    if not files.list_names(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = T.StructType([f for f in schema.fields if f.name != DAY] + [schema[DAY]])
-    return spark.read.schema(stored).parquet(path).select(*schema.names)
-
-
-def replace_days(rows: DataFrame, path: str) -> None:
-    """Replace each day that ``rows`` holds; they must not be read from ``path`` itself."""
-    by_day = rows.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY)
-    by_day.option("partitionOverwriteMode", "dynamic").parquet(path)

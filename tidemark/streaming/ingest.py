@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
 from tidemark.sinks.merge import add_batch, read_batches
-from tidemark.streaming.reports import log_stream
+from tidemark.streaming.reports import checkpoint_of, log_stream
 from tidemark.workspace import fresh_path
 
 _REST = [c for c in MESSAGE_COLUMNS if c != "message_sid"]
@@ -63,7 +63,7 @@ def stream_ingest_dedupe(spark: SparkSession, tables_dir: str, output: str | Non
     """The stored log streamed through the deduplicating ingest; returns the written table."""
     output = output or fresh_path(spark, "deduplicated_log")
     stream = log_stream(spark, tables_dir)
-    ingest_deduplicated(stream, output, fresh_path(spark, "deduplicated_log_ckpt"))
+    ingest_deduplicated(stream, output, checkpoint_of(output))
     return read_deduplicated(spark, output)
 
 

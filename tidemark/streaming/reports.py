@@ -21,8 +21,9 @@ from tidemark.operators.selection import keep_countries
 from tidemark.operators.subtotals import subtotal_levels
 from tidemark.plans.pipeline import labelled_buckets
 from tidemark.plans.reports import DEFAULT_WIDTHS
-from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, REPORT_SCHEMA, TOTAL_COLUMNS
-from tidemark.sinks.merge import add_batch, read_batches, read_days, replace_days
+from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, TOTAL_COLUMNS
+from tidemark.plans.storage import overwrite_report_days, read_report_table
+from tidemark.sinks.merge import add_batch, read_batches
 from tidemark.spec import DEFAULT_GRACE_DAYS
 from tidemark.workspace import fresh_path
 
@@ -64,6 +65,11 @@ def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int
     return message_stream(spark, tables_dir, "message_log.parquet", max_files_per_trigger)
 
 
+def checkpoint_of(table: str) -> str:
+    """Where the stream behind a table keeps its place, so that the next run on the table goes on from there."""
+    return f"{table.rstrip('/')}_checkpoint"
+
+
 def _run(query_writer, checkpoint: str, until_done: bool = True):
     q = query_writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if until_done else q
@@ -109,7 +115,7 @@ def stream_bucket_totals(spark: SparkSession, tables_dir: str, table: str | None
     """One-minute bucket totals of the whole log, maintained by a stream."""
     table = table or fresh_path(spark, "stream_bucket_totals")
     stream = selected_stream(log_stream(spark, tables_dir))
-    maintain_bucket_totals(stream, table, fresh_path(spark, "stream_bucket_totals_ckpt"))
+    maintain_bucket_totals(stream, table, checkpoint_of(table))
     return read_bucket_totals(spark, table)
 
 
@@ -139,7 +145,7 @@ def maintain_daily_peaks(
         days = [day for (day,) in added.select("date").distinct().collect()]
         if days:
             levels = subtotal_levels(read_bucket_totals(spark, totals, days), bucket)
-            replace_days(daily_peaks(levels, REPORT_KEYS).select(*REPORT_SCHEMA.names), table)
+            overwrite_report_days(spark, daily_peaks(levels, REPORT_KEYS), table)
 
     return _run(rows.writeStream.foreachBatch(refresh), checkpoint, until_done)
 
@@ -148,8 +154,8 @@ def stream_daily_peak(spark: SparkSession, tables_dir: str, table: str | None =
     """The all-subtotal daily peak report of the whole log, maintained by a stream."""
     table = table or fresh_path(spark, "stream_daily_peak")
     stream = selected_stream(log_stream(spark, tables_dir))
-    maintain_daily_peaks(stream, table, fresh_path(spark, "stream_daily_peak_ckpt"))
-    return read_days(spark, table, REPORT_SCHEMA)
+    maintain_daily_peaks(stream, table, checkpoint_of(table))
+    return read_report_table(spark, table)
 
 
 # ---------------------------------------------------------------- peaks with a load deadline
@@ -168,8 +174,8 @@ def stream_peak_with_grace(spark: SparkSession, tables_dir: str, table: str | No
     """Streaming daily peaks where a message counts only if loaded within three days."""
     table = table or fresh_path(spark, "stream_peak_with_grace")
     stream = within_grace(selected_stream(log_stream(spark, tables_dir)))
-    maintain_daily_peaks(stream, table, fresh_path(spark, "stream_peak_with_grace_ckpt"))
-    return read_days(spark, table, REPORT_SCHEMA)
+    maintain_daily_peaks(stream, table, checkpoint_of(table))
+    return read_report_table(spark, table)
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
