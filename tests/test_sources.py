@@ -2,7 +2,11 @@ import os
 
 import pytest
 
+from pyspark.errors import StreamingQueryException
+
+from tests.conftest import tables
 from tidemark.sources.tables import SchemaMismatch, read_allowlist_csv, read_message_log
+from tidemark.streaming.reports import message_stream
 
 
 def test_allowlist_csv_keeps_ids_as_written(spark, scratch):
@@ -38,3 +42,37 @@ def test_log_with_a_wrong_column_type_fails(spark, scratch):
     spark.createDataFrame([("SM1", "not a time")], "message_sid string, date_created string").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         read_message_log(spark, path)
+
+
+def folder_with_one_bad_file(spark, scratch, change):
+    """Three files of the log, the last one changed."""
+    log = spark.read.parquet(os.path.join(tables("sf0.001"), "message_log.parquet"))
+    for rows in (log, log, change(log)):
+        rows.coalesce(1).write.mode("append").parquet(scratch + "/log")
+        files = {os.path.join(scratch, "log", name) for name in os.listdir(scratch + "/log") if name.endswith(".parquet")}
+        last = max(files, key=os.path.getmtime)
+    return os.path.basename(last)
+
+
+@pytest.mark.parametrize("column", ["account_sid", "flags", "data_load_date", "date_created"])
+def test_one_file_without_a_column_fails_and_is_named(spark, scratch, column):
+    bad = folder_with_one_bad_file(spark, scratch, lambda log: log.drop(column))
+    with pytest.raises(Exception, match=f"(?s){column}.*{bad}"):
+        read_message_log(spark, scratch + "/log").where("to_cc = 'US'").collect()
+    with pytest.raises(StreamingQueryException, match=f"(?s){column}.*{bad}"):
+        stream = message_stream(spark, scratch + "/log").writeStream.format("noop").trigger(availableNow=True)
+        stream.option("checkpointLocation", scratch + "/checkpoint").start().awaitTermination()
+
+
+def test_one_file_with_another_type_fails_and_is_named(spark, scratch):
+    bad = folder_with_one_bad_file(spark, scratch, lambda log: log.withColumn("flags", log["flags"].cast("string")))
+    with pytest.raises(Exception, match=bad):
+        read_message_log(spark, scratch + "/log").collect()
+
+
+def test_whole_files_are_read_unchanged(spark, scratch):
+    folder_with_one_bad_file(spark, scratch, lambda log: log)
+    found = read_message_log(spark, scratch + "/log")
+    one = read_message_log(spark, os.path.join(tables("sf0.001"), "message_log.parquet"))
+    assert found.schema == one.schema
+    assert found.exceptAll(one.unionAll(one).unionAll(one)).isEmpty() and found.count() == 3 * one.count()

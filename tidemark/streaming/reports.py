@@ -24,6 +24,7 @@ from tidemark.plans.reports import DEFAULT_WIDTHS
 from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, TOTAL_COLUMNS
 from tidemark.plans.storage import overwrite_report_days, read_report_table
 from tidemark.sinks.merge import add_batch, read_batches
+from tidemark.sources.tables import marking_absent_columns, require_columns
 from tidemark.spec import DEFAULT_GRACE_DAYS
 from tidemark.workspace import fresh_path
 
@@ -45,13 +46,13 @@ BUCKET_TOTALS_SCHEMA = T.StructType(
 def message_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Log files arriving in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
+    """Log files arriving in ``folder`` as a stream with the declared schema; a file that lacks a column stops it."""
+    reader = spark.readStream.schema(marking_absent_columns(MESSAGE_LOG_SCHEMA))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return require_columns(reader.parquet(folder), MESSAGE_LOG_SCHEMA, "message log")
 
 
 def log_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
