@@ -43,7 +43,7 @@ EVENT_DAY, LOAD_DAY = "event_day", "data_load_date"
 COUNTED_SCHEMA = T.StructType([*MESSAGE_LOG_SCHEMA.fields, T.StructField(EVENT_DAY, T.DateType())])
 QUARANTINE_SCHEMA = T.StructType([*MESSAGE_LOG_SCHEMA.fields, T.StructField("reason", T.StringType())])
 #: A job that has fallen behind takes in at most so many load days in one run.
-LOAD_DAYS_A_RUN = 35
+LOAD_DAYS_A_RUN = 70
 
 
 def _set_aside(pending: Change, bad: DataFrame, load_days: Iterable[dt.date | None]) -> None:
@@ -155,9 +155,10 @@ def nightly_report_refresh(
     # One row per calendar day: bounded by the time span, not by the data size.
     days = {row[0] for row in messages.select(LOAD_DAY).distinct().collect()}
     waiting = sorted((days - {None}) - loaded_days(spark, store))
-    if None in days:
-        take_in(spark, store, messages.where(F.col(LOAD_DAY).isNull()), allowlist, date_range(*FULL_SPAN), DEFAULT_WIDTHS)
-    for first in range(0, len(waiting), load_days_a_run):
-        rows = messages.where(F.col(LOAD_DAY).isin(waiting[first : first + load_days_a_run]))
+    # Rows without a load day cannot wait for it: they are set aside with the oldest days.
+    runs = [waiting[first : first + load_days_a_run] for first in range(0, len(waiting), load_days_a_run)] or [[]]
+    for load_days in runs:
+        chosen = F.col(LOAD_DAY).isin(load_days)
+        rows = messages.where(chosen | F.col(LOAD_DAY).isNull() if load_days == runs[0] else chosen)
         take_in(spark, store, rows, allowlist, date_range(*FULL_SPAN), DEFAULT_WIDTHS)
     return read_report_table(spark, store)
