@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -230,3 +231,31 @@ def test_versions_of_one_article_keep_its_text(spark):
 def test_digest_of_nothing_is_that_of_the_empty_text(spark):
     row = spark.range(1).select(F.sha2(F.concat_ws(",", F.array().cast("array<string>")), 256)).first()
     assert row[0] == hashlib.sha256(b"").hexdigest()
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class='cookie-notice'><p>{}</p></div>",
+        "<div class='advert'>{}</div>",
+        "<div class='sidebar'><nav><a href='/'>Menu</a></nav><p>{}</p></div>",
+        "<form action='/subscribe'><p>{}</p><input></form>",
+        "<section id='newsletter'><form><p>{}</p></form></section>",
+    ],
+)
+@pytest.mark.parametrize("story", ["<article><p>A short story</p></article>", "<div><p>A short story</p></div>"])
+def test_parts_around_a_short_article_stay_apart_at_any_length(part, story):
+    longer = part.format("We tell you at great length what this is about. " * 20)
+    assert main_text(f"<body>{story}{longer}", frozenset()) == "A short story"
+    assert main_text(f"<body>{longer}{story}", frozenset()) == "A short story"
+
+
+def test_unclosed_tags_cost_memory_in_proportion():
+    def peak(tags):
+        tracemalloc.start()
+        assert main_text("<div>x</section>" * tags, frozenset()).count("x") == tags
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return size
+
+    assert peak(40_000) < 6 * peak(10_000)

@@ -66,10 +66,14 @@ _COMMENT_NAMES = frozenset(
 
 @dataclass(slots=True)
 class Container:
-    """An element that holds blocks; `around`, `edge` and `comments` tell what its tag or its names claim it to be."""
+    """An element that holds blocks; `around`, `edge` and `comments` tell what its tag or its names claim it to be.
+
+    `path` stands for the names of all containers down to this one.
+    """
 
     name: str
     parent: int
+    path: int
     around: bool
     edge: bool
     comments: bool
@@ -77,13 +81,13 @@ class Container:
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A run of text between block borders, with the path of containers around it.
+    """A run of text between block borders, with the `path` of containers around it.
 
     `inside` is the place of the innermost container, -1 for none; `prose` the number of characters outside links.
     """
 
     text: str
-    path: str
+    path: int
     inside: int
     prose: int
 
@@ -96,12 +100,17 @@ def _names(attributes: str) -> set[str]:
     return {re.sub(r"[-_]*[0-9]+$", "", name) for value in values for name in value.lower().split()}
 
 
+def _token(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 def parse(html: str | None) -> tuple[list[Container], list[Block]]:
     """A page's containers and blocks in order, with white space collapsed and character references decoded.
 
     Unclosed and misplaced tags are tolerated; scripts, styles, comments and titles are no text.
     """
     containers, found, pieces, stack, at = [], [], [], [], 0
+    unclosed = Counter()
     in_link, linked = False, 0
 
     def end_block() -> None:
@@ -109,8 +118,8 @@ def parse(html: str | None) -> tuple[list[Container], list[Block]]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            path = ">".join(containers[place].name for place in stack)
-            found.append(Block(text, path, stack[-1] if stack else -1, max(len(text) - linked, 0)))
+            inside = stack[-1] if stack else -1
+            found.append(Block(text, containers[inside].path if stack else 0, inside, max(len(text) - linked, 0)))
         linked = 0
 
     def add(piece: str) -> None:
@@ -136,16 +145,22 @@ def parse(html: str | None) -> tuple[list[Container], list[Block]]:
             in_link = False
             if name == "body":
                 stack.clear()
+                unclosed.clear()
             if not markup["close"]:
                 names = set() if name in _WHOLE_PAGE else _names(markup["rest"])
                 comments = not _COMMENT_NAMES.isdisjoint(names)
                 around = comments or name in _AROUND or not _AROUND_NAMES.isdisjoint(names)
                 edge = name in _EDGES or not _EDGES.isdisjoint(names)
-                containers.append(Container(name, stack[-1] if stack else -1, around, edge, comments))
+                parent = stack[-1] if stack else -1
+                path = _token(f"{containers[parent].path if stack else 0}>{name}")
+                containers.append(Container(name, parent, path, around, edge, comments))
                 stack.append(len(containers) - 1)
-            elif any(name == containers[place].name for place in stack):
-                while containers[stack.pop()].name != name:
-                    pass
+                unclosed[name] += 1
+            elif unclosed[name]:
+                closed = ""
+                while closed != name:
+                    closed = containers[stack.pop()].name
+                    unclosed[closed] -= 1
     add(html[at:])
     end_block()
     return containers, found
@@ -162,8 +177,10 @@ def _inherited(containers: list[Container], own: list[bool]) -> list[bool]:
 def main_blocks(containers: list[Container], found: list[Block], *, trust_names: bool = True) -> list[Block]:
     """Those of the blocks that lie in the page's article or, where none is marked, outside the parts around it.
 
-    A container that holds the article, or most of the text, is not around it, whatever its names say. Only menus,
-    footers, asides and reader comments stay apart at any length; if the page has nothing else, only tags tell them.
+    A form that holds a menu, a header or a footer is the page's own. All other parts that claim to be around the
+    article stay apart at any length, as long as the page has text besides them. If it has none, a container with most
+    of the text is not around it, whatever its names say. Only menus, footers, asides and reader comments still stay
+    apart; if the page has nothing else, only tags tell them.
     """
     slots = [0] * (len(containers) + 1)
     for block in found:
@@ -174,13 +191,27 @@ def main_blocks(containers: list[Container], found: list[Block], *, trust_names:
             sizes[containers[place].parent] += sizes[place]
     total = sum(slots)
     comments = _inherited(containers, [trust_names and container.comments for container in containers])
-    own = [
+    page_forms = set()
+    for container in containers:
+        if container.edge or container.name == "header":
+            page_forms.add(container.parent)
+    for place in range(len(containers) - 1, -1, -1):
+        if place in page_forms and containers[place].name != "form":
+            page_forms.add(containers[place].parent)
+    claims = [
         comments[place]
         or container.name in _EDGES
-        or (container.around and (2 * sizes[place] <= total or (trust_names and container.edge)))
+        or (container.around and not (container.name == "form" and place in page_forms))
         for place, container in enumerate(containers)
     ]
-    around = _inherited(containers, own)
+    around = _inherited(containers, claims)
+    own = claims
+    if not any(size for size, apart in zip(slots, around, strict=True) if not apart):
+        own = [
+            claim and (comments[place] or container.name in _EDGES or 2 * sizes[place] <= total or (trust_names and container.edge))
+            for place, (claim, container) in enumerate(zip(claims, containers, strict=True))
+        ]
+        around = _inherited(containers, own)
     in_article = _inherited(containers, [container.name in _ARTICLES for container in containers])
     articles = [place for place, container in enumerate(containers) if container.name in _ARTICLES and not own[place]]
     open_slots = [(size, inside) for size, apart, inside in zip(slots, around, in_article, strict=True) if not apart]
@@ -198,10 +229,6 @@ def main_blocks(containers: list[Container], found: list[Block], *, trust_names:
     return kept if kept or not trust_names else main_blocks(containers, found, trust_names=False)
 
 
-def _token(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
-
-
 def _text_token(block: Block) -> int:
     return _token(f"{block.path} {block.text}")
 
@@ -222,7 +249,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for host, html in zip(hosts, pages, strict=True):
             containers, found = parse(html)
             content = _content(containers, found)
-            uses = Counter((_token(block.path), False) for block in found)
+            uses = Counter((block.path, False) for block in found)
             uses.update((_text_token(block), True) for block in found)
             # The page itself is a token that every page has once.
             rows += [(host, content, 0, False, 1)]
