@@ -14,7 +14,7 @@ from tidemark.llm.mixing import with_copies
 from tidemark.llm.near_copies import near_copy_components
 from tidemark.llm.quality import fit_quality, quality_score
 from tidemark.llm.sharding import with_shards
-from tidemark.llm.texts import settle
+from tidemark.llm.texts import settle, unused_name
 from tidemark.workspace import fresh_path
 
 #: Ids to drop are sent to all tasks up to this number, and joined by a shuffle beyond it.
@@ -43,10 +43,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that hold a passage of a benchmark item, also those without an id."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     _, spans = contaminated_spans(docs, benchmark)
-    hits = spans.select(F.col("doc_id").alias("hit_id"), F.col("unnamed_text").alias("hit_text"))
-    dropped = _settled(hits.distinct())
-    same_text = unnamed_text("doc_id", "text").eqNullSafe(F.col("hit_text"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("hit_id")) & same_text, "left_anti")
+    hit = unused_name(docs, "hit")
+    dropped = _settled(spans.select("doc_id", "unnamed_text").distinct().select(F.struct("*").alias(hit)))
+    same_id = F.col("doc_id").eqNullSafe(F.col(hit)["doc_id"])
+    same_text = unnamed_text("doc_id", "text").eqNullSafe(F.col(hit)["unnamed_text"])
+    return docs.join(dropped, same_id & same_text, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,13 +55,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Sources above their share of the finished corpus stay whole and get no repeats, which are further rows.
     """
-    mixed = with_copies(docs, total_share=1.5, max_epochs=2.0, whole_epochs=1)
-    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies"))).alias("repeat")
-    return mixed.select("*", repeats).select(*docs.columns)
+    mix = unused_name(docs, "mix")
+    mixed = with_copies(docs, total_share=1.5, max_epochs=2.0, whole_epochs=1, mix_column=mix)
+    repeats = F.explode(F.sequence(F.lit(1).cast("long"), F.col(mix)["copies"])).alias(mix)
+    return mixed.select(*docs.columns, repeats).drop(mix)
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard."""
+    """Give every row its shard, in place of an earlier column of that name."""
     return with_shards(docs)
 
 

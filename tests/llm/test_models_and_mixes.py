@@ -12,7 +12,7 @@ from corpus_pipeline import mix_sources
 from tidemark.llm.mixing import water_fill, with_copies
 from tidemark.llm.quality import document_quality, fit_quality, quality_score
 from tidemark.llm.sharding import shard_slots, with_shards
-from tidemark.llm.top_matches import top_matches
+from tidemark.llm.top_matches import _within_reach, top_matches
 
 
 def test_languages_of_held_out_documents(spark):
@@ -64,6 +64,23 @@ def test_top_matches_equal_brute_force_with_ties(spark, scale):
     assert {tuple(row) for row in found} == expected
 
 
+def test_empty_vectors_take_no_part_in_a_search(spark):
+    rows = spark.createDataFrame([(1, [1.0]), (2, []), (3, [2.0]), (4, None)], "id bigint, vector array<double>")
+    assert [tuple(row) for row in top_matches(rows, rows.where("id < 3"), 5).collect()] == [(1, 1, 3, 2)]
+    assert top_matches(rows.limit(0), rows, 5).collect() == []
+
+
+def test_a_cutoff_leaves_most_candidates_unscored():
+    draw = np.random.default_rng(5)
+    query = draw.integers(-99, 99, 32).astype(float)
+    candidates = np.vstack((draw.integers(-9, 9, (990, 32)), query * 0.5 + draw.integers(-9, 9, (10, 32)))).round()
+    scores = candidates @ query
+    reach = np.linalg.norm(query[16:]) * np.linalg.norm(candidates[:, 16:], axis=1)
+    cutoff = np.sort(scores)[-5]
+    entries = _within_reach(candidates[:, :16] @ query[:16], reach, cutoff)
+    assert set(np.flatnonzero(scores >= cutoff)) <= set(entries) and len(entries) < 100
+
+
 def test_water_fill_stops_sources_at_their_limit():
     filled = water_fill(np.array([10.0, 100.0, 100.0, 0.0]), np.array([3.0, 1.0, 2.0, 3.0]), 240.0, 2.0)
     assert np.allclose(filled, [20.0, 220 / 3, 440 / 3, 0.0])

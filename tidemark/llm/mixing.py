@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import settle
+from tidemark.llm.texts import settle, unused_name
 
 WEIGHTS = (3, 1, 2)
 _SEED = 917
@@ -65,12 +65,13 @@ def with_copies(
     id_column: str = "doc_id",
     source_column: str = "source",
     text_column: str = "text",
+    mix_column: str = "mix",
 ) -> DataFrame:
-    """All rows and columns of `documents`, with a struct `mix`: how often the mix takes each document, and why.
+    """All rows and columns of `documents`, with a struct `mix_column`: how often the mix takes each one, and why.
 
     Sources in code point order, null last, weigh `weights` in turn and share `total_share` of all words; none
     gets more than `max_epochs` times its own, nor less than `whole_epochs` times: a source that is
-    larger than its share stays whole, and only the others are repeated. `mix` holds `copies`, `source_size` and
+    larger than its share stays whole, and only the others are repeated. The struct holds `copies`, `source_size` and
     `target` (both in words). Texts without words are taken like their neighbours.
     Copies depend on ids, sizes and the seed alone, so reruns agree. Rows that share an id are taken alike.
     """
@@ -96,12 +97,16 @@ def with_copies(
     columns = "mixed_source string, source_size bigint, target double, passes bigint, rest double"
     sources = documents.sparkSession.createDataFrame(plan, columns)
     cuts = _cuts(sized, sources)
-    settled = F.broadcast(settle(sources.join(cuts, F.col("mixed_source").eqNullSafe(F.col("cut_source")), "left")))
-    copies = F.col("passes") + (_draw(F.col(id_column)) < F.coalesce("cut", F.lit(0))).cast("long")
-    mix = F.struct(copies.alias("copies"), "source_size", "target")
-    return documents.join(settled, source.eqNullSafe(F.col("mixed_source"))).select(
-        *(documents[name] for name in documents.columns), mix.alias("mix")
+    settled = settle(sources.join(cuts, F.col("mixed_source").eqNullSafe(F.col("cut_source")), "left"))
+    # One column whose name the documents do not have, so that theirs may have any.
+    plan = unused_name(documents, "plan")
+    planned = F.broadcast(settled.select(F.struct("*").alias(plan)))
+    copies = F.col(plan)["passes"] + (_draw(F.col(id_column)) < F.coalesce(F.col(plan)["cut"], F.lit(0))).cast("long")
+    mix = F.struct(
+        copies.alias("copies"), F.col(plan)["source_size"].alias("source_size"), F.col(plan)["target"].alias("target")
     )
+    joined = documents.join(planned, source.eqNullSafe(F.col(plan)["mixed_source"]))
+    return joined.select(*(documents[name] for name in documents.columns), mix.alias(mix_column))
 
 
 def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:

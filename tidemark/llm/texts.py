@@ -20,6 +20,14 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as keep it apart from the frame's columns in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder, so that no lost executor takes it along."""
     shared_dir(frame.sparkSession)

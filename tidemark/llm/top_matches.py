@@ -1,11 +1,11 @@
 """Exact nearest vectors by inner product, in three phases with one uniform threshold.
 
-Each vector is cut into segments. A block of candidates ranks itself for every query by each segment's part of
-the score: these are the local score lists.
+Each vector is cut into a head and a tail. A block of candidates ranks itself for every query by the heads' part of the
+score: these are the local score lists.
 
-1. The heads of the lists, scored in full, give every query a safe cutoff: its k-th best score so far.
-2. The cutoff is sent to all blocks. A total that reaches it has a part of at least cutoff / segments, so the
-   list entries above that uniform threshold suffice.
+1. The first entries of the lists, scored in full, give every query a safe cutoff: its k-th best score so far.
+2. The cutoff is sent to all blocks. The tails add at most the product of their lengths to a score, so the entries whose
+   part and that product together reach the cutoff suffice.
 3. Their scores are resolved exactly. Those that reach the cutoff compete for the first k places.
 """
 
@@ -20,7 +20,8 @@ from tidemark.llm.texts import settle
 
 BLOCK_VECTORS = 4096
 QUERY_VECTORS = 512
-SEGMENTS = 2
+#: The head is this share of a vector.
+HEAD_SHARE = 0.5
 _EXACT = 2.0**53
 
 
@@ -46,6 +47,16 @@ def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:count]
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(axis=1))
+
+
+def _within_reach(part: np.ndarray, most_added: np.ndarray, cutoff: float) -> np.ndarray:
+    """Places of candidates whose score can reach the cutoff, with room for rounding."""
+    part = part.astype(np.float64)
+    return np.flatnonzero(part + most_added + 1e-9 * (np.abs(part) + most_added) >= cutoff)
+
+
 def _compare(rows: pd.DataFrame, count: int) -> pd.DataFrame:
     """Scores between one block of candidates and one party of queries; with cutoffs, only those that reach them."""
     asks = rows["asks"].to_numpy()
@@ -53,18 +64,19 @@ def _compare(rows: pd.DataFrame, count: int) -> pd.DataFrame:
     found = {"query": [], "id": [], "score": []}
     if len(queries) and len(candidates):
         asked, held = _matrix(queries["vector"]), _matrix(candidates["vector"])
-        cuts = np.linspace(0, asked.shape[1], SEGMENTS + 1).astype(int)
-        parts = [_part(asked[:, a:b], held[:, a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
+        head = max(1, int(asked.shape[1] * HEAD_SHARE))
+        parts = _part(asked[:, :head], held[:, :head])
+        tails, held_tails = asked[:, head:], held[:, head:]
+        tail_lengths, held_lengths = _lengths(tails), _lengths(held_tails)
         ids = candidates["id"].to_numpy()
         for place, (query, cutoff) in enumerate(zip(queries["id"], queries["cutoff"], strict=True)):
-            lists = [part[place] for part in parts]
+            part = parts[place]
             if np.isnan(cutoff):
-                heads = [_best(ids, part, count + 1) for part in lists]
-                entries = np.unique(np.concatenate(heads))
+                entries = _best(ids, part, count + 1)
             else:
-                entries = np.flatnonzero(np.logical_or.reduce([part >= cutoff / len(parts) for part in lists]))
+                entries = _within_reach(part, tail_lengths[place] * held_lengths, cutoff)
             entries = entries[ids[entries] != query]
-            scores = sum(part[entries] for part in lists)
+            scores = part[entries] + _part(tails[place : place + 1], held_tails[entries])[0]
             if not np.isnan(cutoff):
                 entries, scores = entries[scores >= cutoff], scores[scores >= cutoff]
             best = _best(ids[entries], scores, count) if len(entries) else []
@@ -78,7 +90,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame
     """Each query's `count` candidates with the highest inner products, the smaller id first among equals.
 
     Both tables have an integer `id` and a `vector` of whole numbers as doubles, never null. A candidate with the
-    query's id is the query itself and left out; so are vectors of another length. Returns `query`, `rank` from 1,
+    query's id is the query itself and left out; so are vectors of another length. Empty vectors take no part. Returns `query`, `rank` from 1,
     `id` and `score`; fewer rows where there are fewer candidates.
     """
 
@@ -86,6 +98,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame
     def packed(vector: pd.Series) -> pd.Series:
         return vector.map(lambda values: np.asarray(values, np.float64).tobytes())
 
+    vectors, queries = vectors.where("size(vector) > 0"), queries.where("size(vector) > 0")
     held = settle(vectors.select("id", F.size("vector").alias("length"), packed("vector").alias("vector")))
     asked = settle(queries.select("id", F.size("vector").alias("length"), packed("vector").alias("vector")))
     blocks = max(1, -(-held.count() // BLOCK_VECTORS))
