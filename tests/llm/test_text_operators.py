@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_contaminated
 from tidemark.llm.decontaminate import contamination
 from tidemark.llm.license_rules import NAMES, NOTICES, TEXTS
-from tidemark.llm.licenses import detect
+from tidemark.llm.licenses import Spans, detect
 from tidemark.llm.main_text import extract_main_text, main_text
 from tidemark.llm.near_copies import near_copy_components
 from tidemark.llm.repeated_passages import without_repeated_passages
@@ -154,6 +154,18 @@ def spellings(pattern):
     return found
 
 
+def test_spans_know_whether_one_contains_another():
+    draw, spans, added = random.Random(1), Spans(), []
+    for _ in range(3000):
+        start = draw.randint(0, 2000)
+        end = start + draw.randint(1, 60)
+        contained = any(low <= start and end <= high for low, high in added)
+        assert spans.contain(start, end) == contained
+        if not contained:
+            spans.add(start, end)
+            added.append((start, end))
+
+
 def test_every_spelling_of_a_licence_holds_its_keyword():
     assert "bsd-3" in {one["label"] for one in detect("Under the Modified BSD License")[1]}
     lines = [line.split("|", 2) for table in (NAMES, TEXTS) for line in table.strip().splitlines()]

@@ -8,6 +8,7 @@ rule, or of an equally strong and longer one, is suppressed. Base phrases are re
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -63,6 +64,26 @@ def keywords() -> frozenset[bytes]:
     return frozenset(keyword for rule in rules() for keyword in rule.keywords)
 
 
+class Spans:
+    """Spans of a text that answer whether one of them contains another, in a search instead of a pass.
+
+    Only spans outside all others are kept. In the order of their starts, their ends rise as well.
+    """
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def contain(self, start: int, end: int) -> bool:
+        place = bisect_right(self.starts, start)
+        return place > 0 and self.ends[place - 1] >= end
+
+    def add(self, start: int, end: int) -> None:
+        """Add a span that none of the others contains."""
+        inside = slice(bisect_left(self.starts, start), bisect_right(self.ends, end))
+        self.starts[inside], self.ends[inside] = [start], [end]
+
+
 def detect(text: str | None) -> tuple[int, list[dict]]:
     """The number of words, and the detections that no other one suppresses, in the order of their places."""
     words = fold(text, LETTERS_DIGITS).split()
@@ -75,13 +96,14 @@ def detect(text: str | None) -> tuple[int, list[dict]]:
         for match in rule.pattern.finditer(plain)
     ]
     raw.sort(key=lambda found: found[:3])
-    kept, spans = [], []
+    kept, spans = [], Spans()
     for _, length, start, rule in raw:
         end = start - length
-        if rule.base or not any(low <= start and end <= high for low, high in spans):
+        contained = spans.contain(start, end)
+        if rule.base or not contained:
             kept.append((start, end, rule))
-            if not rule.base:
-                spans.append((start, end))
+        if not (rule.base or contained):
+            spans.add(start, end)
     kept.sort(key=lambda found: (found[0], found[1], found[2].label))
     detections, word, at = [], 0, 0
     for start, end, rule in kept:
