@@ -116,6 +116,25 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert with_copies(documents(spark, 10).limit(0)).count() == 0
 
 
+def test_few_documents_of_very_different_sizes_meet_their_targets(spark):
+    draw = random.Random(3)
+    sizes = [3000, 2500, *(draw.randint(1, 400) for _ in range(60))]
+    rows = [(key, "ab"[key % 2], "word " * size, size) for key, size in enumerate(sizes)] + [(7, "a", "word", 1)] * 3
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, words bigint")
+    mixed = with_copies(docs, total_share=1.3).select("source", "words", "mix.*").groupBy("source")
+    found = mixed.agg(F.sum(F.col("words") * F.col("copies")).alias("taken"), F.max("target").alias("target"))
+    assert all(abs(row["taken"] - row["target"]) <= 0.01 * row["target"] for row in found.collect())
+
+
+def test_few_documents_fill_shards_evenly(spark):
+    draw = random.Random(5)
+    sizes = [9000, 8000, *(draw.randint(1, 2000) for _ in range(600))]
+    docs = spark.createDataFrame([(key, "x" * size) for key, size in enumerate(sizes)], "doc_id bigint, text string")
+    found = shard_slots(docs).groupBy("shard").agg(F.sum("size"), F.count("*"), F.countDistinct("slot"), F.max("slot")).collect()
+    assert len(found) == 16 and all(row[2] == row[3] == row[4] + 1 for row in found)
+    assert max(row[1] for row in found) - min(row[1] for row in found) < 0.01 * sum(sizes) / 16
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = documents(spark, 4000)
     found = shard_slots(rows).groupBy("shard").agg(F.sum("size"), F.count("*"), F.max("slot"), F.countDistinct("slot"))

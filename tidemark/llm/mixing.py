@@ -3,7 +3,9 @@
 Water-filling: every source's share of the wanted words follows its weight. Sources that this would take beyond
 their limit stop there, sources that must be taken whole and are larger than their share keep their size, and the
 rest is shared anew by weight until it fits. A source's target then is a number
-of passes over it: whole passes take every document, the last, partial one takes a seeded selection.
+of passes over it: whole passes take every document, the last, partial one takes a seeded selection. Documents are
+selected in a seeded order until the next one is too large; from there on, those that still fit are added. Documents
+that are a large part of the selection come first, so that smaller ones can fill what they leave.
 """
 
 from __future__ import annotations
@@ -15,9 +17,16 @@ from pyspark.sql import functions as F
 from tidemark.llm.texts import settle, unused_name
 
 WEIGHTS = (3, 1, 2)
+#: The plan has one row for each source. It is broadcast up to this many.
+BROADCAST_SOURCES = 1_000_000
+#: Selection goes on until at most this share of a source's target is missing, or nothing more fits.
+MISSING_SHARE = 0.002
+#: Documents with more than this share of their source's selection are placed first.
+LARGE_SHARE = 0.1
 _SEED = 917
 _DRAW_BITS = 48
 _BIN_BITS = 12
+_SELECTED = "array<struct<first: bigint, past: bigint, over: bigint, most: bigint>>"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -73,7 +82,7 @@ def with_copies(
     gets more than `max_epochs` times its own, nor less than `whole_epochs` times: a source that is
     larger than its share stays whole, and only the others are repeated. The struct holds `copies`, `source_size` and
     `target` (both in words). Texts without words are taken like their neighbours.
-    Copies depend on ids, sizes and the seed alone, so reruns agree. Rows that share an id are taken alike.
+    Copies depend on ids, sizes and the seed alone, so reruns agree. Rows that share an id and a size are taken alike.
     """
     source = F.col(source_column)
     sized = settle(
@@ -81,27 +90,33 @@ def with_copies(
             source.alias("source"), _words(F.col(text_column)).alias("size"), _draw(F.col(id_column)).alias("draw")
         )
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.max("size").alias("largest")).collect()
     totals.sort(key=lambda row: (row["source"] is None, row["source"]))
     sizes = np.array([row["size"] for row in totals], np.float64)
     weighed = np.array([weights[place % len(weights)] for place in range(len(totals))], np.float64)
     targets = water_fill(sizes, weighed, total_share * sizes.sum(), max_epochs, whole_epochs)
     passes = np.floor(np.divide(targets, sizes, out=np.zeros(len(sizes)), where=sizes > 0) + 1e-12)
     passes = np.maximum(passes, whole_epochs)
-    plan = [
-        (row["source"], row["size"], float(target), int(whole), float(rest))
-        for row, target, whole, rest in zip(
-            totals, targets, passes, np.maximum(targets - passes * sizes, 0), strict=True
-        )
+    rests = np.maximum(targets - passes * sizes, 0)
+    selected = _selections(sized, totals, rests, targets * MISSING_SHARE)
+    rows = [
+        (row["source"], row["size"], float(target), int(whole), chosen)
+        for row, target, whole, chosen in zip(totals, targets, passes, selected, strict=True)
     ]
-    columns = "mixed_source string, source_size bigint, target double, passes bigint, rest double"
-    sources = documents.sparkSession.createDataFrame(plan, columns)
-    cuts = _cuts(sized, sources)
-    settled = settle(sources.join(cuts, F.col("mixed_source").eqNullSafe(F.col("cut_source")), "left"))
+    sources = documents.sparkSession.createDataFrame(
+        rows, f"mixed_source string, source_size bigint, target double, passes bigint, selected {_SELECTED}"
+    )
     # One column whose name the documents do not have, so that theirs may have any.
     plan = unused_name(documents, "plan")
-    planned = F.broadcast(settled.select(F.struct("*").alias(plan)))
-    copies = F.col(plan)["passes"] + (_draw(F.col(id_column)) < F.coalesce(F.col(plan)["cut"], F.lit(0))).cast("long")
+    planned = _small(sources.select(F.struct("*").alias(plan)), len(rows))
+    draw, size = _draw(F.col(id_column)), _words(F.col(text_column))
+    again = F.exists(
+        F.col(plan)["selected"],
+        lambda part: (draw >= part["first"])
+        & (draw < part["past"])
+        & (part["most"].isNull() | ((size > part["over"]) & (size <= part["most"]))),
+    )
+    copies = F.col(plan)["passes"] + again.cast("long")
     mix = F.struct(
         copies.alias("copies"), F.col(plan)["source_size"].alias("source_size"), F.col(plan)["target"].alias("target")
     )
@@ -109,35 +124,70 @@ def with_copies(
     return joined.select(*(documents[name] for name in documents.columns), mix.alias(mix_column))
 
 
-def _cuts(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each source, the draw below which documents together have the words of its partial pass.
+def _small(plan: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(plan) if rows <= BROADCAST_SOURCES else plan
+
 
-    Sums per bin of draws show the bin in which the words are reached. Only this bin is gone through one by one.
+def _selections(sized: DataFrame, totals: list, rests: np.ndarray, missing: np.ndarray) -> list[list[tuple]]:
+    """For each source, which documents together have the words of its partial pass.
+
+    These are parts of the seeded order: from the `first` draw to before the `past` one, all documents with more words
+    than `over` and no more than `most`, or all if `most` is null. Each further part begins behind the document that
+    was too large for what the last one left. A source with large documents is gone through for them first.
     """
-    placed = sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("mixed_source"))).withColumn(
-        "bin", F.shiftright("draw", _DRAW_BITS - _BIN_BITS)
-    )
-    bins = placed.groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
-    last = (
-        bins.withColumn("before", upto - F.col("words"))
-        .where(F.col("before") + F.col("words") >= F.col("rest"))
-        .groupBy("source")
-        .agg(F.min(F.struct("bin", "before")).alias("last"))
-        .select(F.col("source").alias("cut_source"), "last.before", F.col("last.bin").alias("last_bin"))
+    end = 1 << _DRAW_BITS
+    selected: list[list[tuple]] = [[] for _ in totals]
+    left = np.floor(rests).astype(np.int64).tolist()
+    large = [int(words * LARGE_SHARE) for words in left]
+    wanted = [
+        (place, row["source"], 0, left[place], *((large[place], left[place]) if row["largest"] > large[place] else (-1, None)))
+        for place, row in enumerate(totals)
+        if left[place]
+    ]
+    while wanted:
+        found = {row["place"]: (row["past"], row["words"]) for row in _next_parts(sized, wanted).collect()}
+        following = []
+        for place, source, first, _, over, most in wanted:
+            past, words = found.get(place, (end, 0))
+            left[place] -= words
+            if words:
+                selected[place].append((first, past, over, most))
+            if left[place] <= missing[place]:
+                continue
+            if past < end and left[place] > over:
+                fits = left[place] if most is None else min(most, left[place])
+                following.append((place, source, past + 1, left[place], over, fits))
+            elif over >= 0:
+                following.append((place, source, 0, left[place], -1, min(large[place], left[place])))
+        wanted = following
+    return selected
+
+
+def _next_parts(sized: DataFrame, wanted: list[tuple]) -> DataFrame:
+    """The `past` draw of each wanted part, before the first document that is too much, and the part's `words`.
+
+    Sums per bin of draws show the bin in which this happens. Only this bin is gone through one by one.
+    """
+    columns = "place int, wanted_source string, first bigint, left bigint, over bigint, most bigint"
+    parts = _small(sized.sparkSession.createDataFrame(wanted, columns), len(wanted))
+    fits = F.expr("draw >= first AND (most IS NULL OR size > over AND size <= most)")
+    placed = sized.join(parts, F.col("source").eqNullSafe(F.col("wanted_source")) & fits).select(
+        "place", "left", "size", "draw", F.shiftright("draw", _DRAW_BITS - _BIN_BITS).alias("bin")
     )
-    same_source = F.col("source").eqNullSafe(F.col("cut_source"))
-    inside = placed.join(F.broadcast(last), same_source & (F.col("bin") == F.col("last_bin")))
-    within = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
-    middle = F.col("before") + within - F.col("size") / 2
-    taken = F.when(middle < F.col("rest"), F.col("draw") + 1)
-    start = F.shiftleft(F.col("last_bin"), _DRAW_BITS - _BIN_BITS)
-    return (
-        inside.withColumn("taken", taken)
-        .groupBy("cut_source", "last_bin")
-        .agg(F.max("taken").alias("taken"))
-        .select("cut_source", F.coalesce("taken", start).alias("cut"))
+    upto = F.sum("words").over(Window.partitionBy("place").orderBy("bin"))
+    bins = placed.groupBy("place", "left", "bin").agg(F.sum("size").alias("words")).withColumn("upto", upto)
+    crossed = F.when(F.col("upto") > F.col("left"), F.struct("bin", (F.col("upto") - F.col("words")).alias("before")))
+    ends = settle(bins.groupBy("place").agg(F.min(crossed).alias("crossed"), F.max("upto").alias("all_words")))
+    last = ends.where("crossed is not null").select("place", "crossed.*")
+    within = F.col("before") + F.sum("size").over(Window.partitionBy("place").orderBy("draw"))
+    inside = placed.join(_small(last, len(wanted)), ["place", "bin"]).withColumn("within", within)
+    too_much = F.col("within") > F.col("left")
+    stopped = inside.groupBy("place").agg(
+        F.min(F.when(too_much, F.col("draw"))).alias("past"),
+        F.coalesce(F.max(F.when(~too_much, F.col("within"))), F.max("before")).alias("words"),
     )
+    whole = ends.where("crossed is null").select("place", F.lit(1 << _DRAW_BITS).alias("past"), "all_words")
+    return stopped.union(whole)
 
 
 def weighted_mixture(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Deal documents into shards of nearly equal bytes by ranges of a hashed key.
 
-A sample of keys, drawn with weights by size, gives splitters between ranges of about equal bytes. The ranges
-are then measured exactly. Ranges that are overfull, or that a shard's border falls into, are subdivided by
-splitters sampled inside them, until every border is close to its place.
+A sample of keys, drawn with chances by size, gives splitters between ranges of about equal bytes. The ranges are
+then measured exactly, and overfull ones are subdivided by splitters sampled inside them. There are many more ranges
+than shards: dealt from the largest to the smallest, each to the shard with the fewest bytes so far, they even out.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +19,6 @@ from tidemark.llm.texts import settle
 SHARDS = 16
 RANGES_PER_SHARD = 64
 RANGE_ROWS = 200_000
-TOLERANCE = 1 / 2000
 _SEED = 20_240_229
 
 
@@ -31,11 +32,11 @@ def shard_key(id_column: Column, text: Column) -> Column:
     return F.xxhash64(F.lit(_SEED), id_column, text)
 
 
-def _sampled_keys(keyed: DataFrame, count: int) -> np.ndarray:
-    """`count` keys, drawn without replacement with chances in proportion to size."""
+def _sampled_keys(keyed: DataFrame, count: int, total: int) -> np.ndarray:
+    """About `count` keys at most, drawn with chances by size; `total` is the size of all."""
     uniform = (F.pmod(F.xxhash64("key"), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    rows = keyed.select("key", (F.log(uniform) / F.col("size")).alias("draw")).orderBy(F.desc("draw"), "key").limit(count)
-    return np.unique(np.array([row["key"] for row in rows.collect()], np.int64))
+    drawn = keyed.where(-F.log(uniform) < F.col("size") * F.lit(count / total)).select("key").distinct()
+    return np.unique(np.array([row["key"] for row in drawn.collect()], np.int64))
 
 
 def _range_of(splitters: np.ndarray, key: Column) -> Column:
@@ -58,29 +59,36 @@ def _measured(keyed: DataFrame, splitters: np.ndarray) -> tuple[np.ndarray, np.n
     return bytes_, rows
 
 
+def _dealt(bytes_: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each range: the largest first, each to the shard with the fewest bytes so far."""
+    shard_of = np.zeros(len(bytes_), np.int64)
+    filled = [(0, shard) for shard in range(shards)]
+    for place in np.argsort(-bytes_, kind="stable").tolist():
+        size, shard_of[place] = filled[0]
+        heapq.heapreplace(filled, (size + int(bytes_[place]), int(shard_of[place])))
+    return shard_of
+
+
 def balanced_ranges(keyed: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Splitters between ranges of keys, the shard of each range, and the rows in each.
 
-    `keyed` has a `key` and a `size` for each record. Records with equal keys stay in one range.
+    `keyed` has a `key` and a `size` above 0 for each record. Records with equal keys stay in one range.
     """
-    count = keyed.count()
+    count, total = keyed.agg(F.count("*"), F.sum("size")).first()
+    if not count:
+        return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
     ranges = max(shards * RANGES_PER_SHARD, count // RANGE_ROWS)
-    sampled = _sampled_keys(keyed, ranges * 8)
+    sampled = _sampled_keys(keyed, ranges * 8, total)
     splitters = sampled[:: max(1, len(sampled) // ranges)]
     while True:
         bytes_, rows = _measured(keyed, splitters)
-        ends = np.cumsum(bytes_)
-        borders = ends[-1] * np.arange(1, shards) / shards
-        crossed = np.searchsorted(ends, borders)
-        off = np.minimum(np.abs(ends[crossed] - borders), np.abs(ends[crossed] - bytes_[crossed] - borders))
-        wide = crossed[off > TOLERANCE * ends[-1] / shards]
-        overfull = np.flatnonzero((bytes_ > 4 * ends[-1] / ranges) & (rows > 1))
-        again = np.union1d(wide[rows[wide] > 1], overfull)
-        inside = keyed.where(_range_of(splitters, F.col("key")).isin(again.tolist())) if len(again) else keyed.limit(0)
-        finer = np.union1d(splitters, _sampled_keys(inside, 64 * len(again))) if len(again) else splitters
+        overfull = np.flatnonzero((bytes_ > 4 * total / ranges) & (rows > 1))
+        finer = splitters
+        if len(overfull):
+            inside = keyed.where(_range_of(splitters, F.col("key")).isin(overfull.tolist()))
+            finer = np.union1d(splitters, _sampled_keys(inside, 64 * len(overfull), int(bytes_[overfull].sum())))
         if len(finer) == len(splitters):
-            middles = ends - bytes_ / 2
-            return splitters, np.searchsorted(borders, middles, side="right"), rows
+            return splitters, _dealt(bytes_, shards), rows
         splitters = finer
 
 
@@ -116,11 +124,10 @@ def shard_slots(
         )
     )
     splitters, shard_of, rows = balanced_ranges(keyed, shards)
-    before = np.cumsum(rows) - rows
-    first_range = np.searchsorted(shard_of, shard_of, side="left")
-    slots = pd.DataFrame(
-        {"range": np.arange(len(rows)), "shard": shard_of, "slots_before": before - before[first_range]}
-    ).astype({"range": "int32", "shard": "int32", "slots_before": "int64"})
+    before = pd.Series(rows).groupby(shard_of).cumsum() - rows
+    slots = pd.DataFrame({"range": np.arange(len(rows)), "shard": shard_of, "slots_before": before}).astype(
+        {"range": "int32", "shard": "int32", "slots_before": "int64"}
+    )
     offsets = documents.sparkSession.createDataFrame(slots, "range int, shard int, slots_before bigint")
     in_range = Window.partitionBy("range").orderBy("key", "id", "size")
     return (
