@@ -72,6 +72,24 @@ def test_ingest_quarantines_and_replaces_load_days(spark, scratch):
     }
 
 
+def test_ingest_that_stops_before_its_end_leaves_the_old_log(spark, scratch, monkeypatch):
+    from tidemark.sinks import day_store
+
+    def run():
+        return storage.ingest_message_log(spark, tables("odd"), table=scratch + "/log", quarantine=scratch + "/bad")
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    accepted = run().count()
+    with monkeypatch.context() as patched:
+        patched.setattr(day_store, "publish", stop)
+        with pytest.raises(OSError, match="stopped"):
+            run()
+    assert storage.read_stored_log(spark, scratch + "/log").count() == accepted
+    assert_same(run(), storage.INGEST_MESSAGE_LOG_SQL, tables("odd"))
+
+
 def test_restart_after_stop_runs_each_range_once(spark, scratch):
     out = scratch + "/resumable"
     ranges = trailing_ranges(dt.date(2026, 11, 28), [(34, 4), (34, 23), (23, 34)])
@@ -114,12 +132,12 @@ def test_replace_table_with_no_rows_keeps_the_schema(spark):
 
 def test_report_over_ingested_log_prunes_load_days(spark, scratch):
     from tidemark.plans.pipeline import peak_report
-    from tidemark.sources.tables import read_allowlist, read_message_log
+    from tidemark.sources.tables import read_allowlist
     from tidemark.spec import date_range
 
     table = scratch + "/by_load_day"
     storage.ingest_message_log(spark, tables(SF), table=table, quarantine=scratch + "/q").count()
-    log = read_message_log(spark, table)
+    log = storage.read_stored_log(spark, table)
     ids = read_allowlist(spark, os.path.join(tables(SF), "account_allowlist.parquet"))
     df = peak_report(log, [date_range("2026-10-05", "2026-10-20")], DEFAULT_WIDTHS, ids)
     plan = df._jdf.queryExecution().sparkPlan().toString()

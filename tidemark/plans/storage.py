@@ -2,8 +2,7 @@
 incremental runs.
 
 Every replace follows one rule: new data is written completely to a fresh or
-hidden location first and only then put in place (a catalog swap, one rename, or
-Spark's partition-overwrite commit for ingested logs).
+hidden location first and only then put in place (a catalog swap or one rename).
 """
 
 from __future__ import annotations
@@ -63,12 +62,21 @@ def report_to_string_table(spark: SparkSession, tables_dir: str, table: str | No
 # ---------------------------------------------------------------- ingest
 
 
+LOG = "log"
+LOAD_DAY = "data_load_date"
+
+
+def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
+    """The stored message log at ``path``; empty if there is none yet."""
+    return latest(spark, path).read(LOG, MESSAGE_LOG_SCHEMA, LOAD_DAY)
+
+
 def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) -> DataFrame:
-    """Load raw log files into a table partitioned by load day; quarantine unusable rows.
+    """Load raw log files into a log stored by load day; quarantine unusable rows.
 
     The declared schema is enforced on read.  Accepted rows (event time and
-    load day present) are written partitioned by ``data_load_date``; a rerun
-    replaces exactly the load days it carries.  Rows without either go to the
+    load day present) replace exactly the load days that they carry; all of
+    these days appear together.  Rows without either go to the
     quarantine folder with a reason, partitioned by a stable id of their source,
     so a rerun of the same source replaces its quarantined rows too.  Values
     are copied unchanged.
@@ -78,18 +86,9 @@ def ingest_log(spark: SparkSession, source: str, table: str, quarantine: str) ->
     # Written to the source's own partition, so that a corrected source without bad rows leaves it empty.
     source_id = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     bad.write.mode("overwrite").parquet(f"{quarantine}/source_id={source_id}")
-    (
-        good.hint("rebalance", "data_load_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("data_load_date")
-        .parquet(table)
-    )
-    return read_partitioned_log(spark, table)
-
-
-def read_partitioned_log(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_LOG_SCHEMA).parquet(table).select(*[f.name for f in MESSAGE_LOG_SCHEMA.fields])
+    with change(spark, table) as pending:
+        pending.replace(LOG, good, LOAD_DAY)
+    return read_stored_log(spark, table)
 
 
 def ingest_message_log(

@@ -11,26 +11,19 @@ from tidemark.functions.timeparts import event_day
 from tidemark.operators.selection import flag_listed_accounts, keep_event_days
 from tidemark.plans.pipeline import peak_report
 from tidemark.plans.reports import DEFAULT_DATE_RANGES, DEFAULT_WIDTHS, PEAK_REPORT_DATE_RANGE_SQL, load_inputs
-from tidemark.plans.storage import overwrite_report_days, read_report_table
-from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
-from tidemark.sinks.day_store import change, latest
+from tidemark.plans.storage import LOAD_DAY, LOG, overwrite_report_days, read_report_table, read_stored_log
+from tidemark.schema import MESSAGE_COLUMNS
+from tidemark.sinks.day_store import change
 from tidemark.spec import DATERANGE, ReportSpec
 from tidemark.workspace import fresh_path
 
-LOAD_DAY = "data_load_date"
-
-
-def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
-    return latest(spark, path).read("log", MESSAGE_LOG_SCHEMA, LOAD_DAY)
-
-
 def store_log(messages: DataFrame, path: str) -> DataFrame:
     """Replace the stored log at ``path`` with all rows of ``messages``, one folder per load day.
 
     Rows without a load day get a folder of their own. Large days are split over several files.
     """
     with change(messages.sparkSession, path) as pending:
-        pending.replace("log", messages, LOAD_DAY, covered=pending.days("log"))
+        pending.replace(LOG, messages, LOAD_DAY, covered=pending.days(LOG))
     return read_stored_log(messages.sparkSession, path)
 
 
@@ -85,4 +78,4 @@ def delete_accounts(
 def _replace_load_days(rows: DataFrame, load_days: list, path: str) -> None:
     """Put ``rows`` in place of all rows of ``load_days``; days without rows end up empty."""
     with change(rows.sparkSession, path) as pending:
-        pending.replace("log", rows, LOAD_DAY, covered=load_days)
+        pending.replace(LOG, rows, LOAD_DAY, covered=load_days)
