@@ -14,17 +14,9 @@ from tidemark.llm.mixing import with_copies
 from tidemark.llm.near_copies import near_copy_components
 from tidemark.llm.quality import fit_quality, quality_score
 from tidemark.llm.sharding import with_shards
-from tidemark.llm.texts import settle, unused_name
+from tidemark.llm.texts import settle_small, unused_name
 from tidemark.workspace import fresh_path
 
-#: Ids to drop are sent to all tasks up to this number, and joined by a shuffle beyond it.
-BROADCAST_IDS = 1_000_000
-
-
-def _settled(dropped: DataFrame) -> DataFrame:
-    dropped = settle(dropped)
-    return F.broadcast(dropped) if dropped.count() <= BROADCAST_IDS else dropped
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality ranking, learned from the labelled ones, places below the border."""
@@ -36,7 +28,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the smallest id. Rows that share an id stay together."""
     dropped = near_copy_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(_settled(dropped), "doc_id", "left_anti")
+    return docs.join(settle_small(dropped), "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     _, spans = contaminated_spans(docs, benchmark)
     hit = unused_name(docs, "hit")
-    dropped = _settled(spans.select("doc_id", "unnamed_text").distinct().select(F.struct("*").alias(hit)))
+    dropped = settle_small(spans.select("doc_id", "unnamed_text").distinct().select(F.struct("*").alias(hit)))
     same_id = F.col("doc_id").eqNullSafe(F.col(hit)["doc_id"])
     same_text = unnamed_text("doc_id", "text").eqNullSafe(F.col(hit)["unnamed_text"])
     return docs.join(dropped, same_id & same_text, "left_anti")

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_contaminated
-from tidemark.llm.decontaminate import contamination
+from tidemark.llm import near_copies
+from tidemark.llm import texts as texts_module
+from tidemark.llm.decontaminate import contaminated_spans, contamination
 from tidemark.llm.license_rules import NAMES, NOTICES, TEXTS
 from tidemark.llm.licenses import Spans, detect
 from tidemark.llm.main_text import extract_main_text, main_text
 from tidemark.llm.near_copies import near_copy_components
 from tidemark.llm.repeated_passages import without_repeated_passages
+from tidemark.llm.texts import bucket_count
 
 SCHEMA = "doc_id bigint, text string, n_words int"
 
@@ -61,6 +64,29 @@ def test_near_copies_equal_brute_force(spark, texts, length, percent):
     assert {row["doc_id"]: tuple(row[1:]) for row in found} == {key: (len(sets[key]), component[key]) for key in sets}
 
 
+@pytest.mark.parametrize("limits", [{"CHUNK_SETS": 4}, {"CHUNK_TOKENS": 700}])
+def test_groups_of_many_chunks_keep_all_links(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(near_copies, name, value)
+    draw = random.Random(8)
+    words = [f"w{number}" for number in range(3000)]
+    # Each text changes a little from the one before, so the ends of a chain are far apart and still linked.
+    rows = []
+    for _ in range(3):
+        text = draw.choices(words, k=120)
+        for _ in range(40):
+            text[draw.randrange(len(text))] = draw.choice(words)
+            rows.append((len(rows), " ".join(text)))
+    found = near_copy_components(frame(spark, rows)).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == {key: key // 40 * 40 for key, _ in rows}
+
+
+def test_buckets_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(texts_module, "BUCKET_BYTES", 100)
+    assert bucket_count(frame(spark, [(key, "é" * 500) for key in range(100)])) == 1000
+    assert bucket_count(frame(spark, [])) == bucket_count(frame(spark, [(1, None)])) > 0
+
+
 def test_repeated_passages_equal_brute_force(spark, texts):
     first, expected = {}, {}
     for key, text in texts:
@@ -98,6 +124,17 @@ def test_contamination_equals_brute_force(spark, texts):
     assert clean.where("n_hit > 0").count() == 0
 
 
+def test_items_that_share_a_passage_do_not_multiply_what_is_found(spark):
+    passage = " ".join(f"p{number}" for number in range(20))
+    benchmark = spark.createDataFrame([(key, f"{passage} own{key}") for key in range(50)], "item_id int, text string")
+    documents = frame(spark, [(key, f"so {passage}") for key in range(5)])
+    _, spans = contaminated_spans(documents, benchmark)
+    assert spans.select("doc_id", "first_word").distinct().count() == 5 * 11
+    assert spans.count() <= 5 * 11 * 6
+    found = contamination(documents, benchmark).collect()
+    assert [(row["n_hit"], row["items"]) for row in found] == [(20, sorted(map(str, range(50))))] * 5
+
+
 def test_documents_without_an_id_are_checked_each_on_its_own(spark, scratch):
     passage = " ".join(f"p{number}" for number in range(12))
     rows = [(None, f"so {passage}"), (None, "clean text"), (None, None), (1, passage), (2, "clean text")]

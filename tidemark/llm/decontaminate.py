@@ -74,8 +74,8 @@ def contaminated_spans(
     `window_words` consecutive words of an item, or the whole of a shorter item. Texts that are null or have no
     word hold no window. Rows that share an id count as one document; rows without an id are told apart by
     `unnamed_text`, a hash of their text that is null for all others. The first result has the id, `unnamed_text` and
-    `n_words`, one row per input row; the second the id, `unnamed_text`, the item, `first_word` and `past_word` of
-    each window found.
+    `n_words`, one row per input row; the second the id, `unnamed_text`, `first_word`, `past_word` and `items` of
+    each window found. However many items share a window, it is found once, with the ids of them all.
     """
 
     def item_fingerprints(items: list, texts: list) -> Iterator[dict]:
@@ -115,22 +115,17 @@ def contaminated_spans(
             f"id {id_type}, unnamed_text bigint, n_words bigint, found {_FINGERPRINT}",
         )
     )
-    candidates = scanned.select("id", "unnamed_text", F.inline("found"))
-    shared_windows = F.expr(
-        "transform(filter(sequence(0, size(d.windows) - 1), step -> d.windows[step] = i.windows[step]),"
-        " step -> d.place - step)"
-    )
-    spans = (
-        candidates.alias("d")
-        .join(items.alias("i"), ["hash", "length"])
-        .select("d.id", "d.unnamed_text", "i.item", "length", F.explode(shared_windows).alias("first_word"))
-        .select(
-            F.col("id").alias(id_column),
-            "unnamed_text",
-            F.col("item").alias(item_column),
-            "first_word",
-            (F.col("first_word") + F.col("length")).alias("past_word"),
-        )
+    each_window = F.posexplode("windows").alias("step", "window")
+    shared = ["hash", "length", "step", "window"]
+    known = items.select("item", "hash", "length", each_window).groupBy(shared)
+    candidates = scanned.select("id", "unnamed_text", F.inline("found")).select("*", each_window)
+    first_word = F.col("place") - F.col("step")
+    spans = candidates.join(known.agg(F.array_sort(F.collect_set("item")).alias("items")), shared).select(
+        F.col("id").alias(id_column),
+        "unnamed_text",
+        first_word.alias("first_word"),
+        (first_word + F.col("length")).alias("past_word"),
+        "items",
     )
     return scanned.select(F.col("id").alias(id_column), "unnamed_text", "n_words"), spans
 
@@ -140,7 +135,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> Data
 
     Takes the options of `contaminated_spans`. Items without an id mark words but are not listed.
     """
-    id_column, item_column = options.get("id_column", "doc_id"), options.get("item_column", "item_id")
+    id_column = options.get("id_column", "doc_id")
     counts, spans = contaminated_spans(documents, benchmark, **options)
     merged = F.expr(
         "aggregate(sort_array(spans), struct(0L AS words, 0L AS past), (total, span) -> struct("
@@ -152,9 +147,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> Data
         spans.groupBy(F.col(id_column).alias("hit_id"), F.col("unnamed_text").alias("hit_text"))
         .agg(
             F.collect_set(long_span.cast("struct<first_word: bigint, past_word: bigint>")).alias("spans"),
-            F.array_sort(F.collect_set(F.col(item_column).cast("string"))).alias("items"),
+            F.flatten(F.collect_set(F.col("items").cast("array<string>"))).alias("items"),
         )
-        .select("hit_id", "hit_text", merged.alias("n_hit"), "items")
+        .select("hit_id", "hit_text", merged.alias("n_hit"), F.array_sort(F.array_distinct("items")).alias("items"))
     )
     same = F.col(id_column).eqNullSafe(F.col("hit_id")) & F.col("unnamed_text").eqNullSafe(F.col("hit_text"))
     return counts.join(hits, same, "left").select(

@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import component_ids
 from tidemark.llm.membership import broadcast_slots, may_hold
-from tidemark.llm.texts import map_columns, settle
+from tidemark.llm.texts import bucket_count, map_columns, settle, settle_small
 from tidemark.llm.words import LOWER_CASE, distinct, fold, mix, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
+#: A chunk of a group has about so many sets, and n-grams in all of them, at most.
 CHUNK_SETS = 256
-BUCKETS_PER_PARTITION = 8
+CHUNK_TOKENS = 1 << 21
 #: Most sets have no similar one; a sparse sketch (32 MB) lets their chance hits stay below the number that counts.
 SEGMENT_SLOTS = 1 << 28
 
@@ -150,7 +151,7 @@ def _shared_segments(texts: DataFrame, segments_of: Callable[[str | None], tuple
     Names travel in packed arrays and only by their upper halves, next to those of their sets. Each batch sends at
     most two sets for a segment, so that no large group of copies meets in one bucket.
     """
-    buckets = np.uint64(BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = np.uint64(bucket_count(texts))
     half = np.uint64(32)
 
     def packed(texts: list) -> Iterator[dict]:
@@ -222,30 +223,33 @@ def similar_sets(
 
 
 def _group_members(profiles: DataFrame) -> DataFrame:
-    """Which sets (`set`) are compared in which group (`leader`).
+    """Which sets (`set`, of `n_shingles`) are compared in which group (`leader`).
 
     Similar sets have at least `least` segments in common. So each set can leave out the `least - 1` that most sets
     share, and still meets every similar one in a rarer segment: chance hits on common segments make no groups.
     """
-    sets = profiles.where("size(segments) > 0").select("set", "segments").dropDuplicates(["set"])
-    uses = sets.select("set", F.explode("segments").alias("own")).select(
-        "set", "own.least", F.explode("own.names").alias("segment")
+    sets = profiles.where("size(segments) > 0").select("set", "n_shingles", "segments").dropDuplicates(["set"])
+    uses = sets.select("set", "n_shingles", F.explode("segments").alias("own")).select(
+        "set", "n_shingles", "own.least", F.explode("own.names").alias("segment")
     )
     counts = uses.groupBy("segment").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = (
         uses.join(counts, "segment")
-        .groupBy("set", "least")
+        .groupBy("set", "n_shingles", "least")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "segment"))).alias("own"), F.sum("sets").alias("standing"))
     )
     rare = settle(
         ranked.where("size(own) >= least").select(
-            "set", "standing", F.explode(F.expr("slice(own, 1, int(size(own) - least + 1))")["segment"]).alias("segment")
+            "set",
+            "n_shingles",
+            "standing",
+            F.explode(F.expr("slice(own, 1, int(size(own) - least + 1))")["segment"]).alias("segment"),
         )
     )
     leaders = rare.groupBy("segment").agg(
         F.max(F.struct("standing", "set"))["set"].alias("leader"), F.count("*").alias("sets")
     )
-    return rare.join(leaders.where("sets > 1"), "segment").select("leader", "set").distinct()
+    return rare.join(leaders.where("sets > 1"), "segment").select("leader", "set", "n_shingles").distinct()
 
 
 def _token_sets(texts: DataFrame, profiles: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
@@ -278,13 +282,20 @@ def _chunk(name: Column, count: Column) -> Column:
     return F.pmod(F.xxhash64(name), count)
 
 
+def _chunks() -> Column:
+    """Into how many chunks a group's sets are dealt."""
+    return F.ceil(F.greatest(F.count("*") / CHUNK_SETS, F.sum("n_shingles") / CHUNK_TOKENS))
+
+
 def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within all groups. Groups of many sets are compared chunk by chunk."""
-    sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK_SETS).alias("chunks"))
-    chunked = members.join(sizes, "leader").withColumn("chunk", _chunk(F.col("set"), F.col("chunks")))
-    at_home = chunked.where(F.col("set") != F.col("leader")).select("leader", "chunk", "chunks", "set")
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    leading = sizes.select("leader", every_chunk, "chunks", F.col("leader").alias("set"))
+    """Links within all groups. Groups of many sets, or of very long ones, are compared chunk by chunk."""
+    # Only large groups are counted in a table of their own: their many members need not meet in one task for it.
+    sizes = settle_small(members.groupBy("leader").agg(_chunks().alias("chunks")).where("chunks > 1"))
+    dealt = members.join(sizes, "leader", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1).cast("long")))
+    chunked = dealt.withColumn("chunk", _chunk(F.col("set"), F.col("chunks")))
+    at_home = chunked.where(F.col("set") != F.col("leader"))
+    every_chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk")
+    leading = dealt.where(F.col("set") == F.col("leader")).select("leader", "set", every_chunk)
     schema = "one bigint, other bigint"
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
@@ -296,7 +307,9 @@ def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         )
 
     first = settle(
-        with_tokens(at_home.unionByName(leading), F.lit(False)).groupBy("leader", "chunk").applyInPandas(links, schema)
+        with_tokens(at_home.select("leader", "set", "chunk").unionByName(leading), F.lit(False))
+        .groupBy("leader", "chunk")
+        .applyInPandas(links, schema)
     )
     # In a group of several chunks, sets that the first comparison left apart from the leader visit the others.
     large = at_home.where("chunks > 1")
@@ -307,18 +320,18 @@ def _group_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     lead = settled.select(F.col("node").alias("leader"), F.col("component").alias("lead_component"))
     apart = (
         large.join(place, "set", "left")
-        .join(lead, "leader", "left")
+        .join(settle_small(lead.join(sizes, "leader", "left_semi")), "leader", "left")
         .where(~F.coalesce(F.col("component") == F.col("lead_component"), F.lit(False)))
     )
-    visitors = apart.select("leader", "chunks", "set", F.col("chunk").alias("home"))
-    counts = visitors.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK_SETS).alias("parties"))
+    visitors = apart.select("leader", "chunks", "set", "n_shingles", F.col("chunk").alias("home"))
+    counts = settle_small(visitors.groupBy("leader").agg(_chunks().alias("parties")))
     visiting = (
         visitors.join(counts, "leader")
         .select("leader", "set", "home", _chunk(F.col("set") + 1, F.col("parties")).alias("party"), every_chunk)
         .where("chunk <> home")
     )
     hosts = large.join(counts, "leader").select(
-        "leader", "chunk", "set", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
+        "leader", "chunk", "set", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parties") - 1)).alias("party")
     )
     blocks = (
         hosts.withColumn("visits", F.lit(False))

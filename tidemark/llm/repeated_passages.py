@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.membership import broadcast_slots, may_hold
-from tidemark.llm.texts import map_columns, settle
+from tidemark.llm.texts import bucket_count, map_columns, settle
 from tidemark.llm.words import AS_WRITTEN, covered, fold, mix, sliding_minimum, window_hashes, word_hashes
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 3
-BUCKETS_PER_PARTITION = 8
 SAMPLED_ONE_IN = 64
 FREQUENT_SHARE = 1 / 200
 MOST_FREQUENT = 1 << 16
@@ -187,7 +186,7 @@ def repeated_spans(
     frequent_grams = np.unique(_frequent_runs(texts, gram_words) >> np.uint64(1))
     frequent_windows = _frequent_runs(texts, window_words)
     first_documents = _first_documents(texts, frequent_windows, window_words)
-    buckets = BUCKETS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(texts)
 
     def super_k_mers(ids: list, texts: list) -> Iterator[dict]:
         packer = _Packer(buckets)

@@ -6,12 +6,17 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.workspace import shared_dir
 
-
 #: Texts can be long: batches of so many rows keep the memory of tasks small.
 ROWS_AT_ONCE = 1000
+#: A bucket is loaded whole. It takes what comes from about so many bytes of text.
+BUCKET_BYTES = 8 << 20
+BUCKETS_PER_PARTITION = 8
+#: Facts about groups are sent to all tasks up to this number of rows, and joined by a shuffle beyond it.
+BROADCAST_ROWS = 1_000_000
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -34,6 +39,19 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """How many buckets the work on a `text` column is dealt to: their size stays the same as the texts grow."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(BUCKETS_PER_PARTITION * partitions, -(-size // BUCKET_BYTES))
+
+
+def settle_small(frame: DataFrame) -> DataFrame:
+    """Settle a result that is mostly small; joins broadcast it only if it is."""
+    frame = settle(frame)
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
 def map_columns(frame: DataFrame, function: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     """Pass each batch's columns, as Python lists, to `function`, which yields dicts of result columns."""
     from pyspark.sql.pandas.types import to_arrow_schema
