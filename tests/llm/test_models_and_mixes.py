@@ -144,3 +144,16 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert all(row[3] + 1 == row[2] == row[4] for row in found)
     assert with_shards(rows).columns == [*rows.columns, "shard"]
     assert shard_slots(rows.limit(0)).count() == with_shards(rows.limit(0)).count() == 0
+
+
+def test_quality_border_counts_every_label(spark):
+    """Made-up texts of random letters, where bad ones have more blanks; the kinds overlap."""
+    draws = random.Random(5)
+    rows = []
+    for key in range(12_000):
+        good = key % 4 > 0
+        letters = ("abcdefgh" if good else "abcdef  ") + "xyz "
+        rows.append((key, "".join(draws.choices(letters, k=30)) + str(key), int(good)))
+    known = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = fit_quality(known.select("doc_id", "text"), known.select("doc_id", "quality"))
+    assert known.where(quality_score(model, F.col("text")) >= 0.5).count() == 9000

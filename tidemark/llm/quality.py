@@ -1,13 +1,14 @@
 """Text quality by pairwise ranking, after Bradley and Terry.
 
 Each document has a strength, linear in simple features of its text. In a pair of a good and a bad document the
-good one wins with the logistic probability of the difference in strength; the weights maximise that over many
-pairs. The quantile of strengths that the share of bad labels names then parts bad from good.
+good one wins with the logistic probability of the difference in strength; the weights maximise that over pairs that
+take in every labelled document. The quantile of all their strengths that the share of bad labels names then parts bad
+from good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,14 +16,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.texts import map_columns, small_batches
+from tidemark.llm.texts import map_columns, settle, small_batches
 from tidemark.llm.words import AS_WRITTEN, PIECE_BYTES, distinct, fold, word_hashes
 
-#: Labelled texts to learn from, per label, on average.
-TEXTS_PER_LABEL = 5000
-PAIRS = 40_000
-STEPS = 300
-_SEED = 71
+#: Labelled texts that one task pairs with each other, on average.
+TEXTS_PER_TASK = 20_000
+#: Newton steps at most; the search ends earlier once the weights hardly move.
+STEPS = 25
+_PENALTY = 1e-3
 
 
 def features(text: str | None) -> np.ndarray:
@@ -68,63 +69,107 @@ class QualityModel:
     weights: np.ndarray
     border: float
 
+    def strengths(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.middle) / self.spread, -8, 8) @ self.weights
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        strength = np.clip((rows - self.middle) / self.spread, -8, 8) @ self.weights - self.border
-        return 1 / (1 + np.exp(-np.clip(strength, -30, 30)))
-
-
-def fit_pairs(rows: np.ndarray, good: np.ndarray, bad_share: float) -> QualityModel:
-    """Learn from pairs of a good and a bad row; without both kinds, every text scores one half."""
-    middle, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-3
-    if good.all() or not good.any():
-        return QualityModel(middle, spread, np.zeros(rows.shape[1]), 0.0)
-    scaled = np.clip((rows - middle) / spread, -8, 8)
-    draws = np.random.default_rng(_SEED)
-    winners, losers = (draws.choice(np.flatnonzero(kind), PAIRS) for kind in (good, ~good))
-    ahead = scaled[winners] - scaled[losers]
-    weights, speed = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
+        return 1 / (1 + np.exp(-np.clip(self.strengths(rows) - self.border, -30, 30)))
+
+
+def _per_task(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum what `function` makes of the features and labels of each partition, in a fixed order."""
+
+    def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [frame for frame in frames if len(frame)]
+        if found:
+            part = pd.concat(found)
+            yield pd.DataFrame({"sums": [function(_matrix(part["row"]), part["good"].to_numpy(bool)).tolist()]})
+
+    # One row per task, as long as the square of the number of features.
+    return np.sum(sorted(row["sums"] for row in rows.mapInPandas(summed, "sums array<double>").collect()), axis=0)
+
+
+def _matrix(rows: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(float)
+
+
+def fit_pairs(rows: DataFrame) -> QualityModel:
+    """Learn from pairs of a good and a bad row; without both kinds, every text scores one half.
+
+    `rows` hold features as float32 bytes in `row`, and `good`. Every row is in at least one pair: within a partition
+    the rarer kind takes turns, and where it is missing, its mean over all rows stands in.
+    """
+
+    def moments(row: np.ndarray, good: np.ndarray) -> np.ndarray:
+        return np.concatenate(([len(row), good.sum()], row[good].sum(axis=0), row[~good].sum(axis=0), (row**2).sum(axis=0)))
+
+    sums = _per_task(rows, moments)
+    (count, n_good), (of_good, of_bad, squares) = sums[:2], sums[2:].reshape(3, -1)
+    middle = (of_good + of_bad) / count
+    spread = np.sqrt(np.maximum(squares / count - middle**2, 0)) + 1e-3
+    if n_good in (0, count):
+        return QualityModel(middle, spread, np.zeros(len(middle)), 0.0)
+    means = [np.clip((total / n - middle) / spread, -8, 8) for total, n in ((of_good, n_good), (of_bad, count - n_good))]
+
+    def slopes(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def of_task(row: np.ndarray, good: np.ndarray) -> np.ndarray:
+            scaled = np.clip((row - middle) / spread, -8, 8)
+            kinds = [scaled[kind] if kind.any() else mean[None] for kind, mean in zip((good, ~good), means)]
+            pairs = np.arange(max(map(len, kinds)))
+            ahead = kinds[0][pairs % len(kinds[0])] - kinds[1][pairs % len(kinds[1])]
+            lead = ahead @ weights
+            loses = 1 / (1 + np.exp(np.clip(lead, -30, 30)))
+            curve = (ahead * (loses * (1 - loses))[:, None]).T @ ahead
+            return np.concatenate(([len(pairs), -np.logaddexp(0, -lead).sum()], ahead.T @ loses, curve.ravel()))
+
+        found = _per_task(rows, of_task)
+        slope, curve = found[2 : 2 + len(weights)] / found[0], found[2 + len(weights) :].reshape(len(weights), -1) / found[0]
+        value = found[1] / found[0] - _PENALTY / 2 * weights @ weights
+        return value, slope - _PENALTY * weights, curve + _PENALTY * np.eye(len(weights))
+
+    weights, best, step = np.zeros(len(middle)), -np.inf, np.zeros(len(middle))
     for _ in range(STEPS):
-        wins = 1 / (1 + np.exp(-np.clip(ahead @ weights, -30, 30)))
-        slope = ahead.T @ (1 - wins) / PAIRS - 1e-3 * weights
-        speed = 0.9 * speed + slope
-        weights = weights + 0.05 * speed
-    strength = scaled @ weights
-    # Sampled rows stand for their label's share, so that the quantile is that of all labelled texts.
-    stand_for = np.where(good, (1 - bad_share) / good.sum(), bad_share / (~good).sum())
-    order = np.argsort(strength)
-    # A sum that rounding leaves just short of the share must not move the border in among the good ones.
-    last = min(int(np.searchsorted(np.cumsum(stand_for[order]), bad_share - 1e-9)), len(order) - 2)
-    return QualityModel(middle, spread, weights, float(strength[order[last : last + 2]].mean()))
+        value, slope, curve = slopes(weights + step)
+        if value < best:
+            step = step / 4
+            continue
+        weights, best, step = weights + step, value, np.linalg.solve(curve, slope)
+        if slope @ step < 1e-7:
+            break
+    return QualityModel(middle, spread, weights, _border(rows, QualityModel(middle, spread, weights, 0.0), int(count - n_good)))
+
+
+def _border(rows: DataFrame, model: QualityModel, n_bad: int) -> float:
+    """The middle between the strengths of rank `n_bad` and the next, of all rows."""
+
+    def strengths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                yield pd.DataFrame({"strength": model.strengths(_matrix(frame["row"]))})
+
+    ranked = rows.mapInPandas(strengths, "strength double").orderBy("strength").rdd.zipWithIndex()
+    return float(np.mean([row["strength"] for row, _ in ranked.filter(lambda one: one[1] in (n_bad - 1, n_bad)).collect()]))
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model from the `text` of `documents` and the `quality` of `labels` (1 good, 0 bad), which share `doc_id`.
 
-    The sample is drawn from the ids, so that only sampled texts leave the scan. None without any labelled text.
+    It learns from every labelled text. Features meet the labels, so no text is shuffled. None without labelled texts.
     """
-    known = labels.where("quality is not null").select("doc_id", "quality").join(
-        documents.select("doc_id"), "doc_id", "left_semi"
-    )
-    counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
-    if not counts:
-        return None
-    draw = F.pmod(F.xxhash64(F.lit(_SEED), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    rate = F.when(F.col("quality") == 1, TEXTS_PER_LABEL / counts.get(1, 1)).otherwise(
-        TEXTS_PER_LABEL / max(1, sum(counts.values()) - counts.get(1, 0))
-    )
-
-    def measured(labels: list, texts: list) -> Iterator[dict]:
-        yield {"good": [label == 1 for label in labels], "row": [features(text) for text in texts]}
-
-    # About two times TEXTS_PER_LABEL ids, whatever the number of labels.
-    drawn = F.broadcast(known.where(draw < rate))
-    sample = documents.select("doc_id", "text").join(drawn, "doc_id").select("quality", "text")
-    rows = map_columns(sample, measured, "good boolean, row array<double>").collect()
-    rows.sort()
-    if not rows:
+
+    def measured(keys: list, texts: list) -> Iterator[dict]:
+        yield {"doc_id": keys, "row": [features(text).astype(np.float32).tobytes() for text in texts]}
+
+    known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 1).alias("good"))
+    count = known.count()
+    if not count:
         return None
-    bad_share = 1 - counts.get(1, 0) / sum(counts.values())
-    return fit_pairs(np.array([row["row"] for row in rows]), np.array([row["good"] for row in rows]), bad_share)
+    key = documents.schema["doc_id"].dataType.simpleString()
+    rows = map_columns(documents.select("doc_id", "text"), measured, f"doc_id {key}, row binary").join(known, "doc_id")
+    # The same rows meet in every run, whatever order they are read in.
+    dealt = rows.repartition(-(-count // TEXTS_PER_TASK), "doc_id").sortWithinPartitions("doc_id", "good", "row")
+    dealt = settle(dealt.select("good", "row"))
+    return None if dealt.isEmpty() else fit_pairs(dealt)
 
 
 def quality_score(model: QualityModel | None, text: Column) -> Column:
