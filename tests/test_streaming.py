@@ -166,3 +166,10 @@ def test_ingest_recovers_from_a_stop_between_writing_and_committing(spark, scrat
 def test_entry_functions_run(spark):
     assert reports.stream_bucket_totals(spark, tables("sf0.001")).count() > 0
     assert ingest.stream_ingest_dedupe(spark, tables("sf0.001")).count() > 0
+
+
+def test_ingest_remembers_ids_by_its_table_alone(spark, scratch):
+    files = _split(spark, ["data_load_date"], parts=2)
+    out, ckpt = scratch + "/dedup", scratch + "/ckpt"
+    _two_phase(spark, files, lambda s: ingest.ingest_deduplicated(s, out, ckpt))
+    assert os.path.exists(ckpt + "/offsets") and not os.path.exists(ckpt + "/state")

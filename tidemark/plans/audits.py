@@ -159,13 +159,14 @@ DEDUPE_MESSAGES_SQL = f"""SELECT {', '.join(MESSAGE_COLUMNS)} FROM (
 def first_loaded_copies(rows: DataFrame) -> DataFrame:
     """One row per message id: a copy with the earliest load day (NULL counts as latest).
 
-    ``min_by`` over a struct ordering key is an aggregate with a partial (map-side)
+    The minimum of a struct that starts with the load day is an aggregate with a partial (map-side)
     phase, so no id's copies are sorted or collected together.  Ties between
     differing copies resolve to the smallest row, deterministically.
     """
     rest = [c for c in rows.columns if c != "message_sid"]
-    order = F.struct(F.col("data_load_date").isNull(), F.col("data_load_date"), *[F.col(c) for c in rest])
-    kept = rows.groupBy("message_sid").agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("_row"))
+    load = F.col("data_load_date")
+    order = F.struct(load.isNull().alias("_late"), load.alias("_load"), *[F.col(c) for c in rest])
+    kept = rows.groupBy("message_sid").agg(F.min(order).alias("_row"))
     return kept.select("message_sid", *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 

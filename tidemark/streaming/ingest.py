@@ -1,14 +1,11 @@
 """Streaming ingest that writes each message id once: the first-loaded copy.
 
-A streaming aggregation keyed by message id keeps, in the state store, the
-copy from the earliest micro-batch holding the id, and within that batch the
-one with the earliest load day (NULL counting as latest).  With the log
-arriving in load-day order that is the first-loaded copy.  Because a later
-copy can never displace it, an id is
-written exactly in the batch where its chosen copy arrived; re-emitted ids
-from later batches are recognised and skipped.  Each batch's new rows are
-staged and renamed to ``batch_id=<n>``, so a replayed batch after a restart
-neither loses nor repeats an id.  All of it runs in built-in JVM operators.
+The written table is all that the ingest needs to remember.  Each micro-batch
+is reduced to one copy per id, the one with the earliest load day (NULL
+counting as latest), and ids that the table already holds are dropped.  With
+the log arriving in load-day order that leaves the first-loaded copies.  Each
+batch's new rows are staged and renamed to ``batch_id=<n>``, so a replayed
+batch after a restart neither loses nor repeats an id.
 """
 
 from __future__ import annotations
@@ -16,37 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.audits import DEDUPE_MESSAGES_SQL, first_loaded_copies
 from tidemark.schema import MESSAGE_COLUMNS, MESSAGE_LOG_SCHEMA
 from tidemark.sinks.merge import add_batch, read_batches
 from tidemark.streaming.reports import checkpoint_of, log_stream
 from tidemark.workspace import fresh_path
 
-_REST = [c for c in MESSAGE_COLUMNS if c != "message_sid"]
 
-
-def first_copies_stream(stream: DataFrame) -> DataFrame:
-    """Per id: the chosen copy (with the batch time it arrived) and the latest batch time."""
-    seen = stream.withColumn("_seen", F.current_timestamp())
-    order = F.struct(
-        F.col("_seen"), F.col("data_load_date").isNull(), F.col("data_load_date"), *[F.col(c) for c in _REST]
-    )
-    return seen.groupBy("message_sid").agg(
-        F.min_by(F.struct(*[F.col(c) for c in _REST], F.col("_seen")), order).alias("_first"),
-        F.max("_seen").alias("_last"),
-    )
+def _unwritten(batch: DataFrame, output: str) -> DataFrame:
+    """The first-loaded copy of each of the batch's ids that ``output`` lacks."""
+    first = first_loaded_copies(batch).select(*MESSAGE_COLUMNS)
+    written = read_deduplicated(batch.sparkSession, output).select(F.col("message_sid").alias("written_sid"))
+    return first.join(written, F.col("message_sid").eqNullSafe(F.col("written_sid")), "left_anti")
 
 
 def ingest_deduplicated(stream: DataFrame, output: str, checkpoint: str, until_done: bool = True):
     """Append each message id's first-loaded copy to ``output`` exactly once."""
-    spark = stream.sparkSession
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first._seen") == F.col("_last")).select(
-            "message_sid", *[F.col(f"_first.{c}").alias(c) for c in _REST]
-        )
-        add_batch(new, output, batch_id)
+        add_batch(_unwritten(batch, output), output, batch_id)
 
-    writer = first_copies_stream(stream).writeStream.outputMode("update").foreachBatch(commit)
+    writer = stream.writeStream.foreachBatch(commit)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer
     handle = writer.start()
@@ -67,11 +54,5 @@ def stream_ingest_dedupe(spark: SparkSession, tables_dir: str, output: str | Non
     return read_deduplicated(spark, output)
 
 
-def _dedupe_sql() -> str:
-    from tidemark.plans.audits import DEDUPE_MESSAGES_SQL
-
-    return DEDUPE_MESSAGES_SQL
-
-
 # Equal to the batch dedupe: one copy per id, earliest load day first.
-STREAM_INGEST_DEDUPE_SQL = _dedupe_sql()
+STREAM_INGEST_DEDUPE_SQL = DEDUPE_MESSAGES_SQL
