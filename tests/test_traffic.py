@@ -2,6 +2,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import tables
+from tidemark.operators.queueing import queue_delays
 from tidemark.plans import accounts, burstiness, reports
 
 CASES = [
@@ -26,3 +27,15 @@ def test_traffic_matches_sql(spark, sf, fn, sql):
 
 def test_min_rate_cap_matches_brute_force(spark):
     assert_same(accounts.min_rate_cap_search(spark, tables("sf0.001")), accounts.MIN_RATE_CAP_SEARCH_SQL, tables("sf0.001"))
+
+
+def test_several_caps_give_the_delays_of_each(spark):
+    rows = spark.createDataFrame(
+        [(key, i * i * 40_000_000 % 2_000_000_000, 1, 3, None) for key in "ab" for i in range(60)],
+        "account string, us bigint, one int, three int, none int",
+    )
+    together = queue_delays(rows, ["account"], ["one", "three", "none"])
+    for cap in ("one", "three"):
+        alone = queue_delays(rows, ["account"], cap).select("account", "us", "delay_scaled")
+        assert sorted(alone.collect()) == sorted(together.select("account", "us", f"delay_{cap}").collect())
+    assert together.where("delay_none is not null").isEmpty()

@@ -80,31 +80,38 @@ def sessions(
 def queue_delays(
     rows: DataFrame,
     keys: Sequence[str],
-    cap: str = "cap",
+    cap: str | Sequence[str] = "cap",
     us: str = "us",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Add ``delay_scaled``: queueing delay in microseconds times the cap.
 
-    Per key (account, or account and candidate cap) in time order, message i
-    leaves at ``max(t_i, s_(i-1) + 1/cap)``.  Ties may take any order; the
-    multiset of delays does not depend on it.
+    Per key in time order, message i leaves at ``max(t_i, s_(i-1) + 1/cap)``.
+    Ties may take any order; the multiset of delays does not depend on it.
+    With a list of cap columns, each gets its own ``delay_<column>``, and the
+    rows are still shuffled and sorted once.  A NULL cap gives a NULL delay.
     """
     keys = list(keys)
+    names = {cap: "delay_scaled"} if isinstance(cap, str) else {c: f"delay_{c}" for c in cap}
     step = F.lit(MICROS).cast("long")
     r = rows if "_chunk" in rows.columns else with_chunk(rows, us, chunk_seconds)
     w = Window.partitionBy(*keys, "_chunk").orderBy(us)
     r = r.withColumn("_li", (F.row_number().over(w) - 1).cast("long"))
-    r = r.withColumn("_t", F.col(us) * F.col(cap).cast("long"))
-    r = r.withColumn("_v", F.col("_t") - F.col("_li") * step)
-    r = r.withColumn("_lp", F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = r.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.max("_v").alias("_cm"))
+    time = {c: F.col(us) * F.col(c).cast("long") for c in names}
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    r = r.withColumns({f"_lp_{c}": F.max(time[c] - F.col("_li") * step).over(upto) for c in names})
+    summary = r.groupBy(*keys, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.max(f"_lp_{c}").alias(f"_cm_{c}") for c in names]
+    )
     ws = Window.partitionBy(*keys).orderBy("_chunk")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long"))
-    summary = summary.withColumn("_pb", F.max(F.col("_cm") - F.col("_off") * step).over(before))
-    summary = summary.select(*keys, "_chunk", "_off", "_pb")
-    joined = r.join(summary, keys + ["_chunk"])
-    prefix = F.greatest(F.col("_pb"), F.col("_lp") - F.col("_off") * step)
-    leave = prefix + (F.col("_off") + F.col("_li")) * step
-    return joined.withColumn("delay_scaled", leave - F.col("_t")).drop("_chunk", "_li", "_t", "_v", "_lp", "_off", "_pb")
+    earlier = [F.max(F.col(f"_cm_{c}") - F.col("_off") * step).over(before).alias(f"_pb_{c}") for c in names]
+    joined = r.join(summary.select(*keys, "_chunk", "_off", *earlier), keys + ["_chunk"])
+    place = (F.col("_off") + F.col("_li")) * step
+
+    def delay(c: str) -> Column:
+        return F.greatest(F.col(f"_pb_{c}"), F.col(f"_lp_{c}") - F.col("_off") * step) + place - time[c]
+
+    helpers = [f"{kind}_{c}" for kind in ("_lp", "_pb") for c in names]
+    return joined.withColumns({name: delay(c) for c, name in names.items()}).drop("_chunk", "_li", "_off", *helpers)

@@ -204,15 +204,26 @@ def peaks_under_account_cap(
     )
 
 
-def _max_delay_ok(rows: DataFrame, candidates: DataFrame, limit_seconds: int) -> DataFrame:
-    """Per (account, cap): does every delay stay within ``limit_seconds``?"""
+def _tried_caps(rows: DataFrame, candidates: DataFrame, count: int, limit_seconds: int) -> DataFrame:
+    """Per account, the largest of its candidate ``caps`` that fails and the smallest that keeps the limit."""
     # Caps meet messages by account and time chunk, so one account's messages spread over many tasks.
+    # They are columns, not copies of the messages.
+    names = [f"cap_{i}" for i in range(count)]
+    columns = candidates.select("account_sid", *[F.get("caps", F.lit(i)).alias(name) for i, name in enumerate(names)])
     chunked = with_chunk(rows)
-    per_chunk = chunked.select("account_sid", "_chunk").distinct().join(candidates, "account_sid")
-    tried = chunked.join(per_chunk, ["account_sid", "_chunk"])
-    delays = queue_delays(tried, ["account_sid", "cap"])
-    worst = delays.groupBy("account_sid", "cap").agg(F.max("delay_scaled").alias("worst"))
-    return worst.withColumn("ok", F.col("worst") <= F.col("cap").cast("long") * (limit_seconds * MICROS))
+    per_chunk = chunked.select("account_sid", "_chunk").distinct().join(columns, "account_sid")
+    delays = queue_delays(chunked.join(per_chunk, ["account_sid", "_chunk"]), ["account_sid"], names)
+    worst = delays.groupBy("account_sid").agg(*[F.max(name).alias(name) for name in [*names, *(f"delay_{n}" for n in names)]])
+    tried = F.array(*[F.struct(F.col(n).alias("cap"), F.col(f"delay_{n}").alias("worst")) for n in names])
+
+    def fits(one: F.Column) -> F.Column:
+        return one["worst"] <= one["cap"].cast("long") * (limit_seconds * MICROS)
+
+    return worst.select(
+        "account_sid",
+        F.array_max(F.filter(tried, lambda one: ~fits(one)))["cap"].alias("fail"),
+        F.array_min(F.filter(tried, fits))["cap"].alias("pass"),
+    )
 
 
 def min_rate_cap_search(
@@ -233,7 +244,11 @@ def min_rate_cap_search(
     rows = outbound_times(spark, tables_dir).select("account_sid", "us")
     counts = rows.groupBy("account_sid").agg(F.count(F.lit(1)).alias("messages"))
     # lo: a cap known to fail (0 = none tried); hi: a cap known to pass (max_cap + 1 = none).
-    state = counts.select("account_sid", F.lit(0).alias("lo"), F.lit(max_cap + 1).alias("hi")).checkpoint()
+    # Even if all of an account's messages came at once, this cap would send them within the limit.
+    enough = F.greatest(F.lit(1), F.ceil((F.col("messages") - 1) / F.lit(limit_seconds))) if limit_seconds else F.lit(None)
+    state = counts.select(
+        "account_sid", F.lit(0).alias("lo"), F.least(F.lit(max_cap + 1), enough).cast("int").alias("hi")
+    ).checkpoint()
     while True:
         open_ = state.where(F.col("hi") - F.col("lo") > 1)
         if open_.isEmpty():
@@ -245,12 +260,7 @@ def min_rate_cap_search(
                 lambda k: F.col("lo") + F.ceil(k * span / F.least(span, F.lit(per_pass))).cast("int"),
             )
         )
-        candidates = open_.select("account_sid", F.explode(picks).alias("cap"))
-        verdict = _max_delay_ok(rows, candidates, limit_seconds)
-        moved = verdict.groupBy("account_sid").agg(
-            F.max(F.when(~F.col("ok"), F.col("cap"))).alias("fail"),
-            F.min(F.when(F.col("ok"), F.col("cap"))).alias("pass"),
-        )
+        moved = _tried_caps(rows, open_.select("account_sid", picks.alias("caps")), per_pass, limit_seconds)
         state = (
             state.join(moved, "account_sid", "left")
             .select(
