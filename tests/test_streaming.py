@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import tables
+from tidemark.operators import subtotals
 from tidemark.plans.storage import read_report_table
 from tidemark.streaming import ingest, reports
 
@@ -173,3 +174,10 @@ def test_ingest_remembers_ids_by_its_table_alone(spark, scratch):
     out, ckpt = scratch + "/dedup", scratch + "/ckpt"
     _two_phase(spark, files, lambda s: ingest.ingest_deduplicated(s, out, ckpt))
     assert os.path.exists(ckpt + "/offsets") and not os.path.exists(ckpt + "/state")
+
+
+def test_larger_batches_take_more_tasks(spark, monkeypatch):
+    batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
+    monkeypatch.setattr(subtotals, "ROWS_PER_PARTITION", 100)
+    totals = reports._batch_totals(batch, (3, 7))
+    assert totals.rdd.getNumPartitions() >= batch.count() * 2 / 100 > 8

@@ -18,7 +18,7 @@ from tidemark.functions.timeparts import event_day
 from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals
 from tidemark.operators.peaks import daily_peaks
 from tidemark.operators.selection import keep_countries
-from tidemark.operators.subtotals import subtotal_levels
+from tidemark.operators.subtotals import partitions_for, subtotal_levels, summed_parts
 from tidemark.plans.pipeline import labelled_buckets
 from tidemark.plans.reports import DEFAULT_WIDTHS
 from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, TOTAL_COLUMNS
@@ -89,7 +89,12 @@ def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame
 
 
 def _batch_totals(batch: DataFrame, widths: Sequence[int]) -> DataFrame:
-    return bucket_totals(labelled_buckets(batch, widths)).select(*BUCKET_TOTALS_SCHEMA.names)
+    """A batch's bucket totals. Larger batches take more tasks, not larger ones."""
+    partitions = partitions_for(batch.sparkSession, batch.count() * len(widths))
+    # Totals only ask whether a message went through a service, so its long id stays behind.
+    batch = batch.withColumn("messaging_app_sid", F.when(F.col("messaging_app_sid").isNotNull(), F.lit(True)))
+    rows = labelled_buckets(batch, widths).repartition(partitions, "w_minute")
+    return bucket_totals(rows).select(*BUCKET_TOTALS_SCHEMA.names)
 
 
 def maintain_bucket_totals(
@@ -103,11 +108,9 @@ def maintain_bucket_totals(
     return _run(rows.writeStream.foreachBatch(add), checkpoint, until_done)
 
 
-def read_bucket_totals(spark: SparkSession, table: str, days: Sequence | None = None) -> DataFrame:
-    """Totals of everything streamed so far, one row per bucket group (optionally of some days only)."""
+def read_bucket_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Totals of everything streamed so far, one row per bucket group."""
     parts = read_batches(spark, table, BUCKET_TOTALS_SCHEMA)
-    if days is not None:
-        parts = parts.where(F.col("date").isin(list(days)))
     # A total is NULL only if it is NULL in every batch, as in one pass over all rows.
     return parts.groupBy(*BUCKET_KEYS).agg(*[F.sum(c).alias(c) for c in TOTAL_COLUMNS])
 
@@ -145,7 +148,8 @@ def maintain_daily_peaks(
         # One row per calendar day: bounded by the time span, not by the data size.
         days = [day for (day,) in added.select("date").distinct().collect()]
         if days:
-            levels = subtotal_levels(read_bucket_totals(spark, totals, days), bucket)
+            parts = read_batches(spark, totals, BUCKET_TOTALS_SCHEMA).where(F.col("date").isin(days))
+            levels = subtotal_levels(summed_parts(parts, BUCKET_KEYS), bucket, placed=True)
             overwrite_report_days(spark, daily_peaks(levels, REPORT_KEYS), table)
 
     return _run(rows.writeStream.foreachBatch(refresh), checkpoint, until_done)
