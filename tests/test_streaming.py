@@ -181,3 +181,12 @@ def test_larger_batches_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(subtotals, "ROWS_PER_PARTITION", 100)
     totals = reports._batch_totals(batch, (3, 7))
     assert totals.rdd.getNumPartitions() >= batch.count() * 2 / 100 > 8
+
+
+def test_more_stored_totals_take_more_tasks(spark, monkeypatch):
+    batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
+    parts = reports._batch_totals(batch, (3,)).cache()
+    monkeypatch.setattr(subtotals, "ROWS_PER_PARTITION", 100)
+    summed = subtotals.summed_parts(parts.union(parts), reports.BUCKET_KEYS)
+    assert summed.count() == parts.count()
+    assert summed.rdd.getNumPartitions() >= parts.count() * 2 / 100 > 8
