@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import tables
 from tests.test_reruns import event, loaded, write_log
+from tidemark.operators.subtotals import subtotal_levels
 from tidemark.plans import nightly
 from tidemark.plans.audits import first_loaded_copies, split_invalid
 from tidemark.plans.pipeline import peak_report
@@ -80,3 +81,12 @@ def test_catching_up_equals_the_sql(spark, scratch):
     again = nightly.nightly_report_refresh(spark, tables("odd"), scratch + "/store")
     assert_same(again, nightly.NIGHTLY_REPORT_REFRESH_SQL, tables("odd"))
     assert dt.date(2026, 10, 5) in nightly.loaded_days(spark, scratch + "/store")
+
+
+def test_subtotals_are_copied_after_the_shuffle(spark):
+    totals = spark.range(10).selectExpr(
+        "'SMS' as channel_name", "'Long Code' as phone_number_type", "id as provider", "id as w_minute", "id as segments"
+    )
+    plan = subtotal_levels(totals, ["w_minute"], ["segments"])._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tidemark.functions.timeparts import event_day
 from tidemark.operators.buckets import BUCKET_KEYS
 from tidemark.operators.peaks import daily_peaks
-from tidemark.operators.subtotals import subtotal_levels
+from tidemark.operators.subtotals import subtotal_levels, summed_parts
 from tidemark.plans import sqltext
 from tidemark.plans.audits import DEDUPE_MESSAGES_SQL, first_loaded_copies, split_invalid
 from tidemark.plans.pipeline import range_bucket_totals
@@ -52,39 +52,40 @@ def _set_aside(pending: Change, bad: DataFrame, load_days: Iterable[dt.date | No
     pending.replace(QUARANTINE, known.unionByName(bad).select(*QUARANTINE_SCHEMA.names).distinct(), LOAD_DAY)
 
 
-def _contested(pending: Change, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored copies that arrived ones may replace, and the ids whose stored copy was loaded earlier.
+def _contests(pending: Change, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids whose stored copy goes on counting, and those whose copy is withdrawn with the day it counted for.
 
-    Ids and days are compared first, so whole rows are read only for days that hold such a copy.
+    Ids and days are compared first. Whole rows are compared only for ids whose stored copy was not loaded earlier.
     """
     loads = arrived.select("message_sid", F.col(LOAD_DAY).alias("arrived_load"))
     held = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY).select("message_sid", EVENT_DAY, LOAD_DAY)
     held = held.join(loads, "message_sid").withColumn("earlier", F.col(LOAD_DAY) < F.col("arrived_load")).checkpoint()
+    open_ids = held.where("not earlier").select("message_sid")
     days = [row[0] for row in held.where("not earlier").select(EVENT_DAY).distinct().collect()]
-    rows = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, days)
-    return (
-        rows.join(held.where("not earlier").select("message_sid"), "message_sid", "left_semi"),
-        held.where("earlier").select("message_sid"),
-    )
+    stored = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, days).join(open_ids, "message_sid", "left_semi")
+    rivals = arrived.join(open_ids, "message_sid", "left_semi").select(*MESSAGE_COLUMNS, F.lit(True).alias("is_new"))
+    # Equal copies differ in the last column only, so the stored one stays.
+    both = stored.select(*MESSAGE_COLUMNS, F.lit(False).alias("is_new")).unionByName(rivals)
+    winners = first_loaded_copies(both).select("message_sid", "is_new").checkpoint()
+    stay = held.where("earlier").select("message_sid").unionByName(winners.where("not is_new").select("message_sid"))
+    withdrawn = held.join(winners.where("is_new"), "message_sid", "left_semi").select("message_sid", EVENT_DAY)
+    return stay, withdrawn.checkpoint()
 
 
 def _count_once(pending: Change, good: DataFrame) -> tuple[DataFrame, set[dt.date], set[dt.date]]:
     """Store the arrived rows that count from now on; returns them, their days, and the days that lost rows."""
-    arrived = first_loaded_copies(good).checkpoint()
-    stored, settled = _contested(pending, arrived)
-    candidates = arrived.join(settled, "message_sid", "left_anti").withColumn("is_new", F.lit(True))
-    # Equal copies differ in the last column only, so the stored one stays.
-    both = stored.select(*MESSAGE_COLUMNS, F.lit(False).alias("is_new")).unionByName(candidates)
-    counted = first_loaded_copies(both).where("is_new").select(*MESSAGE_COLUMNS, event_day().alias(EVENT_DAY)).checkpoint()
-    withdrawn = stored.join(counted.select("message_sid"), "message_sid", "left_semi").select("message_sid", EVENT_DAY)
-    withdrawn = withdrawn.checkpoint()
-
-    losing = {row[0] for row in withdrawn.select(EVENT_DAY).distinct().collect()}
-    gaining = {row[0] for row in counted.select(EVENT_DAY).distinct().collect()}
-    if losing:
-        left = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, losing).join(withdrawn, "message_sid", "left_anti")
-        pending.replace(MESSAGES, left, EVENT_DAY, covered=losing)
-    return pending.add(MESSAGES, counted, EVENT_DAY), gaining, losing
+    arrived = first_loaded_copies(good)
+    counted, losing = arrived, set()
+    if pending.days(MESSAGES):
+        arrived = arrived.checkpoint()
+        stay, withdrawn = _contests(pending, arrived)
+        counted = arrived.join(stay, "message_sid", "left_anti")
+        losing = {row[0] for row in withdrawn.select(EVENT_DAY).distinct().collect()}
+        if losing:
+            left = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, losing).join(withdrawn, "message_sid", "left_anti")
+            pending.replace(MESSAGES, left, EVENT_DAY, covered=losing)
+    counted = pending.add(MESSAGES, counted.select(*MESSAGE_COLUMNS, event_day().alias(EVENT_DAY)), EVENT_DAY)
+    return counted, {row[0] for row in counted.select(EVENT_DAY).distinct().collect()}, losing
 
 
 def take_in(
@@ -122,9 +123,8 @@ def take_in(
             if again:
                 pending.replace(TOTALS, totals(pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, again)), "date", again)
             parts = pending.read(TOTALS, added.schema, "date", reported)
-            # A total is NULL only if it is NULL in every part, as in one pass over all messages.
-            summed = parts.groupBy(*BUCKET_KEYS).agg(*[F.sum(name).alias(name) for name in TOTAL_COLUMNS])
-            levels = subtotal_levels(summed, [key for key in BUCKET_KEYS if key not in DIMENSIONS])
+            summed = summed_parts(parts, BUCKET_KEYS)
+            levels = subtotal_levels(summed, [key for key in BUCKET_KEYS if key not in DIMENSIONS], placed=True)
             report = daily_peaks(levels, REPORT_KEYS).select(*REPORT_COLUMNS)
             pending.replace(REPORT, report, "date", covered=reported)
         pending.marks |= {settings, *(f"loaded {day}" for day in load_days if day)}
