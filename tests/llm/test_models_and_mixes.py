@@ -10,7 +10,7 @@ from tests.conftest import tables
 from tidemark.llm.language import document_languages, predict_languages
 from corpus_pipeline import mix_sources
 from tidemark.llm.mixing import water_fill, with_copies
-from tidemark.llm.quality import document_quality, fit_quality, quality_score
+from tidemark.llm.quality import _per_task, document_quality, fit_quality, quality_score
 from tidemark.llm.sharding import shard_slots, with_shards
 from tidemark.llm.top_matches import _within_reach, top_matches
 
@@ -157,3 +157,15 @@ def test_quality_border_counts_every_label(spark):
     known = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
     model = fit_quality(known.select("doc_id", "text"), known.select("doc_id", "quality"))
     assert known.where(quality_score(model, F.col("text")) >= 0.5).count() == 9000
+
+
+def test_quality_sums_reach_the_driver_once_however_many_tasks_there_are(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(np.array([number, 1], np.float32).tobytes(), True) for number in range(40)], "row binary, good boolean"
+    )
+    received, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: received.append(collect(frame)) or received[-1])
+    for tasks in (1, 8):
+        sums = _per_task(rows.repartition(tasks), lambda row, good: np.concatenate((row.sum(axis=0), np.ones(3000))))
+        assert sums[:2].tolist() == [780, 40] and len(sums) == 3002
+    assert len(received[0]) == len(received[1])

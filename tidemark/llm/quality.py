@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from tidemark.llm.words import AS_WRITTEN, PIECE_BYTES, distinct, fold, word_has
 
 #: Labelled texts that one task pairs with each other, on average.
 TEXTS_PER_TASK = 20_000
+#: What tasks find is summed in pieces of so many numbers.
+PIECE_NUMBERS = 1024
 #: Newton steps at most; the search ends earlier once the weights hardly move.
 STEPS = 25
 _PENALTY = 1e-3
@@ -77,16 +80,29 @@ class QualityModel:
 
 
 def _per_task(rows: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum what `function` makes of the features and labels of each partition, in a fixed order."""
+    """Sum what `function` makes of the features and labels of each partition, in a fixed order.
 
-    def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A result is as long as the square of the number of features. It is cut into pieces that are summed by tasks, so
+    that a single sum reaches the driver, however many partitions there are.
+    """
+
+    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = [frame for frame in frames if len(frame)]
         if found:
             part = pd.concat(found)
-            yield pd.DataFrame({"sums": [function(_matrix(part["row"]), part["good"].to_numpy(bool)).tolist()]})
-
-    # One row per task, as long as the square of the number of features.
-    return np.sum(sorted(row["sums"] for row in rows.mapInPandas(summed, "sums array<double>").collect()), axis=0)
+            result = function(_matrix(part["row"]), part["good"].to_numpy(bool))
+            begins = range(0, len(result), PIECE_NUMBERS)
+            numbers = [result[begin : begin + PIECE_NUMBERS].tobytes() for begin in begins]
+            yield pd.DataFrame({"begin": begins, "part": TaskContext.get().partitionId(), "numbers": numbers})
+
+    def summed(alike: pd.DataFrame) -> pd.DataFrame:
+        numbers = alike.sort_values("part")["numbers"]
+        total = np.sum([np.frombuffer(piece) for piece in numbers], axis=0)
+        return pd.DataFrame({"begin": alike["begin"][:1], "numbers": [total.tobytes()]})
+
+    cut = rows.mapInPandas(pieces, "begin int, part int, numbers binary")
+    sums = cut.groupBy("begin").applyInPandas(summed, "begin int, numbers binary").collect()
+    return np.concatenate([np.frombuffer(numbers) for _, numbers in sorted(sums)])
 
 
 def _matrix(rows: pd.Series) -> np.ndarray:
