@@ -183,6 +183,13 @@ def test_larger_batches_take_more_tasks(spark, monkeypatch):
     assert totals.rdd.getNumPartitions() >= batch.count() * 2 / 100 > 8
 
 
+def test_messages_are_not_copied_per_width_before_they_are_shuffled(spark):
+    batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
+    totals = reports._batch_totals(batch, (3, 7))
+    assert {row.m_window for row in totals.select("m_window").distinct().collect()} == {3, 7}
+    assert "Generate" not in totals._jdf.queryExecution().executedPlan().toString()
+
+
 def test_more_stored_totals_take_more_tasks(spark, monkeypatch):
     batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
     parts = reports._batch_totals(batch, (3,)).cache()

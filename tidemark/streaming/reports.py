@@ -8,6 +8,7 @@ no state, needs no watermark and loses no row, whatever order rows arrive in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tidemark.schema import DIMENSIONS, MESSAGE_LOG_SCHEMA, REPORT_KEYS, TOTAL_C
 from tidemark.plans.storage import overwrite_report_days, read_report_table
 from tidemark.sinks.merge import add_batch, read_batches
 from tidemark.sources.tables import marking_absent_columns, require_columns
-from tidemark.spec import DEFAULT_GRACE_DAYS
+from tidemark.spec import DEFAULT_GRACE_DAYS, normalize_widths
 from tidemark.workspace import fresh_path
 
 BUCKET_TOTALS_SCHEMA = T.StructType(
@@ -89,12 +90,18 @@ def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame
 
 
 def _batch_totals(batch: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A batch's bucket totals. Larger batches take more tasks, not larger ones."""
+    """A batch's bucket totals. Larger batches take more tasks, not larger ones.
+
+    Each width reads the batch for itself, so that no task has to sort copies of its messages for all widths at once.
+    """
     partitions = partitions_for(batch.sparkSession, batch.count() * len(widths))
     # Totals only ask whether a message went through a service, so its long id stays behind.
     batch = batch.withColumn("messaging_app_sid", F.when(F.col("messaging_app_sid").isNotNull(), F.lit(True)))
-    rows = labelled_buckets(batch, widths).repartition(partitions, "w_minute")
-    return bucket_totals(rows).select(*BUCKET_TOTALS_SCHEMA.names)
+    totals = [
+        bucket_totals(labelled_buckets(batch, [width]).repartition(partitions, "w_minute"))
+        for width in normalize_widths(widths)
+    ]
+    return reduce(DataFrame.unionByName, totals).select(*BUCKET_TOTALS_SCHEMA.names)
 
 
 def maintain_bucket_totals(
