@@ -37,6 +37,19 @@ def test_days_are_replaced_added_and_emptied(spark, scratch):
     assert stored(spark, path) == ([("d", NEW)], 0)
 
 
+def test_a_change_knows_its_days_without_reading_rows(spark, scratch):
+    path = scratch + "/store"
+    with change(spark, path) as pending:
+        pending.add("report", rows(spark, ("a", OLD), ("b", None)), "date")
+        assert pending.changed_days("report") == {OLD, None}
+    with change(spark, path) as pending:
+        assert pending.changed_days("report") == pending.changed_days("log") == set()
+        pending.add("report", rows(spark, ("c", NEW)), "date")
+        pending.replace("report", rows(spark), "date", covered=[OLD])
+        assert pending.changed_days("report") == {OLD, NEW}
+    assert stored(spark, path) == ([("c", NEW)], 1)
+
+
 @pytest.mark.parametrize("step", ["write_text", "exists", "rename"])
 def test_a_stop_at_any_step_leaves_all_tables_as_they_were(spark, scratch, monkeypatch, step):
     path = scratch + "/store"

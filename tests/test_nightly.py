@@ -83,6 +83,36 @@ def test_catching_up_equals_the_sql(spark, scratch):
     assert dt.date(2026, 10, 5) in nightly.loaded_days(spark, scratch + "/store")
 
 
+def test_rows_are_not_read_again_for_the_load_days_that_they_were_chosen_by(spark, scratch, monkeypatch):
+    made_up_log(spark, scratch + "/log")
+    spark.createDataFrame([], "id string").write.parquet(scratch + "/log/account_allowlist.parquet")
+    told = []
+
+    def noted(spark, store, rows, allowlist, covered, widths, load_days):
+        told.append(load_days)
+        assert load_days == {row[0] for row in rows.select("data_load_date").distinct().collect()}
+        take_in_all(spark, store, rows, allowlist, covered, widths, load_days)
+
+    take_in_all = nightly.take_in
+    monkeypatch.setattr(nightly, "take_in", noted)
+    for _ in range(2):
+        nightly.nightly_report_refresh(spark, scratch + "/log", scratch + "/store", load_days_a_run=4)
+    assert [len(days) for days in told] == [5, 2, 1] and told[2] == {None}
+
+
+def test_later_copies_leave_stored_messages_alone(spark, scratch):
+    rows = [("SM1", event(5), loaded(5)), ("SM2", event(6), loaded(5)), ("SM1", event(7), loaded(6)), ("SM3", event(7), loaded(6))]
+    messages = read_message_log(spark, write_log(spark, scratch + "/log", rows) + "/message_log.parquet")
+    store = scratch + "/store"
+    take_in(spark, store, messages, loaded(5))
+    before = latest(spark, store).folders[nightly.MESSAGES]
+    take_in(spark, store, messages, loaded(6))
+    after = latest(spark, store).folders[nightly.MESSAGES]
+    assert before.items() <= after.items() and set(after) - set(before) == {"2026-10-07"}
+    kept = latest(spark, store).read(nightly.MESSAGES, nightly.COUNTED_SCHEMA, nightly.EVENT_DAY)
+    assert sorted((row.message_sid, row.event_day.day) for row in kept.collect()) == [("SM1", 5), ("SM2", 6), ("SM3", 7)]
+
+
 def test_subtotals_are_copied_after_the_shuffle(spark):
     totals = spark.range(10).selectExpr(
         "'SMS' as channel_name", "'Long Code' as phone_number_type", "id as provider", "id as w_minute", "id as segments"

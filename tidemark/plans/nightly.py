@@ -62,6 +62,8 @@ def _contests(pending: Change, arrived: DataFrame) -> tuple[DataFrame, DataFrame
     held = held.join(loads, "message_sid").withColumn("earlier", F.col(LOAD_DAY) < F.col("arrived_load")).checkpoint()
     open_ids = held.where("not earlier").select("message_sid")
     days = [row[0] for row in held.where("not earlier").select(EVENT_DAY).distinct().collect()]
+    if not days:  # most nights: every copy of a stored message was loaded after it
+        return held.select("message_sid"), held.where("not earlier").select("message_sid", EVENT_DAY)
     stored = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, days).join(open_ids, "message_sid", "left_semi")
     rivals = arrived.join(open_ids, "message_sid", "left_semi").select(*MESSAGE_COLUMNS, F.lit(True).alias("is_new"))
     # Equal copies differ in the last column only, so the stored one stays.
@@ -72,8 +74,8 @@ def _contests(pending: Change, arrived: DataFrame) -> tuple[DataFrame, DataFrame
     return stay, withdrawn.checkpoint()
 
 
-def _count_once(pending: Change, good: DataFrame) -> tuple[DataFrame, set[dt.date], set[dt.date]]:
-    """Store the arrived rows that count from now on; returns them, their days, and the days that lost rows."""
+def _count_once(pending: Change, good: DataFrame) -> tuple[DataFrame, set[dt.date]]:
+    """Store the arrived rows that count from now on; returns them and the days that lost rows."""
     arrived = first_loaded_copies(good)
     counted, losing = arrived, set()
     if pending.days(MESSAGES):
@@ -84,8 +86,7 @@ def _count_once(pending: Change, good: DataFrame) -> tuple[DataFrame, set[dt.dat
         if losing:
             left = pending.read(MESSAGES, COUNTED_SCHEMA, EVENT_DAY, losing).join(withdrawn, "message_sid", "left_anti")
             pending.replace(MESSAGES, left, EVENT_DAY, covered=losing)
-    counted = pending.add(MESSAGES, counted.select(*MESSAGE_COLUMNS, event_day().alias(EVENT_DAY)), EVENT_DAY)
-    return counted, {row[0] for row in counted.select(EVENT_DAY).distinct().collect()}, losing
+    return pending.add(MESSAGES, counted.select(*MESSAGE_COLUMNS, event_day().alias(EVENT_DAY)), EVENT_DAY), losing
 
 
 def take_in(
@@ -95,11 +96,14 @@ def take_in(
     allowlist: DataFrame,
     covered: DayRange,
     widths: Sequence[int] = DEFAULT_WIDTHS,
+    load_days: Iterable[dt.date | None] | None = None,
 ) -> None:
     """Bring the store up to date with newly loaded log rows, of one load day or several.
 
     ``covered`` and ``widths`` are those of the report. They and the allow-list must be the same in every run, as
     stored totals depend on them. Taking rows in again changes nothing. A run that stops leaves the store as it was.
+
+    ``load_days`` are all load days that ``rows`` have, None for rows without one; left out, the rows are read for them.
     """
     shared_dir(spark)
     listed = allowlist.agg(F.count_distinct("id"), F.sum(F.xxhash64("id").bitwiseAND((1 << 40) - 1))).first()
@@ -108,14 +112,15 @@ def take_in(
     with change(spark, store) as pending:
         if any(mark.startswith("settings ") and mark != settings for mark in pending.marks):
             raise ValueError(f"{store} holds a report with other days, widths or allow-list")
-        load_days = {row[0] for row in rows.select(LOAD_DAY).distinct().collect()}
+        if load_days is None:
+            load_days = {row[0] for row in rows.select(LOAD_DAY).distinct().collect()}
         _set_aside(pending, bad, load_days)
-        counted, gaining, losing = _count_once(pending, good)
+        counted, losing = _count_once(pending, good)
 
         def totals(messages: DataFrame) -> DataFrame:
             return range_bucket_totals(messages, [covered], widths, allowlist).select(*BUCKET_KEYS, *TOTAL_COLUMNS)
 
-        reported = {day for day in gaining | losing if covered.first_day <= day <= covered.last_day}
+        reported = {day for day in pending.changed_days(MESSAGES) if covered.first_day <= day <= covered.last_day}
         if reported:
             added = totals(counted.where(~F.col(EVENT_DAY).isin(losing)))
             pending.add(TOTALS, added, "date")
@@ -160,5 +165,6 @@ def nightly_report_refresh(
     for load_days in runs:
         chosen = F.col(LOAD_DAY).isin(load_days)
         rows = messages.where(chosen | F.col(LOAD_DAY).isNull() if load_days == runs[0] else chosen)
-        take_in(spark, store, rows, allowlist, date_range(*FULL_SPAN), DEFAULT_WIDTHS)
+        found = {*load_days, *(days & {None} if load_days == runs[0] else ())}
+        take_in(spark, store, rows, allowlist, date_range(*FULL_SPAN), DEFAULT_WIDTHS, found)
     return read_report_table(spark, store)

@@ -11,6 +11,7 @@ store as it was. Folders that a later list no longer names stay on disk, so runn
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 import uuid
@@ -34,6 +35,10 @@ def _folder(day: dt.date | None) -> str:
     return day.isoformat() if day else _NO_DAY
 
 
+def _day(folder: str) -> dt.date | None:
+    return None if folder == _NO_DAY else dt.date.fromisoformat(folder)
+
+
 class Snapshot:
     """One state of a store: the folders of each table's days, and the marks."""
 
@@ -44,7 +49,7 @@ class Snapshot:
 
     def days(self, table: str) -> set[dt.date | None]:
         """The days for which the table has rows; None stands for rows without a day."""
-        return {None if day == _NO_DAY else dt.date.fromisoformat(day) for day in self.folders.get(table, {})}
+        return {_day(one) for one in self.folders.get(table, {})}
 
     def read(self, table: str, schema: T.StructType, day: str, days: Iterable[dt.date | None] | None = None) -> DataFrame:
         """The table's rows, of all days or of some, in ``schema`` order. ``day`` names the column they are split by."""
@@ -64,6 +69,15 @@ class Snapshot:
 class Change(Snapshot):
     """A snapshot that takes in new rows; its own reads see them at once, others after it is published."""
 
+    def __init__(self, spark: SparkSession, path: str, version: int, folders: dict, marks: Iterable[str]):
+        super().__init__(spark, path, version, copy.deepcopy(folders), marks)
+        self._before = folders
+
+    def changed_days(self, table: str) -> set[dt.date | None]:
+        """The days whose rows this change has added to, replaced or removed, known without reading any."""
+        before, now = self._before.get(table, {}), self.folders.get(table, {})
+        return {_day(one) for one in before.keys() | now.keys() if before.get(one) != now.get(one)}
+
     def _write(self, table: str, rows: DataFrame, day: str) -> tuple[str, list[str]]:
         write = uuid.uuid4().hex[:16]
         target = f"{self.path}/{table}/write={write}"
