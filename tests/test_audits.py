@@ -45,6 +45,33 @@ def test_dedupe_prefers_earliest_load_and_null_last(spark):
     assert got == {"SM1": 3, "SM2": 4, "sm2": 5}
 
 
+def test_duplicates_are_compared_in_one_shuffle(spark, scratch):
+    import datetime as dt
+
+    from tidemark.schema import MESSAGE_LOG_SCHEMA
+
+    def row(sid, load, seg, app=None, to="US"):
+        load = load and dt.date(2026, 10, load)
+        return (sid, dt.datetime(2026, 10, 1, 1), load, "+1", 0, "LC", "STD", 1, seg, app, to, "AC1")
+
+    # Made-up messages: equal copies, with NULLs too; copies that differ in one column, or only by a NULL.
+    rows = [row("SM1", 1, None), row("SM1", 1, None), row("SM2", 1, 2), row("SM2", 3, 2), row("SM2", 3, 2)]
+    rows += [row("SM3", None, 1), row("SM3", None, 1), row("SM4", None, 1), row("SM4", 1, 1), row("SM5", 1, 1)]
+    rows += [row("SM6", 1, 1, None), row("SM6", 1, 1, "MG1"), row("sm1", 1, 1), row("SM7", 1, 1, to="US"), row("SM7", 1, 1, to="us")]
+    spark.createDataFrame(rows, MESSAGE_LOG_SCHEMA).write.parquet(scratch + "/message_log.parquet")
+    found = audits.duplicate_message_audit(spark, scratch)
+    assert sorted(tuple(one) for one in found.collect()) == [
+        ("SM1", 2, 1, True),
+        ("SM2", 3, 2, False),
+        ("SM3", 2, 0, True),
+        ("SM4", 2, 1, False),
+        ("SM6", 2, 1, False),
+        ("SM7", 2, 1, False),
+    ]
+    plan = audits.duplicate_message_audit(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_unmatched_ids_long_list_path(spark):
     sf = tables("odd")
     got = audits.allowlist_unmatched_ids(spark, sf, broadcast_limit=0)

duplicate_message_audit: compare copies in one shuffle

Symptom: The audit wrote and read more than ten times as much shuffle data as the log it reads.
Evidence: The plan had two shuffles of all columns, 53 and 52 MB on the sf0.1 log. The distinct count of load days forced the second one, and every row carried a smallest value, a largest value and a count for each column.
Fix: Each id keeps its smallest and its largest copy as whole rows, which are equal if all copies are, and its load days as a set of calendar days. This needs one shuffle; nothing is hashed, so the comparison stays exact.
Effect: at 1 GB of input CPU 870 -> 594 s, shuffle 10.75 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 638 -> 0 MB; at 6 GB of input CPU 4547 -> 1989 s, shuffle 64.38 -> 24.95 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 5.81 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 705 -> 0 MB; with hot keys, at 1 GB of input CPU 903 -> 484 s, shuffle 10.44 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 671 -> 0 MB.

@@ -125,24 +125,17 @@ FROM message_log GROUP BY message_sid HAVING COUNT(*) >= 2"""
 def duplicate_message_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message ids logged more than once: copies, distinct load days, all copies equal?
 
-    Equality is decided per column with MIN/MAX and non-NULL counts (NULL equal
-    to NULL), which aggregate partially on the map side; no group is collected.
+    Copies are all equal if the smallest equals the largest (NULL equal to NULL).  An id's load days are gathered as
+    a set, which holds each calendar day once at most: a distinct count would shuffle all columns a second time.
     """
-    rows = _messages(spark, tables_dir)
-    n = F.count(F.lit(1))
-    uniform = [
-        (F.count(c) == 0) | ((F.count(c) == n) & (F.min(c) == F.max(c)))
-        for c in _OTHER
-    ]
-    identical = uniform[0]
-    for u in uniform[1:]:
-        identical = identical & u
+    copy = F.struct(*_OTHER)
     return (
-        rows.groupBy("message_sid")
+        _messages(spark, tables_dir)
+        .groupBy("message_sid")
         .agg(
-            n.alias("copies"),
-            F.count_distinct("data_load_date").alias("load_days"),
-            identical.alias("identical"),
+            F.count(F.lit(1)).alias("copies"),
+            F.size(F.collect_set("data_load_date")).cast("bigint").alias("load_days"),
+            (F.min(copy) == F.max(copy)).alias("identical"),
         )
         .where(F.col("copies") >= 2)
     )
