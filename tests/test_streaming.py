@@ -190,6 +190,37 @@ def test_messages_are_not_copied_per_width_before_they_are_shuffled(spark):
     assert "Generate" not in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_all_widths_share_one_shuffle_of_the_messages(spark):
+    batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
+    totals = reports._batch_totals(batch, (3, 7, 3000))
+    totals.collect()
+    plan = totals._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2 and plan.count("FileScan") == 1
+
+
+def test_a_busy_hour_is_summed_by_several_tasks(spark):
+    batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
+    # Made-up times: all messages in one minute.
+    minute = F.expr("timestampadd(SECOND, second(date_created), timestamp_ntz '2026-10-05 12:30:00')")
+    batch = batch.withColumn("date_created", minute)
+    rows_by_task = reports._batch_totals(batch, (3600,)).rdd.glom().map(len).collect()
+    assert sum(rows > 0 for rows in rows_by_task) > 2
+
+
+@pytest.mark.parametrize("widths", [(3, 7, 3000), (7, 5000, 90000), (60,)])
+def test_buckets_cut_between_tasks_sum_to_whole_ones(spark, widths):
+    batch = reports.selected_stream(spark.read.parquet(tables(SF) + "/message_log.parquet"))
+    # Made-up times: copies of the messages just before and after 00:50 and 01:00, where slices of the day end.
+    edges = [F.expr(f"cast(date_created as date) + interval '{at}' second") for at in (2999, 3000, 3599, 3600)]
+    edges = [batch.withColumn("date_created", edge.cast("timestamp_ntz")) for edge in edges]
+    for edge in edges:
+        batch = batch.unionByName(edge)
+    names = reports.BUCKET_TOTALS_SCHEMA.names
+    found = subtotals.summed_parts(reports._batch_totals(batch, widths), reports.BUCKET_KEYS).select(*names)
+    expected = reports.bucket_totals(reports.labelled_buckets(batch, widths)).select(*names)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_more_stored_totals_take_more_tasks(spark, monkeypatch):
     batch = reports.selected_stream(spark.read.parquet(tables("sf0.001") + "/message_log.parquet"))
     parts = reports._batch_totals(batch, (3,)).cache()

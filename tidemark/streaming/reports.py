stream_peak_with_grace: read each batch once for all bucket widths

Symptom: The stream read a batch of messages once to count it and once more for every bucket width, and read the new bucket totals again to list their days.
Evidence: On the sf0.1 log (267,800 rows) the query read 2,282,555 rows; four scans of the log and three of the bucket totals made up nearly all of them.
Fix: Messages are shuffled once, by labels and slices of the day, and every width is summed from that shuffle. A bucket cut by a slice's end gets two rows, which are summed on reading like those of different batches. The count of the batch now also gives its days. The streams stream_daily_peak and stream_bucket_totals share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1254 -> 1089 s, shuffle 2.52 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 444 -> 444 MB; at 6 GB of input CPU 3956 -> 4030 s, shuffle 12.10 -> 8.05 GB, spill 0.00 -> 0.00 GB, read 24.79 -> 13.31 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 451 -> 451 MB; with hot keys, at 1 GB of input CPU 1308 -> 1128 s, shuffle 2.52 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.30 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 444 -> 444 MB.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.labels import DEFAULT_COUNTRIES
-from tidemark.functions.timeparts import event_day
-from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals
+from tidemark.functions.timeparts import bucket_start, event_day
+from tidemark.operators.buckets import BUCKET_KEYS, bucket_totals, explode_widths, with_buckets
 from tidemark.operators.peaks import daily_peaks
 from tidemark.operators.selection import keep_countries
 from tidemark.operators.subtotals import partitions_for, subtotal_levels, summed_parts
@@ -43,6 +43,9 @@ BUCKET_TOTALS_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in TOTAL_COLUMNS]
 )
 
+#: A batch is summed in slices of the day as long as its widest bucket, but of no more seconds than these.
+LONGEST_SLICE = 3600
+
 
 def message_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
@@ -89,19 +92,22 @@ def selected_stream(stream: DataFrame, countries=DEFAULT_COUNTRIES) -> DataFrame
     return keep_countries(stream, countries).where(F.col("date_created").isNotNull())
 
 
-def _batch_totals(batch: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A batch's bucket totals. Larger batches take more tasks, not larger ones.
+def _batch_totals(batch: DataFrame, widths: Sequence[int], messages: int | None = None) -> DataFrame:
+    """A batch's bucket totals. Larger batches take more tasks, not larger ones. ``messages`` is their number, if known.
 
-    Each width reads the batch for itself, so that no task has to sort copies of its messages for all widths at once.
+    Messages are read and shuffled once, by labels and slices of the day, and each width sums them where they are. A
+    bucket that reaches into the next slice gets two rows, which are summed on reading like those of other batches.
     """
-    partitions = partitions_for(batch.sparkSession, batch.count() * len(widths))
+    widths = normalize_widths(widths)
+    messages = batch.count() if messages is None else messages
+    partitions = partitions_for(batch.sparkSession, messages * len(widths))
     # Totals only ask whether a message went through a service, so its long id stays behind.
     batch = batch.withColumn("messaging_app_sid", F.when(F.col("messaging_app_sid").isNotNull(), F.lit(True)))
-    totals = [
-        bucket_totals(labelled_buckets(batch, [width]).repartition(partitions, "w_minute"))
-        for width in normalize_widths(widths)
-    ]
-    return reduce(DataFrame.unionByName, totals).select(*BUCKET_TOTALS_SCHEMA.names)
+    rows = labelled_buckets(batch, [min(max(widths), LONGEST_SLICE)]).withColumnRenamed("w_minute", "slice")
+    rows = rows.withColumn("date_created", bucket_start("date_created", 1))
+    rows = rows.repartition(partitions, "slice", "in_out", *DIMENSIONS)
+    totals = [bucket_totals(with_buckets(explode_widths(rows, [width])), [*BUCKET_KEYS, "slice"]) for width in widths]
+    return reduce(DataFrame.unionByName, totals).select(*BUCKET_TOTALS_SCHEMA.names).coalesce(partitions)
 
 
 def maintain_bucket_totals(
@@ -151,11 +157,11 @@ def maintain_daily_peaks(
     bucket = [c for c in BUCKET_KEYS if c not in DIMENSIONS]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        added = spark.read.schema(BUCKET_TOTALS_SCHEMA).parquet(add_batch(_batch_totals(batch, widths), totals, batch_id))
         # One row per calendar day: bounded by the time span, not by the data size.
-        days = [day for (day,) in added.select("date").distinct().collect()]
-        if days:
-            parts = read_batches(spark, totals, BUCKET_TOTALS_SCHEMA).where(F.col("date").isin(days))
+        messages = dict(batch.groupBy(event_day().alias("date")).agg(F.count(F.lit(1))).collect())
+        add_batch(_batch_totals(batch, widths, sum(messages.values())), totals, batch_id)
+        if messages:
+            parts = read_batches(spark, totals, BUCKET_TOTALS_SCHEMA).where(F.col("date").isin([*messages]))
             levels = subtotal_levels(summed_parts(parts, BUCKET_KEYS), bucket, placed=True)
             overwrite_report_days(spark, daily_peaks(levels, REPORT_KEYS), table)
 
